@@ -40,7 +40,7 @@ def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[Column] | None
     task keeps only its own top ``k`` per group before the shuffle, so what moves
     is bounded by ``k`` times the number of tasks, however large a group is.
     """
-    w = Window.partitionBy(*by).orderBy(*(order or lemma_order()))
+    w = (Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))).orderBy(*(order or lemma_order()))
     ranked = df.withColumn(rank_col, F.row_number().over(w).cast("int"))
     if k is not None:
         ranked = ranked.where(F.col(rank_col) <= k)
@@ -49,8 +49,16 @@ def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[Column] | None
 
 def top_k(counts: DataFrame, by: Sequence[str] = ("category",), k: int = TOP_K,
           item_col: str = "lemma") -> DataFrame:
-    """The ``k`` most frequent items per group: ``by + (rank, item, occurrences)``."""
-    ranked = rank_within(counts, by, lemma_order("occurrences", item_col), k)
+    """The ``k`` most frequent items per group: ``by + (rank, item, occurrences)``.
+
+    Without groups this is an ordered limit (each task keeps its own top ``k``,
+    the driver merges them) and the ``k`` survivors are numbered afterwards.
+    """
+    order = lemma_order("occurrences", item_col)
+    if not by:
+        best = counts.orderBy(*order).limit(k)
+        return rank_within(best, [], order).select("rank", item_col, "occurrences")
+    ranked = rank_within(counts, by, order, k)
     return ranked.select(*by, "rank", item_col, "occurrences")
 
 

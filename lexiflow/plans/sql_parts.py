@@ -20,11 +20,13 @@ def word_list(line: str) -> str:
     return f"string_split_regex(trim({letters}, ' '), ' +')"
 
 
-# Every split word of every non-null line of text_records, with its position.
-WORDS_CTE = f"""
+def words_cte(source: str = "text_records") -> str:
+    """Every split word of every non-null line of ``source``, with its position
+    (lines without words give one empty word, which callers drop)."""
+    return f"""
 line_words AS (
   SELECT rec_id, msg_key, source_file, line_no, produced_at, {word_list('line')} AS ws
-  FROM text_records WHERE line IS NOT NULL
+  FROM {source} WHERE line IS NOT NULL
 ),
 words AS (
   SELECT rec_id, msg_key, source_file, line_no, produced_at,
@@ -57,8 +59,8 @@ lex_usable AS (
 )"""
 
 
-def words_with_lexicon() -> str:
-    return f"WITH {WORDS_CTE},{LEXICON_CTE},\n"
+def words_with_lexicon(source: str = "text_records") -> str:
+    return f"WITH {words_cte(source)},{LEXICON_CTE},\n"
 
 
 def counted_tags_cte(table: str = "tagged_records") -> str:
