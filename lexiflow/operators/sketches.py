@@ -13,15 +13,20 @@ bounded by the batch size plus the summary, whatever the data size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import sys
+from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_CAPACITY = 4000
 
+# Ship this module's task code by value, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _prune(counts: pd.Series, capacity: int) -> pd.Series:
     """Keep a Misra-Gries summary at ``capacity`` counters: subtract the
