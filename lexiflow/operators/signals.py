@@ -79,20 +79,21 @@ def assign_to_instants(records: DataFrame, instants: DataFrame, time_col: str,
     width = max(bucket_micros, -(-(hi_us - lo_us + 1) // max_buckets))
     b_lo, b_hi = lo_us // width, hi_us // width
 
-    per_bucket = (instants.groupBy(_bucket("t", width).alias("bucket"))
-                  .agg(F.array_sort(F.collect_list("t")).alias("ts"), F.min("t").alias("first_t")))
-    after = Window.orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
-    table = (spark.range(b_lo, b_hi + 1).withColumnRenamed("id", "bucket")
-             .join(per_bucket, "bucket", "left")
-             .withColumn("next_after", F.min("first_t").over(after))
-             .select("bucket", F.coalesce("ts", F.array().cast("array<timestamp>")).alias("ts"), "next_after"))
+    per_bucket = (instants.groupBy(_bucket("t", width).alias("_bucket"))
+                  .agg(F.array_sort(F.collect_list("t")).alias("_in_bucket"), F.min("t").alias("_first")))
+    after = Window.orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    table = (spark.range(b_lo, b_hi + 1).withColumnRenamed("id", "_bucket")
+             .join(per_bucket, "_bucket", "left")
+             .withColumn("_next_after", F.min("_first").over(after))
+             .select("_bucket", F.coalesce("_in_bucket", F.array().cast("array<timestamp>")).alias("_in_bucket"),
+                     "_next_after"))
     if stats["n"] <= max_broadcast_instants:
         table = F.broadcast(table)
     rb = F.greatest(_bucket(time_col, width), F.lit(b_lo))
-    joined = records.withColumn("_rb", rb).join(table, F.col("_rb") == table.bucket)
+    joined = records.withColumn("_rb", rb).join(table, F.col("_rb") == F.col("_bucket"))
     t = F.col(time_col)
-    instant = F.coalesce(F.array_min(F.filter("ts", lambda x: x >= t)), F.col("next_after"))
-    return (joined.withColumn("instant", instant).drop("_rb", "bucket", "ts", "next_after")
+    instant = F.coalesce(F.array_min(F.filter("_in_bucket", lambda x: x >= t)), F.col("_next_after"))
+    return (joined.withColumn("instant", instant).drop("_rb", "_bucket", "_in_bucket", "_next_after")
             .where(F.col("instant").isNotNull()))
 
 
@@ -101,9 +102,15 @@ def _instants(signals: DataFrame) -> DataFrame:
 
 
 def interval_counts(counted: DataFrame, signals: DataFrame, time_col: str = "produced_at",
-                    keys: Sequence[str] = ("category", "lemma"), **kw) -> DataFrame:
-    """Counts per (instant, keys) of records falling between consecutive signal instants."""
+                    keys: Sequence[str] = ("category", "lemma"), weight_col: str | None = None,
+                    **kw) -> DataFrame:
+    """Counts per (instant, keys) of records falling between consecutive signal instants.
+
+    With ``weight_col`` each row stands for that many records (pre-aggregated input).
+    """
     assigned = assign_to_instants(counted, _instants(signals), time_col, **kw)
+    if weight_col:
+        return assigned.groupBy("instant", *keys).agg(F.sum(weight_col).alias("occurrences"))
     return frequency.count_by(assigned, ["instant", *keys])
 
 

@@ -11,18 +11,20 @@ import duckdb
 
 TABLES = ("text_records", "word_records", "tagged_records", "control_records", "lexicon_lines")
 
-PLAN_MODULES = ("corpus", "tags", "words", "lexicon_jobs", "signals", "topics")
+PLAN_MODULES = ("plans.corpus", "plans.tags", "plans.words", "plans.lexicon_jobs", "plans.signals",
+                "plans.topics", "streaming.jobs")
 
 
 def job_pairs() -> list[tuple[str, object, str]]:
     """(name, job, sql) for every job with a ``<NAME>_SQL`` constant beside it."""
     pairs = []
     for mod_name in PLAN_MODULES:
-        mod = importlib.import_module(f"lexiflow.plans.{mod_name}")
+        mod = importlib.import_module(f"lexiflow.{mod_name}")
         for attr in dir(mod):
             if attr.endswith("_SQL"):
                 name = attr[:-4].lower()
-                pairs.append((name, getattr(mod, name), getattr(mod, attr)))
+                if hasattr(mod, name):
+                    pairs.append((name, getattr(mod, name), getattr(mod, attr)))
     return sorted(pairs, key=lambda p: p[0])
 
 
