@@ -16,10 +16,10 @@ _TEXT_FILES = T.StructType([T.StructField("value", T.StringType()),
 
 def text_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """One row per text file (``value`` its whole text, ``source_file``, ``path``), picking up new files."""
-    reader = spark.readStream.schema(_TEXT_FILES).option("wholetext", "true")
+    reader = spark.readStream.schema(_TEXT_FILES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.text(folder.rstrip("/"))
+    df = reader.text(folder.rstrip("/"), wholetext=True)
     return df.withColumn("path", F.input_file_name())
 
 
