@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lexiflow.functions.timebuckets import utc_day, utc_hour_start
 from lexiflow.operators import frequency, report, sketches, tagging
-from lexiflow.plans.sql_parts import counted_tags_cte
+from lexiflow.plans.sql_parts import LEXICON_CTE, counted_tags_cte
 from lexiflow.sources.tables import read_table
 
 
@@ -212,3 +212,18 @@ def reconcile_tagged_topic(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(expected.lemma, actual.lemma).alias("lemma"),
         F.coalesce("expected", F.lit(0)).alias("expected"), F.coalesce("actual", F.lit(0)).alias("actual"))
     return both.where(F.col("expected") != F.col("actual"))
+
+
+RECONCILE_TAGGED_TOPIC_SQL = f"""
+WITH {LEXICON_CTE},
+expected AS (
+  SELECT u.category, u.lemma, count(*) AS expected
+  FROM word_records w JOIN lex_usable u ON w.word = u.form GROUP BY ALL
+),
+actual AS (SELECT category, lemma, count(*) AS actual FROM tagged_records GROUP BY ALL)
+SELECT coalesce(e.category, a.category) AS category, coalesce(e.lemma, a.lemma) AS lemma,
+       coalesce(e.expected, 0) AS expected, coalesce(a.actual, 0) AS actual
+FROM expected e FULL OUTER JOIN actual a
+  ON e.category IS NOT DISTINCT FROM a.category AND e.lemma IS NOT DISTINCT FROM a.lemma
+WHERE coalesce(e.expected, 0) <> coalesce(a.actual, 0)
+"""
