@@ -148,3 +148,17 @@ class SignalClassifier:
         """All reports written so far: ``sig_id, sent_at, category, rank, lemma, occurrences``."""
         return (self._read("reports", _REPORTS, 1 << 62)
                 .select("sig_id", "sent_at", "category", "rank", "lemma", "occurrences"))
+
+
+def run_classifier(spark: SparkSession, events: DataFrame, work_dir: str, flush: bool = True,
+                   **options) -> SignalClassifier:
+    """Drain ``events`` (from :func:`classifier_input`) through a classifier whose
+    checkpoint and state live in ``work_dir``; flush waiting signals at the end
+    when ``flush``. Running it again on the same folder resumes where it stopped."""
+    handler = SignalClassifier(spark, f"{work_dir}/state", **options)
+    query = (events.writeStream.foreachBatch(handler)
+             .option("checkpointLocation", f"{work_dir}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    if flush:
+        handler.flush()
+    return handler
