@@ -56,62 +56,68 @@ def _bucket(ts, width: int):
     return ((micros - F.pmod(micros, F.lit(width))) / F.lit(width)).cast("long")
 
 
+def _instants(signals: DataFrame) -> DataFrame:
+    return signals.select(F.col("sent_at").alias("t")).distinct()
+
+
+def _span(instants: DataFrame, known_span: tuple[int, int, int] | None) -> tuple[int, int, int]:
+    if known_span is not None:
+        return known_span
+    row = instants.agg(F.unix_micros(F.min("t")).alias("lo"), F.unix_micros(F.max("t")).alias("hi"),
+                       F.count("*").alias("n")).first()
+    return row["lo"], row["hi"], row["n"]
+
+
 def assign_to_instants(records: DataFrame, instants: DataFrame, time_col: str,
                        bucket_micros: int = DEFAULT_BUCKET_MICROS,
                        max_buckets: int = DEFAULT_MAX_BUCKETS,
-                       max_broadcast_instants: int = DEFAULT_MAX_BROADCAST_INSTANTS) -> DataFrame:
-    """Add ``instant``: the earliest of ``instants.t`` at or after each record's time.
-
-    Records after the last instant are dropped. Time is cut into buckets no
-    narrower than ``bucket_micros`` and never more than ``max_buckets`` of them
-    over the signals' span; a table of one row per bucket holds the instants
-    falling in it and the first instant after it. Records join that table on
-    their bucket (earlier records use the first bucket), so each record only
-    scans the few instants of its own bucket. The instants are counted first and
-    the table is broadcast only under ``max_broadcast_instants``.
+                       max_broadcast_instants: int = DEFAULT_MAX_BROADCAST_INSTANTS,
+                       known_span: tuple[int, int, int] | None = None) -> DataFrame:
+    """Add ``instant`` and ``instant_idx`` (1-based, in time order): the earliest of
+    ``instants.t`` at or after each record's time. Records after the last instant are dropped.
+
+    The instants cut time into intervals (previous instant, instant]. Time is also
+    cut into buckets no narrower than ``bucket_micros`` and never more than
+    ``max_buckets`` over the instants' span; an interval table holds one row per
+    interval and bucket it overlaps, so it has at most (instants + buckets) rows.
+    Records join it on their bucket (earlier records use the first bucket) with
+    the interval bounds as the join condition: a hash join in generated code,
+    where each record meets only the few intervals of its bucket. The table is
+    broadcast only when the instants number at most ``max_broadcast_instants``.
+    A caller that knows ``(first, last, count)`` of the instants (microseconds)
+    passes ``known_span`` and saves the pass that measures them.
     """
-    spark = records.sparkSession
-    stats = instants.agg(F.unix_micros(F.min("t")).alias("lo_us"), F.unix_micros(F.max("t")).alias("hi_us"),
-                         F.count("*").alias("n")).first()
-    if not stats["n"]:
-        return records.withColumn("instant", F.lit(None).cast("timestamp")).where(F.lit(False))
-    lo_us, hi_us = stats["lo_us"], stats["hi_us"]
+    lo_us, hi_us, n = _span(instants, known_span)
+    if not n:
+        return (records.withColumn("instant", F.lit(None).cast("timestamp"))
+                .withColumn("instant_idx", F.lit(None).cast("int")).where(F.lit(False)))
     width = max(bucket_micros, -(-(hi_us - lo_us + 1) // max_buckets))
-    b_lo, b_hi = lo_us // width, hi_us // width
-
-    per_bucket = (instants.groupBy(_bucket("t", width).alias("_bucket"))
-                  .agg(F.array_sort(F.collect_list("t")).alias("_in_bucket"), F.min("t").alias("_first")))
-    after = Window.orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
-    table = (spark.range(b_lo, b_hi + 1).withColumnRenamed("id", "_bucket")
-             .join(per_bucket, "_bucket", "left")
-             .withColumn("_next_after", F.min("_first").over(after))
-             .select("_bucket", F.coalesce("_in_bucket", F.array().cast("array<timestamp>")).alias("_in_bucket"),
-                     "_next_after"))
-    if stats["n"] <= max_broadcast_instants:
-        table = F.broadcast(table)
+    b_lo = lo_us // width
+    order = Window.orderBy("t")
+    intervals = (instants.select("t").withColumn("_lo", F.lag("t").over(order))
+                 .withColumn("instant_idx", F.row_number().over(order).cast("int"))
+                 .withColumn("_from", F.when(F.col("_lo").isNull(), F.lit(b_lo)).otherwise(_bucket("_lo", width)))
+                 .select(F.explode(F.sequence("_from", _bucket("t", width))).alias("_bucket"),
+                         "_lo", F.col("t").alias("instant"), "instant_idx"))
+    if n <= max_broadcast_instants:
+        intervals = F.broadcast(intervals)
+    ts = F.col(time_col)
     rb = F.greatest(_bucket(time_col, width), F.lit(b_lo))
-    joined = records.withColumn("_rb", rb).join(table, F.col("_rb") == F.col("_bucket"))
-    t = F.col(time_col)
-    instant = F.coalesce(F.array_min(F.filter("_in_bucket", lambda x: x >= t)), F.col("_next_after"))
-    return (joined.withColumn("instant", instant).drop("_rb", "_bucket", "_in_bucket", "_next_after")
-            .where(F.col("instant").isNotNull()))
-
-
-def _instants(signals: DataFrame) -> DataFrame:
-    return signals.select(F.col("sent_at").alias("t")).distinct()
+    cond = ((F.col("_rb") == F.col("_bucket")) & (F.col("_lo").isNull() | (ts > F.col("_lo")))
+            & (ts <= F.col("instant")))
+    return records.withColumn("_rb", rb).join(intervals, cond).drop("_rb", "_bucket", "_lo")
 
 
 def interval_counts(counted: DataFrame, signals: DataFrame, time_col: str = "produced_at",
                     keys: Sequence[str] = ("category", "lemma"), weight_col: str | None = None,
                     **kw) -> DataFrame:
-    """Counts per (instant, keys) of records falling between consecutive signal instants.
+    """Counts per (instant, instant_idx, keys) of records between consecutive signal instants.
 
     With ``weight_col`` each row stands for that many records (pre-aggregated input).
     """
     assigned = assign_to_instants(counted, _instants(signals), time_col, **kw)
-    if weight_col:
-        return assigned.groupBy("instant", *keys).agg(F.sum(weight_col).alias("occurrences"))
-    return frequency.count_by(assigned, ["instant", *keys])
+    value = F.sum(weight_col) if weight_col else F.count("*")
+    return assigned.groupBy("instant", "instant_idx", *keys).agg(value.alias("occurrences"))
 
 
 def signal_deltas(counted: DataFrame, signals: DataFrame, time_col: str = "produced_at", **kw) -> DataFrame:
@@ -124,16 +130,24 @@ def signal_deltas(counted: DataFrame, signals: DataFrame, time_col: str = "produ
 
 
 def cumulative_counts(counted: DataFrame, signals: DataFrame, time_col: str = "produced_at",
-                      keys: Sequence[str] = ("category", "lemma"),
-                      max_broadcast_instants: int = DEFAULT_MAX_BROADCAST_INSTANTS, **kw) -> DataFrame:
-    """``instant, keys, occurrences``: counts of all records up to each signal instant."""
-    deltas = interval_counts(counted, signals, time_col, keys, **kw)
-    instants = _instants(signals).withColumnRenamed("t", "upto")
-    n = instants.count()
-    if n <= max_broadcast_instants:
-        instants = F.broadcast(instants)
-    return (deltas.join(instants, deltas.instant <= instants.upto)
-            .groupBy(F.col("upto").alias("instant"), *keys).agg(F.sum("occurrences").alias("occurrences")))
+                      keys: Sequence[str] = ("category", "lemma"), weight_col: str | None = None,
+                      known_span: tuple[int, int, int] | None = None, **kw) -> DataFrame:
+    """``instant_idx, keys, occurrences``: counts of all records up to each signal instant.
+
+    Per key, a running sum over its own interval counts gives its total at each
+    instant where it changed; that total holds until its next change, so each
+    row is exploded over the instants up to the next change. No join and no
+    second aggregation; a window group is one key's change points.
+    """
+    instants = _instants(signals)
+    span = _span(instants, known_span)
+    deltas = interval_counts(counted, signals, time_col, keys, weight_col, known_span=span, **kw)
+    w = Window.partitionBy(*keys).orderBy("instant_idx")
+    cum = (deltas.withColumn("_cum", F.sum("occurrences").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+           .withColumn("_next", F.lead("instant_idx").over(w)))
+    last = F.coalesce(F.col("_next") - 1, F.lit(span[2]))
+    return cum.select(F.explode(F.sequence("instant_idx", last)).alias("instant_idx"), *keys,
+                      F.col("_cum").alias("occurrences"))
 
 
 def snapshot_on_signal(counted: DataFrame, signals: DataFrame, k: int = frequency.TOP_K,
@@ -144,6 +158,10 @@ def snapshot_on_signal(counted: DataFrame, signals: DataFrame, k: int = frequenc
     instant share a report; a signal with nothing counted gives no rows.
     """
     counts = cumulative_counts(counted, signals, time_col, **kw)
-    top = frequency.top_k(counts, ("instant", "category"), k)
-    return (top.join(signals.withColumnRenamed("sent_at", "instant"), "instant")
-            .select("sig_id", F.col("instant").alias("sent_at"), "category", "rank", "lemma", "occurrences"))
+    top = frequency.top_k(counts, ("instant_idx", "category"), k)
+    order = Window.orderBy("sent_at")
+    numbered = (_instants(signals).withColumnRenamed("t", "sent_at")
+                .withColumn("instant_idx", F.row_number().over(order).cast("int"))
+                .join(signals, "sent_at"))
+    return (top.join(numbered, "instant_idx")
+            .select("sig_id", "sent_at", "category", "rank", "lemma", "occurrences"))

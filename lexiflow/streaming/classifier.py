@@ -128,14 +128,16 @@ class SignalClassifier:
             else:
                 limit = watermark - self.allowed_lateness
                 waiting = waiting.where(F.col("sent_at") <= F.lit(limit))
-        # Signals waiting for a report are few; their ids go through the driver.
-        ready_rows = waiting.collect()
+        # Signals waiting for a report are few; their ids and times go through the driver.
+        ready_rows = waiting.select("sig_id", F.unix_micros("sent_at").alias("us")).collect()
         if not ready_rows:
             return
-        ready = self.spark.createDataFrame([(r["sig_id"], r["sent_at"]) for r in ready_rows],
-                                           "sig_id long, sent_at timestamp")
+        ready = (self.spark.createDataFrame([(r["sig_id"], r["us"]) for r in ready_rows], "sig_id long, us long")
+                 .select("sig_id", F.timestamp_micros("us").alias("sent_at")))
+        micros = sorted({r["us"] for r in ready_rows})
         ledger = self._read("ledger", _LEDGER, upto)
-        snaps = signals.snapshot_on_signal(ledger, ready, self.k, time_col="ts", weight_col="n")
+        snaps = signals.snapshot_on_signal(ledger, ready, self.k, time_col="ts", weight_col="n",
+                                           known_span=(micros[0], micros[-1], len(micros)))
         self._write(snaps, "reports", epoch)
         self._write(ready.select("sig_id"), "reported", epoch)
         if self.print_reports:
