@@ -131,17 +131,23 @@ def signal_deltas(counted: DataFrame, signals: DataFrame, time_col: str = "produ
 
 def cumulative_counts(counted: DataFrame, signals: DataFrame, time_col: str = "produced_at",
                       keys: Sequence[str] = ("category", "lemma"), weight_col: str | None = None,
-                      known_span: tuple[int, int, int] | None = None, **kw) -> DataFrame:
+                      known_span: tuple[int, int, int] | None = None, base: DataFrame | None = None,
+                      **kw) -> DataFrame:
     """``instant_idx, keys, occurrences``: counts of all records up to each signal instant.
 
     Per key, a running sum over its own interval counts gives its total at each
     instant where it changed; that total holds until its next change, so each
-    row is exploded over the instants up to the next change. No join and no
-    second aggregation; a window group is one key's change points.
+    row is exploded over the instants up to the next change. No join; a window
+    group is one key's change points. ``base`` (``keys, occurrences``) holds
+    counts that precede every instant, such as a compacted history.
     """
     instants = _instants(signals)
     span = _span(instants, known_span)
     deltas = interval_counts(counted, signals, time_col, keys, weight_col, known_span=span, **kw)
+    deltas = deltas.select("instant_idx", *keys, "occurrences")
+    if base is not None:
+        deltas = (deltas.unionByName(base.select(F.lit(1).alias("instant_idx"), *keys, "occurrences"))
+                  .groupBy("instant_idx", *keys).agg(F.sum("occurrences").alias("occurrences")))
     w = Window.partitionBy(*keys).orderBy("instant_idx")
     cum = (deltas.withColumn("_cum", F.sum("occurrences").over(w.rowsBetween(Window.unboundedPreceding, 0)))
            .withColumn("_next", F.lead("instant_idx").over(w)))

@@ -9,13 +9,22 @@ a crash it replaces its earlier output instead of adding to it:
 * ``progress/epoch=E``  the latest record time seen in the batch;
 * ``signals/epoch=E``   END signals received in the batch;
 * ``reported/epoch=E``  signals reported in the batch (also those with nothing counted);
-* ``reports/epoch=E``   the report rows.
+* ``reports/epoch=E``   the report rows;
+* ``base/epoch=E``, ``carry/epoch=E``, ``compactions/epoch=E``  after a report, the
+  counted records up to the reported time folded into one row per (category,
+  lemma), the later ones carried over, and that time.
 
 A signal sent at ``t`` reports the top lemmas over every counted record received
 so far whose time is at or before ``t``. It waits until the records' time has
 passed ``t`` by ``allowed_lateness`` (so late records still count), or until
 :meth:`SignalClassifier.flush` is called at the end of a bounded run. Each signal
 is reported exactly once; signals never reset counting.
+
+A report reads the latest compaction (base and carry) plus the ledger of later
+batches, so its work is bounded by the vocabulary plus the records since the
+previous report, not by the whole history. A signal that arrives after the
+stream time has passed it by more than ``allowed_lateness`` is reported with the
+counts as of the last compaction.
 """
 
 from __future__ import annotations
@@ -39,6 +48,11 @@ _LEDGER = T.StructType([
 _PROGRESS = T.StructType([T.StructField("max_ts", T.TimestampType()), T.StructField("epoch", T.LongType())])
 _SIGNALS = T.StructType([T.StructField("sig_id", T.LongType()), T.StructField("sent_at", T.TimestampType()),
                          T.StructField("epoch", T.LongType())])
+_BASE = T.StructType([
+    T.StructField("category", T.StringType()), T.StructField("lemma", T.StringType()),
+    T.StructField("occurrences", T.LongType()), T.StructField("epoch", T.LongType()),
+])
+_COMPACTIONS = T.StructType([T.StructField("upto", T.TimestampType()), T.StructField("epoch", T.LongType())])
 _REPORTED = T.StructType([T.StructField("sig_id", T.LongType()), T.StructField("epoch", T.LongType())])
 _REPORTS = T.StructType([
     T.StructField("sig_id", T.LongType()), T.StructField("sent_at", T.TimestampType()),
@@ -64,6 +78,10 @@ def classifier_input(tagged: DataFrame, control: DataFrame, signal: str = signal
     return data.unionByName(sigs)
 
 
+def _micros(delta: dt.timedelta) -> int:
+    return (delta.days * 86400 + delta.seconds) * 1_000_000 + delta.microseconds
+
+
 class SignalClassifier:
     """The per-batch handler of the classifier, bound to one state folder."""
 
@@ -121,13 +139,15 @@ class SignalClassifier:
         received = self._read("signals", _SIGNALS, upto).select("sig_id", "sent_at")
         done = self._read("reported", _REPORTED, epoch).select("sig_id")
         waiting = received.join(done, "sig_id", "left_anti")
+        limit = None
         if not flush:
-            watermark = self._read("progress", _PROGRESS, upto).agg(F.max("max_ts")).first()[0]
+            watermark = (self._read("progress", _PROGRESS, upto)
+                         .agg(F.unix_micros(F.max("max_ts"))).first()[0])
             if watermark is None:
                 waiting = waiting.where(F.lit(False))
             else:
-                limit = watermark - self.allowed_lateness
-                waiting = waiting.where(F.col("sent_at") <= F.lit(limit))
+                limit = watermark - _micros(self.allowed_lateness)
+                waiting = waiting.where(F.unix_micros("sent_at") <= F.lit(limit))
         # Signals waiting for a report are few; their ids and times go through the driver.
         ready_rows = waiting.select("sig_id", F.unix_micros("sent_at").alias("us")).collect()
         if not ready_rows:
@@ -135,17 +155,45 @@ class SignalClassifier:
         ready = (self.spark.createDataFrame([(r["sig_id"], r["us"]) for r in ready_rows], "sig_id long, us long")
                  .select("sig_id", F.timestamp_micros("us").alias("sent_at")))
         micros = sorted({r["us"] for r in ready_rows})
+        c_epoch, c_upto = self._last_compaction(epoch)
         ledger = self._read("ledger", _LEDGER, upto)
-        snaps = signals.snapshot_on_signal(ledger, ready, self.k, time_col="ts", weight_col="n",
-                                           known_span=(micros[0], micros[-1], len(micros)))
+        if c_epoch is None:
+            live, base = ledger, None
+        else:
+            later = ledger.where(F.col("epoch") > c_epoch).drop("epoch")
+            live = self._read_at("carry", _LEDGER, c_epoch).unionByName(later)
+            base = self._read_at("base", _BASE, c_epoch)
+        snaps = signals.snapshot_on_signal(live, ready, self.k, time_col="ts", weight_col="n",
+                                           known_span=(micros[0], micros[-1], len(micros)), base=base)
         self._write(snaps, "reports", epoch)
         self._write(ready.select("sig_id"), "reported", epoch)
+        if not flush and limit is not None and (c_upto is None or limit > c_upto):
+            self._compact(epoch, live, base, limit)
         if self.print_reports:
             lines = report.render(self.spark.read.parquet(self._path("reports", epoch))
                                   .select("sig_id", "category", "rank", "lemma", "occurrences"), ["sig_id"])
             for row in lines.orderBy("sig_id", "line_no").toLocalIterator():
                 print(row["text"])
 
+    def _read_at(self, name: str, schema: T.StructType, epoch: int) -> DataFrame:
+        return self._read(name, schema, epoch + 1).where(F.col("epoch") == epoch).drop("epoch")
+
+    def _last_compaction(self, before: int):
+        row = (self._read("compactions", _COMPACTIONS, before)
+               .select("epoch", F.unix_micros("upto").alias("upto")).orderBy(F.desc("epoch")).limit(1).collect())
+        return (row[0]["epoch"], row[0]["upto"]) if row else (None, None)
+
+    def _compact(self, epoch: int, live: DataFrame, base: DataFrame | None, upto: int) -> None:
+        """Fold live records up to ``upto`` (epoch microseconds) into the base counts; carry the rest."""
+        cut = F.timestamp_micros(F.lit(upto))
+        folded = live.where(F.col("ts") <= cut).groupBy("category", "lemma").agg(F.sum("n").alias("occurrences"))
+        if base is not None:
+            folded = (folded.unionByName(base).groupBy("category", "lemma")
+                      .agg(F.sum("occurrences").alias("occurrences")))
+        self._write(folded, "base", epoch)
+        self._write(live.where(F.col("ts") > cut).select("category", "lemma", "ts", "n"), "carry", epoch)
+        self._write(self.spark.range(1).select(cut.alias("upto")), "compactions", epoch)
+
     def reports(self) -> DataFrame:
         """All reports written so far: ``sig_id, sent_at, category, rank, lemma, occurrences``."""
         return (self._read("reports", _REPORTS, 1 << 62)

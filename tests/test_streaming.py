@@ -116,3 +116,38 @@ def test_running_counts_do_not_depend_on_batches(spark, scratch):
         spark, lambda: drop_blank_tags(read_folder_stream(spark, topic, TAGGED_RECORDS, max_files_per_trigger=1)),
         ["category", "lemma"], os.path.join(scratch, "replay"), stop_after_batch=1)
     assert sorted(tuple(r) for r in resumed.collect()) == expected
+
+
+def test_many_batches_with_compaction_match_batch_reports(spark, scratch):
+    import random
+
+    from lexiflow.operators import signals as signal_ops
+    rng = random.Random(11)
+    tagged_dir, control_dir = os.path.join(scratch, "tagged"), os.path.join(scratch, "control")
+    all_tagged, all_control = [], []
+    rec = 0
+    for step in range(6):
+        rows = []
+        for _ in range(150):
+            minute = step * 100 + rng.randrange(0, 100)
+            if rng.random() < 0.05:
+                minute -= 30  # a late record, within the allowed lateness below
+            rows.append((rec, 0, rec, _at(minute), rng.choice(["NOM", "ADJ", "VER"]),
+                         rng.choice(["a", "b", "c", "d", "e", "f"] + [f"w{i}" for i in range(25)])))
+            rec += 1
+        sigs = [(step * 10 + j, 0, step * 10 + j, _at(step * 100 + rng.randrange(0, 60)), None, "END")
+                for j in range(2)]
+        spark.createDataFrame(rows, TAGGED_RECORDS).coalesce(1).write.mode("append").parquet(tagged_dir)
+        spark.createDataFrame(sigs, CONTROL_RECORDS).coalesce(1).write.mode("append").parquet(control_dir)
+        all_tagged += rows
+        all_control += sigs
+    events = classifier_input(read_folder_stream(spark, tagged_dir, TAGGED_RECORDS, max_files_per_trigger=1),
+                              read_folder_stream(spark, control_dir, CONTROL_RECORDS, max_files_per_trigger=1))
+    handler = run_classifier(spark, events, os.path.join(scratch, "classifier"),
+                             allowed_lateness=dt.timedelta(minutes=60))
+    assert spark.read.parquet(os.path.join(scratch, "classifier", "state", "compactions")).count() >= 2
+    tagged = spark.createDataFrame(all_tagged, TAGGED_RECORDS)
+    control = spark.createDataFrame(all_control, CONTROL_RECORDS)
+    expected = signal_ops.snapshot_on_signal(tagged, signal_ops.end_signals(control), 5)
+    got = handler.reports().where(F.col("rank") <= 5)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
