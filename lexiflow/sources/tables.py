@@ -87,24 +87,41 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
     return df
 
 
+# Input bytes one micro-batch takes at most when no file count is given, so a
+# backlog drained with an availableNow trigger runs as a series of bounded
+# batches instead of one batch over the whole history.
+DEFAULT_MAX_BYTES_PER_TRIGGER = 64 * 1024 ** 3
+
+
+def rate_limited(reader, max_files_per_trigger: int | None, max_bytes_per_trigger: int | None):
+    """The stream ``reader`` capped per micro-batch by file count if given, else by bytes."""
+    if max_files_per_trigger:
+        return reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        return reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
+    return reader
+
+
 def read_table_stream(spark: SparkSession, data_dir: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None,
+                      max_bytes_per_trigger: int | None = DEFAULT_MAX_BYTES_PER_TRIGGER) -> DataFrame:
     """Read a table as a stream from its earliest record, with its declared schema.
 
     The source is the folder holding the table, restricted to the table's own
     files, so new files dropped next to it under the same name pattern are picked up.
+    A micro-batch takes at most ``max_files_per_trigger`` files when given, else
+    at most ``max_bytes_per_trigger`` bytes of files (always at least one file).
     """
     reader = (spark.readStream.schema(SCHEMAS[name])
               .option("pathGlobFilter", f"{name}.parquet"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = rate_limited(reader, max_files_per_trigger, max_bytes_per_trigger)
     return reader.parquet(data_dir.rstrip("/"))
 
 
 def read_folder_stream(spark: SparkSession, folder: str, schema: T.StructType,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a topic folder (Parquet segments) as a stream from the earliest segment."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+                       max_files_per_trigger: int | None = None,
+                       max_bytes_per_trigger: int | None = DEFAULT_MAX_BYTES_PER_TRIGGER) -> DataFrame:
+    """Read a topic folder (Parquet segments) as a stream from the earliest segment,
+    rate-limited per micro-batch as in :func:`read_table_stream`."""
+    reader = rate_limited(spark.readStream.schema(schema), max_files_per_trigger, max_bytes_per_trigger)
     return reader.parquet(folder)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lexiflow.sources.tables import DEFAULT_MAX_BYTES_PER_TRIGGER, rate_limited
 from lexiflow.sources.topics import append_stream
 
 # Layout read: ``<folder>/source_file=<name>/<files>`` names each file's source by
@@ -14,11 +15,10 @@ _TEXT_FILES = T.StructType([T.StructField("value", T.StringType()),
                             T.StructField("source_file", T.StringType())])
 
 
-def text_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def text_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                     max_bytes_per_trigger: int | None = DEFAULT_MAX_BYTES_PER_TRIGGER) -> DataFrame:
     """One row per text file (``value`` its whole text, ``source_file``, ``path``), picking up new files."""
-    reader = spark.readStream.schema(_TEXT_FILES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = rate_limited(spark.readStream.schema(_TEXT_FILES), max_files_per_trigger, max_bytes_per_trigger)
     df = reader.text(folder.rstrip("/"), wholetext=True)
     return df.withColumn("path", F.input_file_name())
 

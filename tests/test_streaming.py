@@ -118,6 +118,22 @@ def test_running_counts_do_not_depend_on_batches(spark, scratch):
     assert sorted(tuple(r) for r in resumed.collect()) == expected
 
 
+def test_byte_budget_splits_a_backlog_into_batches(spark, scratch):
+    # Tagged records made up for the test.
+    rows = [(i, 0, i, _at(i), ["NOM", "VER"][i % 2], f"lemme{i % 7}") for i in range(200)]
+    topic = os.path.join(scratch, "tagged")
+    df = spark.createDataFrame(rows, TAGGED_RECORDS)
+    df.repartition(4).write.parquet(topic)
+    expected = sorted(tuple(r) for r in frequency.count_lemmas(df).collect())
+    sink = counting.ChangeLog(spark, os.path.join(scratch, "changes"), ["category", "lemma"])
+    events = read_folder_stream(spark, topic, TAGGED_RECORDS, max_bytes_per_trigger=1)
+    query = counting.start_counts(events, ["category", "lemma"], sink, os.path.join(scratch, "cp"))
+    query.awaitTermination()
+    batches = [p for p in query.recentProgress if p["numInputRows"] > 0]
+    assert len(batches) == 4
+    assert sorted(tuple(r) for r in sink.current().collect()) == expected
+
+
 def test_many_batches_with_compaction_match_batch_reports(spark, scratch):
     import random
 
