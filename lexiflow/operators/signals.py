@@ -60,6 +60,43 @@ def _instants(signals: DataFrame) -> DataFrame:
     return signals.select(F.col("sent_at").alias("t")).distinct()
 
 
+# Instants numbered in one task at most; more are cut into parts of about this many.
+INSTANTS_PER_PART = 100_000
+
+
+def number_instants(instants: DataFrame, n: int, per_part: int | None = None) -> DataFrame:
+    """``t, _lo, instant_idx``: each distinct instant ``t`` with the instant before
+    it (null for the first) and its 1-based position in time order; ``n`` is their count.
+
+    Up to ``per_part`` instants are numbered by one window. More are cut into
+    parts at approximate quantiles of their time (instants are distinct, so parts
+    are even); each part is numbered on its own and offset by the sizes of the
+    parts before it, from a summary with one row per part. The part boundaries
+    are fixed once from an aggregate, so a recomputed task sees the same parts.
+    """
+    parts = -(-n // (per_part or INSTANTS_PER_PART))
+    if parts <= 1:
+        order = Window.orderBy("t")
+        return (instants.withColumn("_lo", F.lag("t").over(order))
+                .withColumn("instant_idx", F.row_number().over(order).cast("int")))
+    us = F.unix_micros("t")
+    cuts = instants.agg(F.percentile_approx(us, [i / parts for i in range(1, parts)], 10 * parts)).first()[0]
+    bounds = F.array(*[F.lit(b) for b in sorted(set(cuts))])
+    parted = instants.withColumn("_part", F.size(F.filter(bounds, lambda b: b < us)))
+    local = Window.partitionBy("_part").orderBy("t")
+    rows = (parted.withColumn("_prev", F.lag("t").over(local))
+            .withColumn("_rn", F.row_number().over(local)))
+    across = Window.orderBy("_part")
+    summary = (parted.groupBy("_part").agg(F.count("*").alias("_size"), F.max("t").alias("_last"))
+               .withColumn("_offset", F.coalesce(
+                   F.sum("_size").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+               .withColumn("_before", F.lag("_last").over(across))
+               .select("_part", "_offset", "_before"))
+    return (rows.join(F.broadcast(summary), "_part")
+            .select("t", F.coalesce("_prev", "_before").alias("_lo"),
+                    (F.col("_offset") + F.col("_rn")).cast("int").alias("instant_idx")))
+
+
 def _span(instants: DataFrame, known_span: tuple[int, int, int] | None) -> tuple[int, int, int]:
     if known_span is not None:
         return known_span
@@ -93,9 +130,7 @@ def assign_to_instants(records: DataFrame, instants: DataFrame, time_col: str,
                 .withColumn("instant_idx", F.lit(None).cast("int")).where(F.lit(False)))
     width = max(bucket_micros, -(-(hi_us - lo_us + 1) // max_buckets))
     b_lo = lo_us // width
-    order = Window.orderBy("t")
-    intervals = (instants.select("t").withColumn("_lo", F.lag("t").over(order))
-                 .withColumn("instant_idx", F.row_number().over(order).cast("int"))
+    intervals = (number_instants(instants.select("t"), n)
                  .withColumn("_from", F.when(F.col("_lo").isNull(), F.lit(b_lo)).otherwise(_bucket("_lo", width)))
                  .select(F.explode(F.sequence("_from", _bucket("t", width))).alias("_bucket"),
                          "_lo", F.col("t").alias("instant"), "instant_idx"))
@@ -163,11 +198,11 @@ def snapshot_on_signal(counted: DataFrame, signals: DataFrame, k: int = frequenc
     ``sig_id, sent_at, category, rank, lemma, occurrences``. Signals at the same
     instant share a report; a signal with nothing counted gives no rows.
     """
-    counts = cumulative_counts(counted, signals, time_col, **kw)
+    instants = _instants(signals)
+    span = _span(instants, kw.pop("known_span", None))
+    counts = cumulative_counts(counted, signals, time_col, known_span=span, **kw)
     top = frequency.top_k(counts, ("instant_idx", "category"), k)
-    order = Window.orderBy("sent_at")
-    numbered = (_instants(signals).withColumnRenamed("t", "sent_at")
-                .withColumn("instant_idx", F.row_number().over(order).cast("int"))
+    numbered = (number_instants(instants, span[2]).select(F.col("t").alias("sent_at"), "instant_idx")
                 .join(signals, "sent_at"))
     return (top.join(numbered, "instant_idx")
             .select("sig_id", "sent_at", "category", "rank", "lemma", "occurrences"))

@@ -88,3 +88,19 @@ def test_signal_matching_and_near_misses(spark):
 
 def test_top_k_constant(spark):
     assert frequency.TOP_K == 20
+
+
+def test_instants_numbered_in_parts_match_one_window(spark):
+    rng = random.Random(7)
+    times = sorted({T0 + dt.timedelta(seconds=rng.randrange(0, 10 ** 6)) for _ in range(500)})
+    inst = spark.createDataFrame([(t,) for t in times], "t timestamp")
+    for per_part in (1000, 37, 1):
+        got = sorted(tuple(r) for r in signals.number_instants(inst, len(times), per_part).collect())
+        assert got == [(t, times[i - 1] if i else None, i + 1) for i, t in enumerate(times)]
+
+
+def test_snapshot_with_instants_in_parts(spark, monkeypatch):
+    records, sigs, rdf, sdf = _data(spark, 8)
+    monkeypatch.setattr(signals, "INSTANTS_PER_PART", 2)
+    got = {tuple(r) for r in signals.snapshot_on_signal(rdf, sdf, 3).collect()}
+    assert got == _brute_snapshot(records, sigs, 3)
