@@ -8,7 +8,7 @@ a crash it replaces its earlier output instead of adding to it:
 * ``ledger/epoch=E``    counted records, aggregated per (category, lemma, time);
 * ``progress/epoch=E``  the latest record time seen in the batch;
 * ``signals/epoch=E``   END signals received in the batch;
-* ``reported/epoch=E``  signals reported in the batch (also those with nothing counted);
+* ``reported/epoch=E``  signals reported in the batch, with their times (also those with nothing counted);
 * ``reports/epoch=E``   the report rows;
 * ``base/epoch=E``, ``carry/epoch=E``, ``compactions/epoch=E``  after a report, the
   counted records up to the reported time folded into one row per (category,
@@ -53,7 +53,8 @@ _BASE = T.StructType([
     T.StructField("occurrences", T.LongType()), T.StructField("epoch", T.LongType()),
 ])
 _COMPACTIONS = T.StructType([T.StructField("upto", T.TimestampType()), T.StructField("epoch", T.LongType())])
-_REPORTED = T.StructType([T.StructField("sig_id", T.LongType()), T.StructField("epoch", T.LongType())])
+_REPORTED = T.StructType([T.StructField("sig_id", T.LongType()), T.StructField("sent_at", T.TimestampType()),
+                          T.StructField("epoch", T.LongType())])
 _REPORTS = T.StructType([
     T.StructField("sig_id", T.LongType()), T.StructField("sent_at", T.TimestampType()),
     T.StructField("category", T.StringType()), T.StructField("rank", T.IntegerType()),
@@ -148,13 +149,14 @@ class SignalClassifier:
             else:
                 limit = watermark - _micros(self.allowed_lateness)
                 waiting = waiting.where(F.unix_micros("sent_at") <= F.lit(limit))
-        # Signals waiting for a report are few; their ids and times go through the driver.
-        ready_rows = waiting.select("sig_id", F.unix_micros("sent_at").alias("us")).collect()
-        if not ready_rows:
+        # The signals to report are fixed by writing them first; a replay of this
+        # epoch recomputes and overwrites them, since it reads only earlier epochs.
+        self._write(waiting.select("sig_id", "sent_at"), "reported", epoch)
+        ready = self._read_at("reported", _REPORTED, epoch)
+        lo_us, hi_us, n = ready.agg(F.unix_micros(F.min("sent_at")), F.unix_micros(F.max("sent_at")),
+                                    F.count_distinct("sent_at")).first()
+        if not n:
             return
-        ready = (self.spark.createDataFrame([(r["sig_id"], r["us"]) for r in ready_rows], "sig_id long, us long")
-                 .select("sig_id", F.timestamp_micros("us").alias("sent_at")))
-        micros = sorted({r["us"] for r in ready_rows})
         c_epoch, c_upto = self._last_compaction(epoch)
         ledger = self._read("ledger", _LEDGER, upto)
         if c_epoch is None:
@@ -164,9 +166,8 @@ class SignalClassifier:
             live = self._read_at("carry", _LEDGER, c_epoch).unionByName(later)
             base = self._read_at("base", _BASE, c_epoch)
         snaps = signals.snapshot_on_signal(live, ready, self.k, time_col="ts", weight_col="n",
-                                           known_span=(micros[0], micros[-1], len(micros)), base=base)
+                                           known_span=(lo_us, hi_us, n), base=base)
         self._write(snaps, "reports", epoch)
-        self._write(ready.select("sig_id"), "reported", epoch)
         if not flush and limit is not None and (c_upto is None or limit > c_upto):
             self._compact(epoch, live, base, limit)
         if self.print_reports:
