@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexiflow.operators.tagging import drop_blank_tags
+from lexiflow.session import work_root
 
 # Report size of the classifier: the 20 most frequent lemmas per category.
 TOP_K = 20
@@ -40,6 +41,8 @@ def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[Column] | None
     task keeps only its own top ``k`` per group before the shuffle, so what moves
     is bounded by ``k`` times the number of tasks, however large a group is.
     """
+    if k is None and by:
+        return rank_spread(df, by, order, rank_col)
     w = (Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))).orderBy(*(order or lemma_order()))
     ranked = df.withColumn(rank_col, F.row_number().over(w).cast("int"))
     if k is not None:
@@ -47,6 +50,38 @@ def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[Column] | None
     return ranked
 
 
+def rank_spread(df: DataFrame, by: Sequence[str], order: Sequence[Column] | None = None,
+                rank_col: str = "rank") -> DataFrame:
+    """Number every row 1, 2, ... within its ``by`` group, with no group held by one task.
+
+    A window partitioned by the group would rank each group in a single task,
+    and there are only a few categories. Instead the rows are sorted by group
+    and order, which range-partitions them so that a large group spans many
+    tasks, and each row takes its position within its task from
+    ``monotonically_increasing_id`` (task index in the upper bits). The sorted
+    rows are checkpointed so both uses below see the same positions. A summary
+    with one row per task and group (few rows: a task holds a run of groups)
+    gives each group's first position in every task and the number of its rows
+    in earlier tasks.
+    """
+    work_root(df.sparkSession)
+    positioned = (df.orderBy(*[F.col(c).asc_nulls_first() for c in by], *(order or lemma_order()))
+                  .withColumn("_id", F.monotonically_increasing_id())
+                  .withColumn("_task", F.shiftright("_id", 33))
+                  .withColumn("_pos", F.col("_id") - F.shiftleft("_task", 33))
+                  .drop("_id").checkpoint())
+    groups = [f"_g{i}" for i in range(len(by))]
+    earlier = Window.partitionBy(*groups).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    summary = (positioned.groupBy("_task", *[F.col(c).alias(g) for c, g in zip(by, groups)])
+               .agg(F.min("_pos").alias("_first"), F.count("*").alias("_n"))
+               .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+               .withColumnRenamed("_task", "_t").drop("_n"))
+    cond = [positioned["_task"] == summary["_t"]] + [positioned[c].eqNullSafe(summary[g]) for c, g in zip(by, groups)]
+    rank = (F.col("_pos") - F.col("_first") + F.col("_before") + 1).cast("int")
+    return (positioned.join(summary, cond).withColumn(rank_col, rank)
+            .drop("_task", "_pos", "_t", "_first", "_before", *groups))
+
+
 def top_k(counts: DataFrame, by: Sequence[str] = ("category",), k: int = TOP_K,
           item_col: str = "lemma") -> DataFrame:
     """The ``k`` most frequent items per group: ``by + (rank, item, occurrences)``.

@@ -1,5 +1,7 @@
 """Counting, ranking, top-k, shares and the printed report."""
 
+from pyspark.sql import functions as F
+
 from lexiflow.operators import frequency, report
 
 
@@ -57,3 +59,29 @@ def test_render_blocks(spark):
     ]
     numbers = [r["line_no"] for r in report.render(top).orderBy("line_no").collect()]
     assert numbers == list(range(1, 12))
+
+
+def test_full_ranks_spread_over_tasks_match_brute_force(spark):
+    import random
+    rng = random.Random(3)
+    # One hot category holding most lemmas, a few small ones, a null category and a two-key grouping.
+    rows = [("NOM", f"l{i}", rng.randrange(1, 6)) for i in range(3000)]
+    rows += [("ADJ", f"a{i}", rng.randrange(1, 3)) for i in range(40)] + [("VER", "v", 7), (None, "n1", 2), (None, "n0", 2)]
+    counts = spark.createDataFrame(rows, "category string, lemma string, occurrences long").repartition(6)
+    expected = {}
+    for cat in {r[0] for r in rows}:
+        ordered = sorted((r for r in rows if r[0] == cat), key=lambda r: (-r[2], r[1].encode()))
+        expected.update({(cat, r[1]): i + 1 for i, r in enumerate(ordered)})
+    got = {(r["category"], r["lemma"]): r["rank"]
+           for r in frequency.rank_within(counts, ["category"]).collect()}
+    assert got == expected
+    by_two = frequency.rank_within(counts.withColumn("half", (F.length("lemma") % 2).cast("int")), ["category", "half"])
+    for (cat, half), ranks in _group_ranks(by_two.collect()).items():
+        assert sorted(ranks) == list(range(1, len(ranks) + 1))
+
+
+def _group_ranks(rows):
+    out = {}
+    for r in rows:
+        out.setdefault((r["category"], r["half"]), []).append(r["rank"])
+    return out
