@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from lexiflow.functions.text import BLANK_CHARS
 from lexiflow.operators import frequency
+from lexiflow.session import work_root
 
 # The control value that asks for a report.
 REPORT_SIGNAL = "END"
@@ -164,17 +165,16 @@ def signal_deltas(counted: DataFrame, signals: DataFrame, time_col: str = "produ
     return deltas.join(firsts, "instant").select("sig_id", "category", "lemma", "occurrences")
 
 
-def cumulative_counts(counted: DataFrame, signals: DataFrame, time_col: str = "produced_at",
-                      keys: Sequence[str] = ("category", "lemma"), weight_col: str | None = None,
-                      known_span: tuple[int, int, int] | None = None, base: DataFrame | None = None,
-                      **kw) -> DataFrame:
-    """``instant_idx, keys, occurrences``: counts of all records up to each signal instant.
+def change_points(counted: DataFrame, signals: DataFrame, time_col: str = "produced_at",
+                  keys: Sequence[str] = ("category", "lemma"), weight_col: str | None = None,
+                  known_span: tuple[int, int, int] | None = None, base: DataFrame | None = None,
+                  **kw) -> DataFrame:
+    """``instant_idx, keys, occurrences, last_idx``: a key's total at each instant
+    where it changed, holding through ``last_idx`` (the instant before its next change).
 
-    Per key, a running sum over its own interval counts gives its total at each
-    instant where it changed; that total holds until its next change, so each
-    row is exploded over the instants up to the next change. No join; a window
-    group is one key's change points. ``base`` (``keys, occurrences``) holds
-    counts that precede every instant, such as a compacted history.
+    Per key, a running sum over its own interval counts gives the totals; a
+    window group is one key's change points. ``base`` (``keys, occurrences``)
+    holds counts that precede every instant, such as a compacted history.
     """
     instants = _instants(signals)
     span = _span(instants, known_span)
@@ -184,11 +184,48 @@ def cumulative_counts(counted: DataFrame, signals: DataFrame, time_col: str = "p
         deltas = (deltas.unionByName(base.select(F.lit(1).alias("instant_idx"), *keys, "occurrences"))
                   .groupBy("instant_idx", *keys).agg(F.sum("occurrences").alias("occurrences")))
     w = Window.partitionBy(*keys).orderBy("instant_idx")
-    cum = (deltas.withColumn("_cum", F.sum("occurrences").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-           .withColumn("_next", F.lead("instant_idx").over(w)))
-    last = F.coalesce(F.col("_next") - 1, F.lit(span[2]))
-    return cum.select(F.explode(F.sequence("instant_idx", last)).alias("instant_idx"), *keys,
-                      F.col("_cum").alias("occurrences"))
+    return (deltas.withColumn("_cum", F.sum("occurrences").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("_next", F.lead("instant_idx").over(w))
+            .select("instant_idx", *keys, F.col("_cum").alias("occurrences"),
+                    F.coalesce(F.col("_next") - 1, F.lit(span[2])).alias("last_idx")))
+
+
+def cumulative_counts(counted: DataFrame, signals: DataFrame, time_col: str = "produced_at",
+                      keys: Sequence[str] = ("category", "lemma"), weight_col: str | None = None,
+                      known_span: tuple[int, int, int] | None = None, base: DataFrame | None = None,
+                      **kw) -> DataFrame:
+    """``instant_idx, keys, occurrences``: counts of all records up to each signal instant.
+
+    Each change point (see :func:`change_points`) is exploded over the instants
+    up to the key's next change. No join.
+    """
+    points = change_points(counted, signals, time_col, keys, weight_col, known_span, base, **kw)
+    return points.select(F.explode(F.sequence("instant_idx", "last_idx")).alias("instant_idx"), *keys,
+                         "occurrences")
+
+
+def kth_count_floor(points: DataFrame, by: Sequence[str], k: int, n_instants: int,
+                    item_col: str = "lemma") -> DataFrame:
+    """``by, instant_idx, floor``: a lower bound on the ``k``-th largest total of a
+    ``by`` group at each instant, for instants where it is above zero.
+
+    Totals never fall, so the ``k`` keys that changed at instant ``j`` hold at
+    least their totals of ``j`` at every later instant: the ``k``-th largest of
+    them bounds the ``k``-th largest of all keys from ``j`` on. The floor is the
+    running maximum of these bounds; a key whose total is below it cannot be in
+    the top ``k``. One row per group and instant.
+    """
+    kth = (frequency.rank_within(points, ["instant_idx", *by], frequency.lemma_order("occurrences", item_col), k)
+           .where(F.col("rank") == k).select(*by, "instant_idx", "occurrences"))
+    w = Window.partitionBy(*by).orderBy("instant_idx")
+    steps = (kth.withColumn("floor", F.max("occurrences").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+             .withColumn("_next", F.lead("instant_idx").over(w)))
+    last = F.coalesce(F.col("_next") - 1, F.lit(n_instants))
+    return steps.select(*by, F.explode(F.sequence("instant_idx", last)).alias("instant_idx"), "floor")
+
+
+# Group-and-instant rows of the count floor up to which it is broadcast.
+DEFAULT_MAX_BROADCAST_FLOOR_ROWS = 2_000_000
 
 
 def snapshot_on_signal(counted: DataFrame, signals: DataFrame, k: int = frequency.TOP_K,
@@ -197,10 +234,23 @@ def snapshot_on_signal(counted: DataFrame, signals: DataFrame, k: int = frequenc
 
     ``sig_id, sent_at, category, rank, lemma, occurrences``. Signals at the same
     instant share a report; a signal with nothing counted gives no rows.
+
+    The change points are exploded over later instants only where a lemma's
+    total reaches the category's count floor (:func:`kth_count_floor`), so the
+    long tail of rare lemmas is not carried through every later report. The
+    change points and the floor are checkpointed, since each is read twice.
     """
     instants = _instants(signals)
     span = _span(instants, kw.pop("known_span", None))
-    counts = cumulative_counts(counted, signals, time_col, known_span=span, **kw)
+    work_root(counted.sparkSession)
+    points = change_points(counted, signals, time_col, known_span=span, **kw).checkpoint()
+    floor = kth_count_floor(points, ["category"], k, span[2]).checkpoint()
+    if floor.count() <= DEFAULT_MAX_BROADCAST_FLOOR_ROWS:
+        floor = F.broadcast(floor)
+    counts = (points.select(F.explode(F.sequence("instant_idx", "last_idx")).alias("instant_idx"),
+                            "category", "lemma", "occurrences")
+              .join(floor, ["category", "instant_idx"], "left")
+              .where(F.col("floor").isNull() | (F.col("occurrences") >= F.col("floor"))))
     top = frequency.top_k(counts, ("instant_idx", "category"), k)
     numbered = (number_instants(instants, span[2]).select(F.col("t").alias("sent_at"), "instant_idx")
                 .join(signals, "sent_at"))

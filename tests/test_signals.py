@@ -104,3 +104,20 @@ def test_snapshot_with_instants_in_parts(spark, monkeypatch):
     monkeypatch.setattr(signals, "INSTANTS_PER_PART", 2)
     got = {tuple(r) for r in signals.snapshot_on_signal(rdf, sdf, 3).collect()}
     assert got == _brute_snapshot(records, sigs, 3)
+
+
+def test_count_floor_never_exceeds_the_kth_total(spark):
+    records, sigs, rdf, sdf = _data(spark, 9, n=600)
+    for k in (1, 3, 8):
+        points = signals.change_points(rdf, sdf)
+        n = sdf.select("sent_at").distinct().count()
+        floors = {(r["category"], r["instant_idx"]): r["floor"]
+                  for r in signals.kth_count_floor(points, ["category"], k, n).collect()}
+        full = signals.cumulative_counts(rdf, sdf).collect()
+        totals = {}
+        for r in full:
+            totals.setdefault((r["category"], r["instant_idx"]), []).append(r["occurrences"])
+        for key, floor in floors.items():
+            assert floor <= sorted(totals[key], reverse=True)[k - 1]
+        got = {tuple(r) for r in signals.snapshot_on_signal(rdf, sdf, k).collect()}
+        assert got == _brute_snapshot(records, sigs, k)
