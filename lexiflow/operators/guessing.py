@@ -117,11 +117,12 @@ def category_accuracy(entries: DataFrame, test_share_percent: int = 10, **kw) ->
     train, test = holdout_split(entries, test_share_percent)
     guessed = guess_categories(test.select(F.col("form").alias("word"), F.col("category").alias("truth")),
                                learn_categories(train, **kw), majority_category(train))
-    major = majority_category(train).select(F.col("category").alias("_major"))
-    return (guessed.crossJoin(F.broadcast(major))
+    # The majority class is one row; an equi-join on it marks the test forms it gets right.
+    major = majority_category(train).select(F.col("category").alias("_major"), F.lit(1.0).alias("_hit"))
+    return (guessed.join(F.broadcast(major), F.col("truth") == F.col("_major"), "left")
             .agg(F.count("*").alias("n_test"),
                  F.avg((F.col("guessed_category") == F.col("truth")).cast("double")).alias("accuracy"),
-                 F.avg((F.col("_major") == F.col("truth")).cast("double")).alias("majority_accuracy")))
+                 F.avg(F.coalesce("_hit", F.lit(0.0))).alias("majority_accuracy")))
 
 
 def lemma_accuracy(entries: DataFrame, test_share_percent: int = 10, **kw) -> DataFrame:

@@ -59,3 +59,13 @@ def test_lemma_rules_on_made_up_pairs(spark):
     words = spark.createDataFrame([("mangez",), ("loups",), ("x",)], "word string")
     got = {r["word"]: r["suggested_lemma"] for r in guessing.suggest_lemmas(words, rules).collect()}
     assert got["mangez"] == "manger" and got["loups"] == "loup" and got["x"] == "x"
+
+
+def test_majority_accuracy_is_the_majority_share_of_held_out_forms(spark, data_root):
+    forms = lexicon.taggable_forms(read_table(spark, os.path.join(data_root, "sf0.01"), "lexicon_lines"))
+    train, test = guessing.holdout_split(forms)
+    major = guessing.majority_category(train).first()["category"]
+    truths = [r["category"] for r in test.select("category").collect()]
+    got = guessing.category_accuracy(forms).first()
+    assert got["n_test"] == len(truths)
+    assert abs(got["majority_accuracy"] - sum(t == major for t in truths) / len(truths)) < 1e-12
