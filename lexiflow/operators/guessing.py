@@ -55,10 +55,12 @@ def guess_categories(words: DataFrame, model: DataFrame, fallback: DataFrame,
     rows = _ending_rows(words.select("word").distinct(), "word", max_suffix, [])
     hits = (rows.join(model, ["n", "ending"])
             .groupBy("word").agg(F.max_by(F.struct("ending", "category", "confidence"), "n").alias("g")))
-    fb = fallback.select(F.col("category").alias("_fallback"))
-    return (words.join(hits, "word", "left").crossJoin(F.broadcast(fb))
+    # The fallback is one category, read once as a literal.
+    first = fallback.select("category").first()
+    fb = F.lit(first["category"] if first else None).cast("string")
+    return (words.join(hits, "word", "left")
             .select(*words.columns,
-                    F.coalesce("g.category", "_fallback").alias("guessed_category"),
+                    F.coalesce("g.category", fb).alias("guessed_category"),
                     F.col("g.ending").alias("matched_suffix"),
                     F.col("g.confidence").alias("confidence")))
 
