@@ -228,12 +228,13 @@ def kth_count_floor(points: DataFrame, by: Sequence[str], k: int, n_instants: in
 DEFAULT_MAX_BROADCAST_FLOOR_ROWS = 2_000_000
 
 
-def snapshot_on_signal(counted: DataFrame, signals: DataFrame, k: int = frequency.TOP_K,
-                       time_col: str = "produced_at", **kw) -> DataFrame:
-    """Per signal, the top ``k`` lemmas per category counted up to its ``sent_at``.
+def instant_tops(counted: DataFrame, signals: DataFrame, k: int = frequency.TOP_K,
+                 time_col: str = "produced_at", **kw) -> tuple[DataFrame, DataFrame]:
+    """The top ``k`` lemmas per category at every distinct signal instant.
 
-    ``sig_id, sent_at, category, rank, lemma, occurrences``. Signals at the same
-    instant share a report; a signal with nothing counted gives no rows.
+    Returns ``(tops, instants)``: ``instant_idx, category, rank, lemma,
+    occurrences`` and ``sent_at, prev_sent_at, instant_idx`` (instants numbered
+    1, 2, ... in time order, each with the one before it).
 
     The change points are exploded over later instants only where a lemma's
     total reaches the category's count floor (:func:`kth_count_floor`), so the
@@ -251,8 +252,46 @@ def snapshot_on_signal(counted: DataFrame, signals: DataFrame, k: int = frequenc
                             "category", "lemma", "occurrences")
               .join(floor, ["category", "instant_idx"], "left")
               .where(F.col("floor").isNull() | (F.col("occurrences") >= F.col("floor"))))
-    top = frequency.top_k(counts, ("instant_idx", "category"), k)
-    numbered = (number_instants(instants, span[2]).select(F.col("t").alias("sent_at"), "instant_idx")
-                .join(signals, "sent_at"))
-    return (top.join(numbered, "instant_idx")
+    tops = frequency.top_k(counts, ("instant_idx", "category"), k)
+    numbered = number_instants(instants, span[2]).select(
+        F.col("t").alias("sent_at"), F.col("_lo").alias("prev_sent_at"), "instant_idx")
+    return tops, numbered
+
+
+def snapshot_on_signal(counted: DataFrame, signals: DataFrame, k: int = frequency.TOP_K,
+                       time_col: str = "produced_at", **kw) -> DataFrame:
+    """Per signal, the top ``k`` lemmas per category counted up to its ``sent_at``.
+
+    ``sig_id, sent_at, category, rank, lemma, occurrences``. Signals at the same
+    instant share a report; a signal with nothing counted gives no rows.
+    """
+    tops, numbered = instant_tops(counted, signals, k, time_col, **kw)
+    return (tops.join(numbered.drop("prev_sent_at").join(signals, "sent_at"), "instant_idx")
             .select("sig_id", "sent_at", "category", "rank", "lemma", "occurrences"))
+
+
+def report_changes(counted: DataFrame, signals: DataFrame, k: int = frequency.TOP_K,
+                   time_col: str = "produced_at", **kw) -> DataFrame:
+    """How each signal's report differs from the report of the instant before it.
+
+    ``sig_id, sent_at, prev_sent_at, category, lemma, rank, prev_rank,
+    rank_change, occurrences, prev_occurrences, movement``: one row per lemma in
+    either report of a category. ``rank_change`` is ``prev_rank - rank`` (positive
+    when the lemma rose); ``movement`` is ``entered``, ``left``, ``up``, ``down`` or
+    ``same``. Signals at the first instant have nothing to compare with and give
+    no rows. Each report meets the one before it in an equi-join on (instant,
+    category, lemma) with the earlier report's instant moved up by one.
+    """
+    tops, numbered = instant_tops(counted, signals, k, time_col, **kw)
+    cur = tops.select("instant_idx", "category", "lemma", "rank", "occurrences")
+    prev = tops.select((F.col("instant_idx") + 1).alias("instant_idx"), "category", "lemma",
+                       F.col("rank").alias("prev_rank"), F.col("occurrences").alias("prev_occurrences"))
+    both = cur.join(prev, ["instant_idx", "category", "lemma"], "full")
+    movement = (F.when(F.col("prev_rank").isNull(), "entered").when(F.col("rank").isNull(), "left")
+                .when(F.col("rank") < F.col("prev_rank"), "up").when(F.col("rank") > F.col("prev_rank"), "down")
+                .otherwise("same"))
+    later = numbered.where(F.col("instant_idx") >= 2).join(signals, "sent_at")
+    return (both.join(later, "instant_idx")
+            .select("sig_id", "sent_at", "prev_sent_at", "category", "lemma", "rank", "prev_rank",
+                    (F.col("prev_rank") - F.col("rank")).alias("rank_change"),
+                    "occurrences", "prev_occurrences", movement.alias("movement")))

@@ -102,3 +102,39 @@ SELECT s.sig_id, c.category, c.lemma, count(*) AS occurrences
 FROM sig s JOIN counted c ON c.produced_at <= s.sent_at AND (s.prev IS NULL OR c.produced_at > s.prev)
 GROUP BY ALL
 """
+
+
+def lemma_trend_by_signal(spark: SparkSession, data_dir: str, k: int = frequency.TOP_K) -> DataFrame:
+    """For each END signal after the first instant, how every lemma of its report or
+    of the report before it moved: entered, left, rose, fell or stayed, with both ranks."""
+    return signals.report_changes(_counted(spark, data_dir), signals.end_signals(_control(spark, data_dir)), k)
+
+
+LEMMA_TREND_BY_SIGNAL_SQL = f"""
+WITH {counted_tags_cte()},
+sig AS (SELECT sig_id, sent_at FROM control_records WHERE value = 'END'),
+num AS (
+  SELECT sent_at, row_number() OVER (ORDER BY sent_at) AS idx, lag(sent_at) OVER (ORDER BY sent_at) AS prev_at
+  FROM (SELECT DISTINCT sent_at FROM sig)
+),
+counts AS (
+  SELECT n.idx, c.category, c.lemma, count(*) AS occ
+  FROM num n JOIN counted c ON c.produced_at <= n.sent_at GROUP BY ALL
+),
+top AS (
+  SELECT idx, category, lemma, occ,
+         CAST(row_number() OVER (PARTITION BY idx, category ORDER BY occ DESC, lemma) AS INTEGER) AS rank
+  FROM counts QUALIFY rank <= 20
+),
+cmp AS (
+  SELECT coalesce(c.idx, p.idx + 1) AS idx, coalesce(c.category, p.category) AS category,
+         coalesce(c.lemma, p.lemma) AS lemma, c.rank, p.rank AS prev_rank, c.occ, p.occ AS prev_occ
+  FROM top c FULL JOIN top p ON c.idx = p.idx + 1 AND c.category = p.category AND c.lemma = p.lemma
+)
+SELECT s.sig_id, s.sent_at, n.prev_at AS prev_sent_at, m.category, m.lemma, m.rank, m.prev_rank,
+       m.prev_rank - m.rank AS rank_change, m.occ AS occurrences, m.prev_occ AS prev_occurrences,
+       CASE WHEN m.prev_rank IS NULL THEN 'entered' WHEN m.rank IS NULL THEN 'left'
+            WHEN m.rank < m.prev_rank THEN 'up' WHEN m.rank > m.prev_rank THEN 'down' ELSE 'same' END AS movement
+FROM cmp m JOIN num n ON m.idx = n.idx JOIN sig s ON s.sent_at = n.sent_at
+WHERE n.idx >= 2
+"""

@@ -121,3 +121,28 @@ def test_count_floor_never_exceeds_the_kth_total(spark):
             assert floor <= sorted(totals[key], reverse=True)[k - 1]
         got = {tuple(r) for r in signals.snapshot_on_signal(rdf, sdf, k).collect()}
         assert got == _brute_snapshot(records, sigs, k)
+
+
+def test_report_changes_match_brute_force(spark):
+    records, sigs, rdf, sdf = _data(spark, 10)
+    k = 3
+    snap = _brute_snapshot(records, sigs, k)
+    times = sorted({t for _, t in sigs})
+    per_time = {}
+    for sig_id, sent_at, cat, rank, lemma, occ in snap:
+        per_time.setdefault(sent_at, {})[(cat, lemma)] = (rank, occ)
+    expected = set()
+    for i, t in enumerate(times[1:], start=1):
+        cur, prev = per_time.get(t, {}), per_time.get(times[i - 1], {})
+        for sig_id, sent_at in sigs:
+            if sent_at != t:
+                continue
+            for cat, lemma in set(cur) | set(prev):
+                r, o = cur.get((cat, lemma), (None, None))
+                pr, po = prev.get((cat, lemma), (None, None))
+                move = ("entered" if pr is None else "left" if r is None else
+                        "up" if r < pr else "down" if r > pr else "same")
+                change = None if r is None or pr is None else pr - r
+                expected.add((sig_id, t, times[i - 1], cat, lemma, r, pr, change, o, po, move))
+    got = {tuple(r) for r in signals.report_changes(rdf, sdf, k).collect()}
+    assert got == expected
