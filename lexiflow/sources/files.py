@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lexiflow.session import work_root
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+# Splits (one row each: file, split start, running line count) up to which the
+# split table is broadcast; beyond it the lines are joined to it by a shuffle.
+DEFAULT_MAX_BROADCAST_SPLITS = 500_000
+
+
+def read_numbered_lines(spark: SparkSession, path: str,
+                        max_broadcast_splits: int = DEFAULT_MAX_BROADCAST_SPLITS) -> DataFrame:
     """``line_no, line`` for every line of the text file(s) at ``path``, numbered
     1, 2, ... in file order (files in path order); empty lines included.
 
@@ -16,6 +23,10 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     all earlier splits, a running sum over one row per split) plus its position
     within the split (from ``monotonically_increasing_id``, which increases by one
     per row of a task).
+
+    The split table is checkpointed (it costs one pass over the text, which
+    numbering needs anyway) and broadcast only when it has at most
+    ``max_broadcast_splits`` rows.
     """
     raw = (spark.read.text(path)
            .select(F.col("value").alias("line"),
@@ -24,7 +35,10 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
                    F.monotonically_increasing_id().alias("_row")))
     splits = raw.groupBy("_file", "_block").agg(F.min("_row").alias("_first"), F.count("*").alias("_n"))
     earlier = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    work_root(spark)
     starts = splits.select("_file", "_block", "_first",
-                           F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
-    numbered = raw.join(F.broadcast(starts), ["_file", "_block"])
+                           F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start")).checkpoint()
+    if starts.count() <= max_broadcast_splits:
+        starts = F.broadcast(starts)
+    numbered = raw.join(starts, ["_file", "_block"])
     return numbered.select((F.col("_start") + F.col("_row") - F.col("_first") + 1).alias("line_no"), "line")

@@ -44,7 +44,8 @@ def test_offset_audit_and_failure(spark):
         audit.assert_no_repeated_offsets(audit.offset_audit(offsets))
 
 
-def test_numbered_lines_follow_the_file_across_splits(spark, scratch):
+@pytest.mark.parametrize("max_broadcast_splits", [500_000, 0])
+def test_numbered_lines_follow_the_file_across_splits(spark, scratch, max_broadcast_splits):
     path = os.path.join(scratch, "lexique.csv")
     # Lines made up for the test, with every kind of line end.
     lines = [f"forme{i},lemme{i},NOM" for i in range(3000)]
@@ -53,7 +54,7 @@ def test_numbered_lines_follow_the_file_across_splits(spark, scratch):
         f.write(body)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
-        got = read_numbered_lines(spark, path)
+        got = read_numbered_lines(spark, path, max_broadcast_splits=max_broadcast_splits)
         assert got.rdd.getNumPartitions() > 5
         rows = sorted((r["line_no"], r["line"]) for r in got.collect())
     finally:
