@@ -4,10 +4,12 @@ Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``).
 
 Heavy hitters use mergeable Misra-Gries summaries: every task folds its rows,
 one Arrow batch at a time, into at most ``capacity`` counters per group; the
-summaries are then summed per (group, item) by an ordinary aggregate and pruned
-once more to ``capacity`` counters per group. Each counter underestimates its
-item's count by at most N / (capacity + 1), where N is the group's row count, so
-with ``capacity = 4000`` the error stays under 0.025% of N. Memory per task is
+summaries are then summed per (group, item) by an ordinary aggregate. A task's
+counter underestimates its item's count in that task by at most N_t / (capacity + 1),
+so a summed counter underestimates the item's count by at most N / (capacity + 1),
+where N is the group's row count: with ``capacity = 4000`` the error stays under
+0.025% of N. The summed counters are not pruned again (that would need a group's
+counters ranked in one task and only lower the estimates). Memory per task is
 bounded by the batch size plus the summary, whatever the data size.
 """
 
@@ -18,10 +20,12 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lexiflow.session import work_root
+
 DEFAULT_CAPACITY = 4000
 
 # Ship this module's task code by value, so executors need not have the package installed.
@@ -72,15 +76,12 @@ def heavy_hitters(df: DataFrame, item: str, group: str | None = None, min_share:
     g = F.col(group).cast("string") if group else F.lit("")
     rows = df.select(g.alias("g"), F.col(item).cast("string").alias("item"))
     parts = rows.mapInPandas(lambda it: _summaries(it, capacity), _SUMMARY_SCHEMA)
-    summed = parts.groupBy("g", "item").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    # Summed summaries hold at most ``capacity`` counters per group and task; they
+    # are read twice below, so they are checkpointed and the input is read once.
+    work_root(df.sparkSession)
+    summed = parts.groupBy("g", "item").agg(F.sum("n").alias("n"), F.sum("total").alias("total")).checkpoint()
     totals = summed.where(F.col("item").isNull()).select("g", F.col("total").alias("group_total"))
-    counters = summed.where(F.col("item").isNotNull()).select("g", "item", "n")
-    # Final prune per group: subtract the (capacity+1)-th largest summed counter.
-    w = Window.partitionBy("g").orderBy(F.desc("n"))
-    ranked = counters.withColumn("_r", F.row_number().over(w))
-    cut = (ranked.where(F.col("_r") == capacity + 1).select("g", F.col("n").alias("_cut")))
-    est = (counters.join(cut, "g", "left")
-           .withColumn("est", F.col("n") - F.coalesce(F.col("_cut"), F.lit(0)))
+    est = (summed.where(F.col("item").isNotNull()).select("g", "item", F.col("n").alias("est"))
            .join(totals, "g"))
     bound = F.col("group_total") / F.lit(capacity + 1)
     reported = est.where((F.col("est") > 0) & (F.col("est") >= F.col("group_total") * min_share - bound))

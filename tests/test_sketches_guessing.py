@@ -3,9 +3,13 @@
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from lexiflow.operators import guessing, lexicon, sketches
+from lexiflow.functions.text import is_not_blank
+from lexiflow.operators import frequency, guessing, lexicon, sketches
+from lexiflow.plans import tags as plan_tags
+from lexiflow.plans import words as plan_words
 from lexiflow.sources.tables import read_table
 
 
@@ -69,3 +73,35 @@ def test_majority_accuracy_is_the_majority_share_of_held_out_forms(spark, data_r
     got = guessing.category_accuracy(forms).first()
     assert got["n_test"] == len(truths)
     assert abs(got["majority_accuracy"] - sum(t == major for t in truths) / len(truths)) < 1e-12
+
+
+def _check_heavy_hitters(est: dict, exact: dict, totals: dict, min_share: float, capacity: int):
+    for key, count in exact.items():
+        total = totals[key[:-1]]
+        if count >= min_share * total:
+            assert key in est
+        if key in est:
+            assert 0 <= count - est[key] <= total / (capacity + 1)
+    for key in est:
+        assert exact[key] >= (min_share - 1 / (capacity + 1)) * totals[key[:-1]]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_top_queries_against_exact_counts(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"no {folder} tables")
+    cap = sketches.DEFAULT_CAPACITY
+    words = read_table(spark, data_dir, "word_records").where(is_not_blank("word"))
+    exact = {(r["word"],): r["n"] for r in words.groupBy("word").agg(F.count("*").alias("n")).collect()}
+    est = {(r["word"],): r["est_occurrences"] for r in plan_words.approx_top_words(spark, data_dir).collect()}
+    _check_heavy_hitters(est, exact, {(): sum(exact.values())}, 0.01, cap)
+
+    counted = frequency.count_lemmas(read_table(spark, data_dir, "tagged_records"))
+    exact = {(r["category"], r["lemma"]): r["occurrences"] for r in counted.collect()}
+    totals = {}
+    for (cat, _), n in exact.items():
+        totals[(cat,)] = totals.get((cat,), 0) + n
+    est = {(r["category"], r["lemma"]): r["est_occurrences"]
+           for r in plan_tags.approx_top_lemmas_per_category(spark, data_dir).collect()}
+    _check_heavy_hitters(est, exact, totals, 0.01, cap)
