@@ -33,6 +33,15 @@ def lemma_order(count_col: str = "occurrences", name_col: str = "lemma") -> list
     return [F.desc(count_col), F.asc(name_col)]
 
 
+# Spark's default for ``spark.sql.optimizer.windowGroupLimitThreshold``.
+_DEFAULT_GROUP_LIMIT_THRESHOLD = 1000
+
+
+def _group_limit_threshold(df: DataFrame) -> int:
+    value = df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", None)
+    return int(value) if value else _DEFAULT_GROUP_LIMIT_THRESHOLD
+
+
 def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[Column] | None = None,
                 k: int | None = None, rank_col: str = "rank") -> DataFrame:
     """Number rows 1, 2, ... within each ``by`` group; keep ranks up to ``k`` when given.
@@ -40,9 +49,13 @@ def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[Column] | None
     With ``k`` the filter on ``row_number`` plans as a window group limit: each
     task keeps only its own top ``k`` per group before the shuffle, so what moves
     is bounded by ``k`` times the number of tasks, however large a group is.
+    Spark plans that limit only for ``k`` below the session's
+    ``spark.sql.optimizer.windowGroupLimitThreshold``; a larger ``k`` ranks by
+    :func:`rank_spread` and keeps ranks up to ``k``.
     """
-    if k is None and by:
-        return rank_spread(df, by, order, rank_col)
+    if by and (k is None or k >= _group_limit_threshold(df)):
+        ranked = rank_spread(df, by, order, rank_col)
+        return ranked if k is None else ranked.where(F.col(rank_col) <= k)
     w = (Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))).orderBy(*(order or lemma_order()))
     ranked = df.withColumn(rank_col, F.row_number().over(w).cast("int"))
     if k is not None:

@@ -85,3 +85,23 @@ def _group_ranks(rows):
     for r in rows:
         out.setdefault((r["category"], r["half"]), []).append(r["rank"])
     return out
+
+
+def test_top_k_beyond_the_group_limit_threshold_matches_brute_force(spark):
+    import random
+    rng = random.Random(5)
+    rows = [("NOM", f"l{i}", rng.randrange(1, 9)) for i in range(2500)] + [("ADJ", f"a{i}", 1) for i in range(30)]
+    counts = spark.createDataFrame(rows, "category string, lemma string, occurrences long").repartition(5)
+    for k in (20, 1500):
+        expected = set()
+        for cat in ("NOM", "ADJ"):
+            ordered = sorted((r for r in rows if r[0] == cat), key=lambda r: (-r[2], r[1].encode()))
+            expected |= {(cat, i + 1, r[1], r[2]) for i, r in enumerate(ordered[:k])}
+        assert {tuple(r) for r in frequency.top_k(counts, ("category",), k).collect()} == expected
+    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "10")
+    try:
+        got = {tuple(r) for r in frequency.top_k(counts, ("category",), 20).collect()}
+    finally:
+        spark.conf.unset("spark.sql.optimizer.windowGroupLimitThreshold")
+    ordered = sorted((r for r in rows if r[0] == "NOM"), key=lambda r: (-r[2], r[1].encode()))
+    assert {g for g in got if g[0] == "NOM"} == {("NOM", i + 1, r[1], r[2]) for i, r in enumerate(ordered[:20])}
