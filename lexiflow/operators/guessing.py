@@ -94,12 +94,27 @@ def suggest_lemmas(words: DataFrame, rules: DataFrame, max_ending: int = DEFAULT
     """``words`` plus ``suggested_lemma, rule_strip, rule_add, support``.
 
     Rules that would leave an empty lemma are not applied; a word no rule fits keeps itself.
+
+    Per ending, the most supported rule wins. Only a rule that strips the whole
+    ending and adds nothing can be inapplicable, and only to a word equal to
+    that ending, so the rules are first reduced to two per ending: the best of
+    all and the best of the others. Each word ending then meets one row, however
+    many rules share the ending.
     """
+    rule = F.struct("strip", "add", "support")
+    key = F.struct("support", F.negative(F.hash("strip", "add")))
+    erases = (F.length("strip") == F.col("n")) & (F.col("add") == F.lit(""))
+    per_ending = (rules.where(F.col("strip").isNotNull() & F.col("add").isNotNull())
+                  .groupBy("n", "ending")
+                  .agg(F.max_by(rule, key).alias("_any"),
+                       F.max_by(F.when(~erases, rule), F.when(~erases, key)).alias("_keeps")))
     rows = _ending_rows(words.select("word").distinct(), "word", max_ending, [])
-    applicable = F.length("word") - F.length("strip") + F.length("add") > 0
-    best = (rows.join(rules, ["n", "ending"]).where(applicable)
-            .groupBy("word").agg(F.max_by(F.struct("strip", "add", "support"),
-                                          F.struct("n", "support", F.negative(F.hash("strip", "add")))).alias("r")))
+    fitting = (rows.join(per_ending, ["n", "ending"])
+               .select("word", "n", F.when(F.length("word") == F.col("n"), F.col("_keeps"))
+                       .otherwise(F.col("_any")).alias("r"))
+               .where(F.col("r").isNotNull()))
+    best = fitting.groupBy("word").agg(F.max_by("r", F.struct("n", "r.support", F.negative(F.hash("r.strip", "r.add"))))
+                                       .alias("r"))
     joined = words.join(best, "word", "left")
     lemma = F.concat(F.expr("substring(word, 1, length(word) - coalesce(length(r.strip), 0))"),
                      F.coalesce("r.add", F.lit("")))

@@ -60,9 +60,11 @@ def test_lemma_rules_on_made_up_pairs(spark):
              ("chats", "chat"), ("murs", "mur")]
     entries = spark.createDataFrame(pairs, "form string, lemma string")
     rules = guessing.learn_lemma_rules(entries)
-    words = spark.createDataFrame([("mangez",), ("loups",), ("x",)], "word string")
+    words = spark.createDataFrame([("mangez",), ("loups",), ("x",), ("s",), ("ts",)], "word string")
     got = {r["word"]: r["suggested_lemma"] for r in guessing.suggest_lemmas(words, rules).collect()}
     assert got["mangez"] == "manger" and got["loups"] == "loup" and got["x"] == "x"
+    # Dropping "s" would leave nothing of the word "s", so it keeps itself; "ts" loses its "s".
+    assert got["s"] == "s" and got["ts"] == "t"
 
 
 def test_majority_accuracy_is_the_majority_share_of_held_out_forms(spark, data_root):
