@@ -115,12 +115,14 @@ def assign_to_instants(records: DataFrame, instants: DataFrame, time_col: str,
     ``instants.t`` at or after each record's time. Records after the last instant are dropped.
 
     The instants cut time into intervals (previous instant, instant]. Time is also
-    cut into buckets no narrower than ``bucket_micros`` and never more than
-    ``max_buckets`` over the instants' span; an interval table holds one row per
-    interval and bucket it overlaps, so it has at most (instants + buckets) rows.
-    Records join it on their bucket (earlier records use the first bucket) with
-    the interval bounds as the join condition: a hash join in generated code,
-    where each record meets only the few intervals of its bucket. The table is
+    cut into buckets as wide as the mean gap between instants, but at most
+    ``bucket_micros`` wide and never more than ``max_buckets`` over the instants'
+    span; an interval table holds one row per interval and bucket it overlaps, so
+    it has at most (instants + buckets) rows. Records join it on their bucket
+    (earlier records use the first bucket) with the interval bounds as the join
+    condition: a hash join in generated code, where each record meets only the
+    intervals of its bucket, about one or two however densely signals arrive
+    (unless the bucket cap binds). The table is
     broadcast only when the instants number at most ``max_broadcast_instants``.
     A caller that knows ``(first, last, count)`` of the instants (microseconds)
     passes ``known_span`` and saves the pass that measures them.
@@ -129,7 +131,8 @@ def assign_to_instants(records: DataFrame, instants: DataFrame, time_col: str,
     if not n:
         return (records.withColumn("instant", F.lit(None).cast("timestamp"))
                 .withColumn("instant_idx", F.lit(None).cast("int")).where(F.lit(False)))
-    width = max(bucket_micros, -(-(hi_us - lo_us + 1) // max_buckets))
+    span_us = hi_us - lo_us + 1
+    width = max(1, min(bucket_micros, -(-span_us // n)), -(-span_us // max_buckets))
     b_lo = lo_us // width
     intervals = (number_instants(instants.select("t"), n)
                  .withColumn("_from", F.when(F.col("_lo").isNull(), F.lit(b_lo)).otherwise(_bucket("_lo", width)))

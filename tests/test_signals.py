@@ -146,3 +146,17 @@ def test_report_changes_match_brute_force(spark):
                 expected.add((sig_id, t, times[i - 1], cat, lemma, r, pr, change, o, po, move))
     got = {tuple(r) for r in signals.report_changes(rdf, sdf, k).collect()}
     assert got == expected
+
+
+def test_dense_signals_match_brute_force(spark):
+    rng = random.Random(11)
+    # Several hundred signals within a few minutes, some at one instant, among records before, between and after.
+    records = [(rng.choice(["NOM", "VER"]), rng.choice(["a", "b", "c", "d", "e"]),
+                T0 + dt.timedelta(seconds=rng.randrange(-60, 400))) for _ in range(600)]
+    sig_times = [T0 + dt.timedelta(seconds=rng.randrange(0, 300), microseconds=rng.randrange(0, 3) * 7)
+                 for _ in range(400)]
+    sigs = list(enumerate(sig_times))
+    rdf = spark.createDataFrame(records, "category string, lemma string, produced_at timestamp")
+    sdf = spark.createDataFrame(sigs, "sig_id long, sent_at timestamp")
+    got = {tuple(r) for r in signals.snapshot_on_signal(rdf, sdf, 2).collect()}
+    assert got == _brute_snapshot(records, sigs, 2)
