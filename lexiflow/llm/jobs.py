@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiflow.llm import bpe, credentials, language, personal_data, token_files, url_templates
+from lexiflow.llm import bpe, credentials, language, personal_data, set_join, token_files, url_templates
 from lexiflow.llm.spans import listed
 from lexiflow.session import new_work_dir
 
@@ -77,3 +77,8 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     found = bpe.encode_and_decode(read(spark, data_dir, "documents"), tokenizer_file())
     return found.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of every document among those that share most of their five-word runs."""
+    return set_join.join_similar_sets(read(spark, data_dir, "documents"))
