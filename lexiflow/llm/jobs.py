@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiflow.llm import bpe, credentials, language, personal_data, set_join, token_files, url_templates
+from lexiflow.llm import (bpe, credentials, decontaminate, language, personal_data, repeated_passages, set_join, token_files,
+                          url_templates, vector_links)
 from lexiflow.llm.spans import listed
 from lexiflow.session import new_work_dir
 
@@ -82,3 +83,19 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of every document among those that share most of their five-word runs."""
     return set_join.join_similar_sets(read(spark, data_dir, "documents"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of every vector among those of its label, and whether it stands for its class."""
+    found = vector_links.link_vectors(read(spark, data_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, with the items."""
+    return decontaminate.find_contaminated(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier one holds."""
+    return repeated_passages.cut_repeated_passages(read(spark, data_dir, "documents"))

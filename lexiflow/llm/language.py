@@ -19,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lexiflow.llm.batches import text_bytes, text_slices
 
@@ -126,12 +127,13 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str
     return ContextTrees({name: (codes[names == name], n[names == name]) for name in set(names)})
 
 
-def identify(docs: DataFrame, model: ContextTrees, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def identify(docs: DataFrame, model: ContextTrees, doc_id: str = "doc_id", text: str = "text", keep: bool = False) -> DataFrame:
     """The language of every whole text: ``doc_id, lang_pred, score``.
 
     ``score`` is the winner's probability when each language is as likely beforehand.
     A null text, a text without a letter, or a model without languages gives ``und`` and 0.
-    Ties go to the first language in alphabetical order. One row comes out for each row.
+    Ties go to the first language in alphabetical order. One row comes out for each row. With ``keep``
+    the struct ``row`` holds all columns of ``docs`` as well.
     """
     shared, table = docs.sparkSession.sparkContext.broadcast(model), fold_table()
 
@@ -148,8 +150,11 @@ def identify(docs: DataFrame, model: ContextTrees, doc_id: str = "doc_id", text:
             best = bits.argmin(1)
             score = 1 / np.exp2(-np.minimum(bits - bits.min(1, keepdims=True), 1000)).sum(1)
             names = np.array([*trees.languages, UNDETERMINED], object)[np.where(letters, best, len(trees.languages))]
-            yield pa.record_batch([part.column(0), pa.array(names, pa.string()), pa.array(np.where(letters, score, 0.0))],
-                                  names=["doc_id", "lang_pred", "score"])
-
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    return rows.mapInArrow(run, "doc_id long, lang_pred string, score double")
+            yield pa.record_batch([part.column(0), pa.array(names, pa.string()), pa.array(np.where(letters, score, 0.0)), *part.columns[2:]],
+                                  names=["doc_id", "lang_pred", "score", *part.schema.names[2:]])
+
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"),
+                       *([F.struct(*docs.columns).alias("row")] if keep else []))
+    found = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("lang_pred", T.StringType()),
+                          T.StructField("score", T.DoubleType()), *rows.schema.fields[2:]])
+    return rows.mapInArrow(run, found)

@@ -66,15 +66,18 @@ def trusted_values(graph: DataFrame, rounds: int = ROUNDS, least_known: int = LE
     return edges.where("known = 1").select("value").distinct()
 
 
-def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", keep: bool = False) -> DataFrame:
     """Spans of personal data in every whole text: ``doc_id, email, ip, card, phone, discovered``.
 
     Each column holds spans (``start, kind_no, end, kind``, in code points); ``discovered`` are
     values after labels that overlap no span of the four formats. A null or empty text has none.
-    One row comes out for each row that goes in, repeated rows included.
+    One row comes out for each row that goes in, repeated rows included. With ``keep`` the struct
+    ``original`` holds all columns of ``docs`` as well.
     """
+    kept = ["original"] if keep else []
     body = F.coalesce(F.col("text"), F.lit(""))
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
+                       *([F.struct(*docs.columns).alias("original")] if keep else []))
     rows = _known(rows, body)
     formats = F.concat(*KINDS)
 
@@ -85,7 +88,7 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
         return F.struct(begin.alias("start"), s["end"].alias("end"), own.alias("value"), label.alias("label"),
                         F.exists(formats, lambda k: (k["start"] < s["end"]) & (k["end"] > begin)).alias("known"))
 
-    narrow = rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", *(labelled(F.col(k), k, i).alias(k) for i, k in enumerate(KINDS)),
+    narrow = rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", *kept, *(labelled(F.col(k), k, i).alias(k) for i, k in enumerate(KINDS)),
                          F.transform("labelled", value).alias("after_labels"))
     narrow = Scratch(docs.sparkSession).keep(narrow, "personal-data")
     edges = narrow.select(F.explode("after_labels").alias("x")).select("x.label", "x.value", "x.known")
@@ -100,5 +103,21 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
             .agg(F.array_sort(F.collect_list(F.struct("start", F.lit(len(KINDS)).alias("kind_no"), "end",
                                                       F.lit("discovered").alias("kind")))).alias("discovered")))
     none = F.slice(F.col("email"), 1, 0)
-    asked = asked.join(hits, "row", "left").select("doc_id", *KINDS, F.coalesce("discovered", none).alias("discovered"))
-    return plain.select("doc_id", *KINDS, none.alias("discovered")).unionByName(asked)
+    asked = asked.join(hits, "row", "left").select("doc_id", *kept, *KINDS, F.coalesce("discovered", none).alias("discovered"))
+    return plain.select("doc_id", *kept, *KINDS, none.alias("discovered")).unionByName(asked)
+
+
+def mask(text: Column, found: Column) -> Column:
+    """``text`` with each span of ``found`` replaced by its kind in angle brackets; spans that overlap
+    one before them add nothing but their length."""
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+
+    def step(state: Column, s: Column) -> Column:
+        new = s["start"] >= state["at"]
+        piece = F.concat(text.substr(state["at"] + 1, s["start"] - state["at"]), F.lit("<"), s["kind"], F.lit(">"))
+        return F.struct(F.greatest(state["at"], s["end"]).alias("at"),
+                        F.concat(state["out"], F.when(new, piece).otherwise("")).alias("out"))
+
+    masked = F.aggregate(F.array_sort(found), start, step,
+                         lambda state: F.concat(state["out"], text.substr(state["at"] + 1, F.length(text))))
+    return F.when(F.size(found) > 0, masked).otherwise(text)

@@ -3,7 +3,7 @@
 A word is a maximal run of bytes other than space, tab, line feed, vertical tab,
 form feed and carriage return. A word's hash comes from prefix sums of its bytes
 times powers of an odd number modulo 2**64, so a slice of texts is hashed in a few
-array passes, without an object for each word.
+array passes, without an object for each word. Other bytes can be given as gaps.
 """
 
 from __future__ import annotations
@@ -38,8 +38,8 @@ def powers(base: int, n: int) -> np.ndarray:
 class WordHasher:
     """Splits and hashes the texts of Arrow columns; keeps its tables of powers between calls."""
 
-    def __init__(self, lower: bool = False) -> None:
-        self.lower = lower
+    def __init__(self, lower: bool = False, gaps: np.ndarray = SPACE) -> None:
+        self.lower, self.gaps = lower, gaps
         self.up = self.down = np.ones(1, np.uint64)
 
     def reserve(self, n: int) -> None:
@@ -62,7 +62,7 @@ class WordHasher:
         data, offsets = text_bytes(texts)
         if self.lower:
             data = LOWER[data]
-        inside = ~SPACE[data]
+        inside = ~self.gaps[data]
         begins, ends = inside.copy(), inside.copy()
         begins[1:] &= ~inside[:-1]
         ends[:-1] &= ~inside[1:]
