@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from lexiflow.llm.batches import lists, text_slices
 from lexiflow.llm.components import connected_components
 from lexiflow.llm.groups import links_in_groups
+from lexiflow.llm.id_filter import IdFilter
 from lexiflow.llm.tables import Scratch
 from lexiflow.llm.words import WordHasher
 
@@ -104,29 +105,34 @@ def join_similar_sets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     sketches = scratch.keep(rows.mapInArrow(
         sketch, "doc_id long, n_shingles long, set_id long, needed long, front array<long>"), "sketches")
-    classes = (sketches.where("set_id is not null").groupBy("set_id")
+    sizes = scratch.keep(sketches.select("doc_id", "n_shingles", "set_id", "needed"), "sizes")
+    classes = (sizes.where("set_id is not null").groupBy("set_id")
                .agg(F.min("doc_id").alias("id"), F.countDistinct("doc_id").alias("copies"), F.max("needed").alias("needed")))
 
     fronts = sketches.select("set_id", F.explode("front").alias("gram")).repartition("gram")
     shared = fronts.groupBy("gram").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a <> b")
-    possible = (fronts.join(shared.select("gram").hint("shuffle_hash"), "gram", "left_semi").groupBy("set_id").agg(F.count("*").alias("n"))
-                .join(classes, "set_id").where("n >= needed").select("id", "copies"))
+    possible = scratch.keep(fronts.join(shared.select("gram").hint("shuffle_hash"), "gram", "left_semi").groupBy("set_id").agg(F.count("*").alias("n"))
+                            .join(classes, "set_id").where("n >= needed").select("id", "copies"), "possible")
+    scratch.drop(sketches)
+    wanted = IdFilter(possible, "id")
 
     def whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(lower=True)
         for part in text_slices(batches, "text"):
-            sets = shingle_sets(part.column(2), hasher, size)
-            yield pa.record_batch([part.column(0), part.column(1), lists(np.concatenate(sets), np.array([len(s) for s in sets]), pa.int64())],
-                                  names=["id", "copies", "grams"])
+            part = part.filter(pa.array(wanted.may_hold(part.column(2).to_numpy())))
+            if part.num_rows:
+                sets = shingle_sets(part.column(1), hasher, size)
+                yield pa.record_batch([part.column(0), lists(np.concatenate(sets), np.array([len(s) for s in sets]), pa.int64())],
+                                      names=["id", "grams"])
 
-    texts = rows.join(possible.hint("shuffle_hash"), rows["doc_id"] == possible["id"]).select("id", "copies", "text")
-    sets = scratch.keep(texts.mapInArrow(whole, "id long, copies long, grams array<long>").dropDuplicates(["id"]), "sets")
+    held = rows.withColumn("place", wanted.place(F.col("doc_id"))).mapInArrow(whole, "id long, grams array<long>")
+    sets = scratch.keep(held.join(possible, "id").dropDuplicates(["id"]), "sets")
 
     # The prefix of a set: its rarest n-grams, of which partners share one at least. Those of no
     # other set come first and need no list.
-    grams = sets.select("id", F.size("grams").alias("n"), F.explode("grams").alias("gram"))
+    grams = sets.select("id", F.size("grams").alias("n"), F.explode("grams").alias("gram")).repartition("gram")
     frequent = grams.groupBy("gram").agg(F.count("*").alias("sets")).where("sets > 1")
-    ordered = (grams.join(frequent, "gram").groupBy("id", "n")
+    ordered = (grams.join(frequent.hint("shuffle_hash"), "gram").groupBy("id", "n")
                .agg(F.sort_array(F.collect_list(F.struct("sets", "gram"))).alias("held")))
     overlap = F.ceil(F.col("n") * percent / 100).cast("int")
     listed = F.greatest(F.lit(0), F.size("held") - overlap + 1)
@@ -153,5 +159,5 @@ def join_similar_sets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     known = (classes.join(totals, "id", "left").join(linked, "id", "left")
              .select("set_id", F.coalesce("component", "id").alias("component"),
                      (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links")))
-    return sketches.select("doc_id", "n_shingles", "set_id").join(known, "set_id", "left").select(
+    return sizes.select("doc_id", "n_shingles", "set_id").join(known, "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"), F.coalesce("links", F.lit(0)).alias("n_links"))
