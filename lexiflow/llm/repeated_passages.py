@@ -112,8 +112,9 @@ def cut_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "
                                   names=["gram", "doc_id", "place"])
 
     windows = texts.mapInArrow(around_phrases, "gram long, doc_id long, place int")
-    sources = (windows.groupBy("gram").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"))
-               .where("source < last").select("gram", "source"))
+    # Written first, so that the join below reads plain shuffles and a frequent passage can be split.
+    sources = scratch.keep(windows.groupBy("gram").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"))
+                           .where("source < last").select("gram", "source"), "sources")
     repeats = (windows.join(sources, "gram").where("doc_id > source").groupBy("doc_id")
                .agg(F.sort_array(F.collect_set(F.struct("place", "gram", "source"))).alias("repeats")))
 
