@@ -39,7 +39,8 @@ def _col(c) -> Column:
 
 def lower_text(c) -> Column:
     """Unicode lower case, the same for every locale (capital I with dot becomes i plus a combining dot)."""
-    return F.lower(_col(c))
+    # The binary collation's lower() follows the JVM's locale, that of UNICODE does not.
+    return F.collate(F.lower(F.collate(_col(c), "UNICODE")), "UTF8_BINARY")
 
 
 def is_not_blank(c) -> Column:

@@ -53,13 +53,15 @@ def late_records(topics: DataFrame, chunk: int = DEFAULT_OFFSET_CHUNK) -> DataFr
 def offset_audit(offsets: DataFrame) -> DataFrame:
     """Per (topic, topic_part): records, offset range, repeated and missing offsets.
 
-    ``offsets`` has ``topic, topic_part, offset``. Offsets are first counted per
-    value (a partial aggregate), so no task keeps a set of a partition's offsets.
+    ``offsets`` has ``topic, topic_part, offset``. Different offsets are counted
+    exactly with one bitmap per 32,768 of them, built before the shuffle.
     """
-    per_offset = offsets.groupBy("topic", "topic_part", "offset").agg(F.count("*").alias("_n"))
-    agg = per_offset.groupBy("topic", "topic_part").agg(
-        F.sum("_n").alias("n_records"), F.min("offset").alias("min_offset"),
-        F.max("offset").alias("max_offset"), F.count("*").alias("_distinct"))
+    per_bucket = offsets.groupBy("topic", "topic_part", F.bitmap_bucket_number("offset").alias("_bucket")).agg(
+        F.count("*").alias("_n"), F.min("offset").alias("_min"), F.max("offset").alias("_max"),
+        F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("offset"))).alias("_held"))
+    agg = per_bucket.groupBy("topic", "topic_part").agg(
+        F.sum("_n").alias("n_records"), F.min("_min").alias("min_offset"),
+        F.max("_max").alias("max_offset"), F.sum("_held").alias("_distinct"))
     return agg.select("topic", "topic_part", "n_records", "min_offset", "max_offset",
                       (F.col("n_records") - F.col("_distinct")).alias("repeated_offsets"),
                       (F.col("max_offset") - F.col("min_offset") + 1 - F.col("_distinct")).alias("missing_offsets"))
@@ -86,6 +88,6 @@ def line_copies(lines: DataFrame) -> DataFrame:
     that record, and ``n_copies``.
     """
     return (lines.groupBy("source_file", "line_no", "line")
-            .agg(F.min_by(F.struct("rec_id", "produced_at"), "rec_id").alias("first"),
+            .agg(F.min("rec_id").alias("rec_id"), F.min_by("produced_at", "rec_id").alias("produced_at"),
                  F.count("*").alias("n_copies"))
-            .select("first.rec_id", "source_file", "line_no", "line", "first.produced_at", "n_copies"))
+            .select("rec_id", "source_file", "line_no", "line", "produced_at", "n_copies"))

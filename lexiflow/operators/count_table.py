@@ -6,7 +6,9 @@ overwrite, which replaces that partition only. Merging the same input again
 therefore changes nothing, and the partition names record which inputs were
 merged. Readers see one row per (category, lemma) with the summed count: an
 existing row is raised, a new one appears, nothing is deleted. ``compact``
-folds all partitions into one when their number grows.
+folds all partitions into one when their number grows, and keeps the names of the
+folded inputs as rows without a category, so merging one of them again still
+changes nothing.
 """
 
 from __future__ import annotations
@@ -18,10 +20,17 @@ from pyspark.sql import functions as F
 from lexiflow.operators import frequency
 
 KEYS = ("category", "lemma")
+COMPACTED = "compacted"
 
 
 def merge_counts(counts: DataFrame, table_dir: str, input_id: str) -> None:
     """Merge ``category, lemma, occurrences`` rows of one input into the table."""
+    if input_id in _folded_inputs(counts.sparkSession, table_dir):
+        return
+    _write(counts, table_dir, input_id)
+
+
+def _write(counts: DataFrame, table_dir: str, input_id: str) -> None:
     (counts.select(*KEYS, "occurrences").withColumn("merged_input", F.lit(input_id))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("merged_input").parquet(table_dir))
@@ -32,21 +41,33 @@ def merge_tagged(tagged: DataFrame, table_dir: str, input_id: str) -> None:
     merge_counts(frequency.count_lemmas(tagged), table_dir, input_id)
 
 
+def _folded_inputs(spark: SparkSession, table_dir: str) -> list[str]:
+    try:
+        rows = spark.read.parquet(table_dir).where("category is null").select("lemma").collect()
+    except AnalysisException:
+        return []
+    return [r[0] for r in rows]
+
+
 def merged_inputs(spark: SparkSession, table_dir: str) -> list[str]:
     """Names of the inputs merged so far."""
     try:
         df = spark.read.parquet(table_dir)
     except AnalysisException:
         return []
-    return sorted(r[0] for r in df.select("merged_input").distinct().collect())
+    folded = _folded_inputs(spark, table_dir)
+    own = [str(r[0]) for r in df.where("category is not null").select("merged_input").distinct().collect()]
+    return sorted(set(folded) | set(own) - ({COMPACTED} if folded else set()))
 
 
 def read_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """The table as one row per (category, lemma)."""
-    return (spark.read.parquet(table_dir).groupBy(*KEYS)
+    return (spark.read.parquet(table_dir).where("category is not null").groupBy(*KEYS)
             .agg(F.sum("occurrences").alias("occurrences")))
 
 
-def compact(spark: SparkSession, table_dir: str, out_dir: str, input_id: str = "compacted") -> None:
-    """Write the summed table to ``out_dir`` as a single merged input."""
-    merge_counts(read_counts(spark, table_dir), out_dir, input_id)
+def compact(spark: SparkSession, table_dir: str, out_dir: str) -> None:
+    """Write the summed table to ``out_dir`` as one partition that remembers what was merged."""
+    names = spark.createDataFrame([(None, name, 0) for name in merged_inputs(spark, table_dir)],
+                                  "category string, lemma string, occurrences long")
+    _write(read_counts(spark, table_dir).unionByName(names), out_dir, COMPACTED)

@@ -115,8 +115,12 @@ def shares(counts: DataFrame, by: Sequence[str] = ("category",), name: str = "sh
 
     Totals come from an aggregate joined back on the group key, not from a
     window, so a large group is never held by one task; adaptive execution
-    turns the join into a broadcast when the totals are small.
+    turns the join into a broadcast when the totals are small. Without groups the
+    one total is a scalar subquery.
     """
+    if not by:
+        total = counts.agg(F.sum("occurrences")).scalar()
+        return counts.withColumn(name, F.col("occurrences") / total)
     totals = counts.groupBy(*by).agg(F.sum("occurrences").alias("_total"))
     return (counts.join(totals, list(by))
             .withColumn(name, F.col("occurrences") / F.col("_total")).drop("_total"))

@@ -19,7 +19,7 @@ def _words(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_topic_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact count and share of every non-blank word of the topic, compared exactly."""
     counts = frequency.count_by(_words(spark, data_dir).where(is_not_blank("word")), ["word"])
-    return frequency.shares(counts.withColumn("_all", F.lit(0)), ("_all",)).select("word", "occurrences", "share")
+    return frequency.shares(counts, ()).select("word", "occurrences", "share")
 
 
 COUNT_TOPIC_WORDS_SQL = f"""

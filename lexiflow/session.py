@@ -11,16 +11,16 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "lexiflow",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Build (or reuse) a session with the settings the jobs are tuned for.
 
     Adaptive query execution stays on so that shuffle partitions coalesce and
     skewed join partitions (a hot word such as a frequent article) are split at
-    run time. Time zone is pinned to UTC so that printed timestamps match the data.
+    run time. Shuffles have as many partitions as the cluster's own setting says
+    unless ``shuffle_partitions`` is given. Time zone is pinned to UTC so that printed timestamps match the data.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -29,6 +29,8 @@ def build_session(master: str = "local[*]", app_name: str = "lexiflow",
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

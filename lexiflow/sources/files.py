@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexiflow.session import work_root
+from lexiflow.session import new_work_dir
 
 # Splits (one row each: file, split start, running line count) up to which the
 # split table is broadcast; beyond it the lines are joined to it by a shuffle.
@@ -24,18 +24,21 @@ def read_numbered_lines(spark: SparkSession, path: str,
     within the split (from ``monotonically_increasing_id``, which increases by one
     per row of a task).
 
-    The split table is checkpointed (it costs one pass over the text, which
-    numbering needs anyway) and broadcast only when it has at most
-    ``max_broadcast_splits`` rows.
+    The text is read once and written to the working folder with each line's split,
+    so both the split table and the numbering see the same splits, whatever happens to
+    settings or executors in between. The split table is broadcast only when it has
+    at most ``max_broadcast_splits`` rows.
     """
-    raw = (spark.read.text(path)
+    read = (spark.read.text(path)
            .select(F.col("value").alias("line"),
                    F.col("_metadata.file_path").alias("_file"),
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_row")))
+    folder = new_work_dir(spark, "numbered-lines")
+    read.write.parquet(folder)
+    raw = spark.read.schema(read.schema).parquet(folder)
     splits = raw.groupBy("_file", "_block").agg(F.min("_row").alias("_first"), F.count("*").alias("_n"))
     earlier = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
-    work_root(spark)
     starts = splits.select("_file", "_block", "_first",
                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start")).checkpoint()
     if starts.count() <= max_broadcast_splits:

@@ -70,20 +70,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, in any store that Spark reads, is a folder."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read one table of ``data_dir`` with its declared schema.
 
-    A large table stored as very few row groups scans as very few tasks. When a
-    bulk topic table would give fewer scan tasks than the session's default
-    parallelism, it is spread round-robin over that many partitions so the
-    splitting and tagging work uses every core. On a cluster reading many files
-    the scan already has enough tasks and nothing is added.
+    A bulk topic table so small that one task scans it is spread over the
+    session's default parallelism, so that splitting and tagging use every core.
+    Larger tables are never shuffled here.
     """
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
     if spread and name in _BULK_TABLES:
-        target = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < target:
-            df = df.repartition(target)
+        if df.rdd.getNumPartitions() == 1:
+            df = df.repartition(spark.sparkContext.defaultParallelism)
     return df
 
 
@@ -107,15 +110,16 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str,
                       max_bytes_per_trigger: int | None = DEFAULT_MAX_BYTES_PER_TRIGGER) -> DataFrame:
     """Read a table as a stream from its earliest record, with its declared schema.
 
-    The source is the folder holding the table, restricted to the table's own
-    files, so new files dropped next to it under the same name pattern are picked up.
+    A table stored as a folder is streamed from that folder, so files added to it
+    later are picked up. For a table stored as one file, the source is the folder
+    that holds it, restricted to that file's name.
     A micro-batch takes at most ``max_files_per_trigger`` files when given, else
     at most ``max_bytes_per_trigger`` bytes of files (always at least one file).
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
-    reader = rate_limited(reader, max_files_per_trigger, max_bytes_per_trigger)
-    return reader.parquet(data_dir.rstrip("/"))
+    reader = rate_limited(spark.readStream.schema(SCHEMAS[name]), max_files_per_trigger, max_bytes_per_trigger)
+    if is_folder(spark, table_path(data_dir, name)):
+        return reader.parquet(table_path(data_dir, name))
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
 
 
 def read_folder_stream(spark: SparkSession, folder: str, schema: T.StructType,

@@ -17,7 +17,9 @@ a crash it replaces its earlier output instead of adding to it:
 A signal sent at ``t`` reports the top lemmas over every counted record received
 so far whose time is at or before ``t``. It waits until the records' time has
 passed ``t`` by ``allowed_lateness`` (so late records still count), or until
-:meth:`SignalClassifier.flush` is called at the end of a bounded run. Each signal
+:meth:`SignalClassifier.flush` is called at the end of a bounded run. Without an
+allowed lateness (None) all signals wait for that call, so the reports do not
+depend on how the input was cut into batches. Each signal
 is reported exactly once; signals never reset counting.
 
 A report reads the latest compaction (base and carry) plus the ledger of later
@@ -36,6 +38,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from lexiflow.operators import frequency, report, signals
 from lexiflow.operators.tagging import drop_blank_tags
@@ -87,7 +90,7 @@ class SignalClassifier:
     """The per-batch handler of the classifier, bound to one state folder."""
 
     def __init__(self, spark: SparkSession, state_dir: str, k: int = frequency.TOP_K,
-                 allowed_lateness: dt.timedelta = dt.timedelta(0), print_reports: bool = False,
+                 allowed_lateness: dt.timedelta | None = dt.timedelta(0), print_reports: bool = False,
                  after_write: Callable[[int], None] | None = None):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
@@ -119,7 +122,8 @@ class SignalClassifier:
             self._write(data.agg(F.max("ts").alias("max_ts")), "progress", epoch)
             self._write(batch.where(F.col("kind") == "s").select("sig_id", F.col("ts").alias("sent_at")),
                         "signals", epoch)
-            self._report(epoch, flush=False)
+            if self.allowed_lateness is not None:
+                self._report(epoch, flush=False)
         finally:
             batch.unpersist()
         if self.after_write:
@@ -201,6 +205,18 @@ class SignalClassifier:
                 .select("sig_id", "sent_at", "category", "rank", "lemma", "occurrences"))
 
 
+def start_classifier(spark: SparkSession, events: DataFrame, work_dir: str, every: str = "10 seconds",
+                     allowed_lateness: dt.timedelta = dt.timedelta(minutes=10), print_reports: bool = True,
+                     **options) -> StreamingQuery:
+    """Start a classifier that runs until stopped, takes up new records ``every`` so often, and prints
+    each signal's report once records are ``allowed_lateness`` past it. Starting it again on the same
+    folder resumes where it stopped."""
+    handler = SignalClassifier(spark, f"{work_dir}/state", allowed_lateness=allowed_lateness,
+                               print_reports=print_reports, **options)
+    return (events.writeStream.foreachBatch(handler).option("checkpointLocation", f"{work_dir}/checkpoint")
+            .trigger(processingTime=every).start())
+
+
 def run_classifier(spark: SparkSession, events: DataFrame, work_dir: str, flush: bool = True,
                    **options) -> SignalClassifier:
     """Drain ``events`` (from :func:`classifier_input`) through a classifier whose
