@@ -68,7 +68,7 @@ def link_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embe
     Only vectors of equal label and length are compared, in double precision. Equal vectors always link;
     of other pairs at the threshold about ``recall`` are found, of closer ones more. A vector that is null,
     empty or zero, or holds a null, NaN or infinite component, and one with a null label, links to nothing.
-    The rotation is learned from ``SAMPLE`` vectors at most, those whose ids hash lowest."""
+    The rotation is learned from ``SAMPLE`` vectors at most, drawn by hashes of their ids."""
     spark, scratch = vectors.sparkSession, Scratch(vectors.sparkSession)
     rows = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"),
                           F.col(label).cast("string").alias("label"))
@@ -76,11 +76,14 @@ def link_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embe
               & F.exists("vector", lambda x: x != 0))
     kinds = scratch.keep(rows.where(usable).groupBy("label", "vector")
                          .agg(F.min("vec_id").alias("id"), F.countDistinct("vec_id").alias("copies")), "vectors")
-    drawn = [np.array(r.vector) for r in kinds.orderBy(F.xxhash64("id")).limit(SAMPLE).select("vector").collect()]
+    size = kinds.count()
+    # About twice the sample at most meets the sort, however many tasks there are.
+    drawn = kinds.where(F.pmod(F.xxhash64("id"), F.lit(max(1, size))) < 2 * SAMPLE)
+    drawn = [np.array(r.vector) for r in drawn.orderBy(F.xxhash64("id")).limit(SAMPLE).select("vector").collect()]
     lengths = [len(v) for v in drawn] or [1]
     usual = max(set(lengths), key=lengths.count)
     rotation = Rotation(np.array([v / np.abs(v).max() / np.linalg.norm(v / np.abs(v).max()) for v in drawn if len(v) == usual]).reshape(-1, usual))
-    subsets = bit_subsets(kinds.count(), min(usual, MOST_BITS), least_cosine, recall)
+    subsets = bit_subsets(size, min(usual, MOST_BITS), least_cosine, recall)
 
     def units(column: pa.Array) -> list[np.ndarray]:
         held = [np.asarray(v) for v in column.to_numpy(zero_copy_only=False)]
