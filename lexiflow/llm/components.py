@@ -13,16 +13,18 @@ MASK = 0x5DEECE66D2F1B3C7
 def connected_components(edges: DataFrame) -> DataFrame:
     """``id, component`` for every end of the edges ``a, b``: the smallest id it is connected to.
 
-    In each round every vertex joins its first neighbour in an order that changes with the round,
-    and the graph of those neighbours is next, so chains shrink as fast as stars. Then the
-    choices are followed back. Edges that repeat, or join an id with itself, change nothing."""
+    In each round every vertex joins the first vertex within two steps, in an order that changes
+    with the round, and the graph of the vertices chosen is next. Stars take one round and chains
+    shrink fast. Then the choices are followed back. Edges that repeat, or join an id with itself, change nothing."""
     scratch, rounds = Scratch(edges.sparkSession), []
     edges = scratch.keep(edges.select(F.col("a").cast("long"), F.col("b").cast("long")).where("a <> b").distinct(), "edges")
     while not edges.isEmpty():
         mask = F.lit((MASK * (2 * len(rounds) + 1)) & (1 << 62) - 1)
         both = edges.union(edges.select("b", "a"))
-        first = F.least(F.col("a").bitwiseXOR(mask), F.min(F.col("b").bitwiseXOR(mask))).bitwiseXOR(mask)
-        chosen = scratch.keep(both.groupBy("a").agg(first.alias("to")), "components")
+        near = F.least(F.col("a").bitwiseXOR(mask), F.min(F.col("b").bitwiseXOR(mask)))
+        nearest = both.groupBy("a").agg(near.alias("first")).withColumnRenamed("a", "b")
+        far = F.min("first").bitwiseXOR(mask)
+        chosen = scratch.keep(both.join(nearest, "b").groupBy("a").agg(far.alias("to")), "components")
         rounds.append(chosen)
         following = (edges.join(chosen.withColumnRenamed("to", "x"), "a")
                      .join(chosen.select(F.col("a").alias("b"), F.col("to").alias("y")), "b")
