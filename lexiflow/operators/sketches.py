@@ -1,90 +1,45 @@
 """Approximate aggregates for dashboards at scale.
 
-Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``).
-
-Heavy hitters use mergeable Misra-Gries summaries: every task folds its rows,
-one Arrow batch at a time, into at most ``capacity`` counters per group; the
-summaries are then summed per (group, item) by an ordinary aggregate. A task's
-counter underestimates its item's count in that task by at most N_t / (capacity + 1),
-so a summed counter underestimates the item's count by at most N / (capacity + 1),
-where N is the group's row count: with ``capacity = 4000`` the error stays under
-0.025% of N. The summed counters are not pruned again (that would need a group's
-counters ranked in one task and only lower the estimates). Memory per task is
-bounded by the batch size plus the summary, whatever the data size.
+Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``), heavy hitters its
+frequent-items sketch (``approx_top_k``). Both are built per task and merged after the
+shuffle, so a frequent value costs no more than a rare one and memory stays bounded.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+import math
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from lexiflow.session import work_root
-
-DEFAULT_CAPACITY = 4000
-
-# Ship this module's task code by value, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _prune(counts: pd.Series, capacity: int) -> pd.Series:
-    """Keep a Misra-Gries summary at ``capacity`` counters: subtract the
-    (capacity+1)-th largest count from all and drop those left at zero or below."""
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
-
-
-def _summaries(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.DataFrame]:
-    summary: dict[str, pd.Series] = {}
-    totals: dict[str, int] = {}
-    for batch in batches:
-        for group, items in batch.groupby("g", sort=False, dropna=False):
-            counts = items["item"].value_counts(sort=False)
-            prev = summary.get(group)
-            merged = counts if prev is None else prev.add(counts, fill_value=0)
-            summary[group] = _prune(merged, capacity)
-            totals[group] = totals.get(group, 0) + len(items)
-    for group, counts in summary.items():
-        yield pd.DataFrame({"g": group, "item": counts.index.astype(object),
-                            "n": counts.values.astype("int64"), "total": 0})
-        yield pd.DataFrame({"g": [group], "item": [None], "n": [0], "total": [totals[group]]})
-
 
-_SUMMARY_SCHEMA = T.StructType([
-    T.StructField("g", T.StringType()), T.StructField("item", T.StringType()),
-    T.StructField("n", T.LongType()), T.StructField("total", T.LongType()),
-])
+DEFAULT_CAPACITY = 20_000
 
 
 def heavy_hitters(df: DataFrame, item: str, group: str | None = None, min_share: float = 0.01,
                   capacity: int = DEFAULT_CAPACITY) -> DataFrame:
     """Items whose count is at least ``min_share`` of their group's rows, with estimated counts.
 
-    Returns ``[group,] item, est_occurrences, group_total``. Every item at or
-    above ``min_share`` is reported; an item is reported when its estimate, which
-    is never above its true count and at most N/(capacity+1) below it, reaches
-    ``min_share`` minus that bound, so nothing far below the threshold appears.
+    Returns ``[group,] item, est_occurrences, group_total``. A sketch tracks ``capacity``
+    items, so an estimate is off by ``error_bound(capacity)`` of the group's rows at most.
+    An item is reported when its estimate reaches ``min_share`` less that bound, so none at
+    or above ``min_share`` is missed. Null items and rows of a null group count as values of their own
+    in ``group_total``, but a null item is not reported.
     """
-    g = F.col(group).cast("string") if group else F.lit("")
-    rows = df.select(g.alias("g"), F.col(item).cast("string").alias("item"))
-    parts = rows.mapInPandas(lambda it: _summaries(it, capacity), _SUMMARY_SCHEMA)
-    # Summed summaries hold at most ``capacity`` counters per group and task; they
-    # are read twice below, so they are checkpointed and the input is read once.
-    work_root(df.sparkSession)
-    summed = parts.groupBy("g", "item").agg(F.sum("n").alias("n"), F.sum("total").alias("total")).checkpoint()
-    totals = summed.where(F.col("item").isNull()).select("g", F.col("total").alias("group_total"))
-    est = (summed.where(F.col("item").isNotNull()).select("g", "item", F.col("n").alias("est"))
-           .join(totals, "g"))
-    bound = F.col("group_total") / F.lit(capacity + 1)
-    reported = est.where((F.col("est") > 0) & (F.col("est") >= F.col("group_total") * min_share - bound))
-    out = [F.col("g").alias(group)] if group else []
-    return reported.select(*out, F.col("item").alias(item), F.col("est").cast("long").alias("est_occurrences"),
-                           F.col("group_total"))
+    keys = [F.col(group).cast("string").alias(group)] if group else []
+    least = min_share - error_bound(capacity)
+    if least <= 0:
+        raise ValueError(f"{capacity} tracked items cannot tell a share of {min_share}")
+    # An item that reaches the least share has that much less the error, so there are no more than these.
+    most = min(capacity, math.ceil(1 / max(least - error_bound(capacity), 1 / capacity)))
+    top = F.call_function("approx_top_k", F.col(item).cast("string"), F.lit(most), F.lit(capacity))
+    found = df.groupBy(*keys).agg(top.alias("_top"), F.count("*").alias("group_total"))
+    names = [group] if group else []
+    return (found.select(*names, F.explode("_top").alias("_x"), "group_total")
+            .select(*names, F.col("_x.item").alias(item), F.col("_x.count").alias("est_occurrences"), "group_total")
+            .where(F.col(item).isNotNull() & (F.col("est_occurrences") >= least * F.col("group_total"))))
+
+
+def error_bound(capacity: int) -> float:
+    """The largest error of an estimated count, as a share of all rows counted."""
+    # The sketch's table has the next power of two above capacity / 0.75 slots, and errs by 3.5 / slots.
+    return 3.5 / 2 ** math.ceil(math.log2(capacity / 0.75))

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexiflow.functions.text import is_not_blank
-from lexiflow.operators import frequency, guessing, lexicon, sketches
+from lexiflow.operators import frequency, guessing, lexicon, sketches, splitting
+from lexiflow.plans import corpus as plan_corpus
 from lexiflow.plans import tags as plan_tags
 from lexiflow.plans import words as plan_words
 from lexiflow.sources.tables import read_table
@@ -20,7 +21,7 @@ def test_heavy_hitters_bounds_on_skewed_data(spark):
             [f"rare{rng.randrange(0, 20000)}" for _ in range(20000)]
     rng.shuffle(words)
     df = spark.createDataFrame([(w,) for w in words], "word string").repartition(6)
-    est = {r["word"]: r["est_occurrences"] for r in sketches.heavy_hitters(df, "word", capacity=150).collect()}
+    est = {r["word"]: r["est_occurrences"] for r in sketches.heavy_hitters(df, "word", capacity=2000).collect()}
     n = len(words)
     true = {}
     for w in words:
@@ -30,13 +31,13 @@ def test_heavy_hitters_bounds_on_skewed_data(spark):
             assert w in est
     for w, e in est.items():
         assert true[w] >= 0.005 * n
-        assert 0 <= true[w] - e <= n / 151
+        assert abs(true[w] - e) <= sketches.error_bound(2000) * n
 
 
 def test_heavy_hitters_per_group(spark):
     rows = [("NOM", "chat")] * 500 + [("NOM", f"x{i}") for i in range(500)] + [("VER", "être")] * 10
     df = spark.createDataFrame(rows, "category string, lemma string").repartition(3)
-    got = {(r["category"], r["lemma"]) for r in sketches.heavy_hitters(df, "lemma", "category", capacity=50).collect()}
+    got = {(r["category"], r["lemma"]) for r in sketches.heavy_hitters(df, "lemma", "category", capacity=500).collect()}
     assert got == {("NOM", "chat"), ("VER", "être")}
 
 
@@ -46,6 +47,23 @@ def test_approx_distinct_within_five_percent(spark):
     assert abs(est - 12345) / 12345 < 0.05
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_approx_distinct_queries_against_exact_counts(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    lines = read_table(spark, data_dir, "text_records")
+    words = splitting.explode_words(lines, keep=("source_file",))
+    exact = dict(words.groupBy("source_file").agg(F.count_distinct("word")).collect())
+    est = {r["source_file"]: r["est_words"] for r in plan_corpus.approx_distinct_words_by_source(spark, data_dir).collect()}
+    assert est.keys() >= exact.keys()
+    assert all(abs(n - exact.get(source, 0)) <= 0.05 * exact.get(source, 0) for source, n in est.items())
+
+    counted = frequency.count_lemmas(read_table(spark, data_dir, "tagged_records"))
+    exact = dict(counted.groupBy("category").agg(F.count("*")).collect())
+    est = {r["category"]: r["est_lemmas"] for r in plan_tags.approx_distinct_lemmas(spark, data_dir).collect()}
+    assert est.keys() == exact.keys()
+    assert all(abs(n - exact[category]) <= 0.05 * exact[category] for category, n in est.items())
+
+
 def test_guessers_beat_their_baselines(spark, data_root):
     forms = lexicon.taggable_forms(read_table(spark, os.path.join(data_root, "sf0.01"), "lexicon_lines"))
     cat = guessing.category_accuracy(forms).first()
@@ -83,9 +101,9 @@ def _check_heavy_hitters(est: dict, exact: dict, totals: dict, min_share: float,
         if count >= min_share * total:
             assert key in est
         if key in est:
-            assert 0 <= count - est[key] <= total / (capacity + 1)
+            assert abs(count - est[key]) <= sketches.error_bound(capacity) * total
     for key in est:
-        assert exact[key] >= (min_share - 1 / (capacity + 1)) * totals[key[:-1]]
+        assert exact[key] >= (min_share - 2 * sketches.error_bound(capacity)) * totals[key[:-1]]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
