@@ -4,43 +4,37 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
+from lexiflow.sources.files import number_lines, with_splits
 from lexiflow.sources.tables import DEFAULT_MAX_BYTES_PER_TRIGGER, rate_limited
-from lexiflow.sources.topics import append_stream
 
-# Layout read: ``<folder>/source_file=<name>/<files>`` names each file's source by
-# its folder; plain files directly under ``<folder>`` are named by their own path.
-_TEXT_FILES = T.StructType([T.StructField("value", T.StringType()),
-                            T.StructField("source_file", T.StringType())])
 
-
-def text_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+def text_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
                      max_bytes_per_trigger: int | None = DEFAULT_MAX_BYTES_PER_TRIGGER) -> DataFrame:
-    """One row per text file (``value`` its whole text, ``source_file``, ``path``), picking up new files."""
-    reader = rate_limited(spark.readStream.schema(_TEXT_FILES), max_files_per_trigger, max_bytes_per_trigger)
-    df = reader.text(folder.rstrip("/"), wholetext=True)
-    return df.withColumn("path", F.input_file_name())
-
+    """The lines of every text file with their source, file and split, picking up new files.
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """``source_file, file_line, msg_key, line``: the lines of each file, numbered from 1.
-
-    LF, CR LF and a lone CR each end a line; the end of the last line is not a
-    line of its own, and empty lines are kept.
-    """
-    pieces = F.split(F.col("value"), "\\r\\n|\\r|\\n", -1)
-    lines = F.when(F.element_at(pieces, -1) == "", F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
-    source = F.coalesce(F.col("source_file"), F.col("path"))
-    return (files.select(source.alias("source_file"), F.posexplode(lines).alias("_pos", "line"))
-            .select("source_file", (F.col("_pos") + 1).cast("long").alias("file_line"),
-                    F.lit(None).cast("string").alias("msg_key"), "line"))
+    Files in folders ``source_file=<name>`` have that name as their source, others their own path."""
+    schema = spark.read.text(folder).schema
+    reader = rate_limited(spark.readStream.schema(schema), max_files_per_trigger, max_bytes_per_trigger)
+    lines = with_splits(reader.text(folder.rstrip("/")))
+    source = F.col("source_file").cast("string") if "source_file" in schema.names else F.col("_file")
+    return lines.select("value", source.alias("source_file"), "_file", "_block")
 
 
-def run_ingest(spark: SparkSession, folder: str, topic_dir: str, checkpoint: str, available_now: bool = True):
-    """Append the lines of every new file of ``folder`` to a lines topic folder.
+def run_ingest(spark: SparkSession, folder: str, topic_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append the lines of every new file of ``folder`` to a lines topic folder:
+    ``source_file, file_line, msg_key, line``, where ``file_line`` counts each file's lines from 1.
 
-    The file source's checkpoint remembers which files were read, so a file is
-    never read twice.
+    LF, CR LF and a lone CR each end a line; empty lines are kept. A large file is read in splits by
+    many tasks. The file source's checkpoint remembers which files were read. Every batch has its own
+    ``epoch`` in the topic, which a replay after a crash overwrites, so no line is added twice.
     """
-    return append_stream(file_lines(text_file_stream(spark, folder)), topic_dir, checkpoint, available_now)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        records = number_lines(batch, per_file=True).select(
+            "source_file", F.col("line_no").alias("file_line"),
+            F.lit(None).cast("string").alias("msg_key"), F.col("value").alias("line"))
+        records.write.mode("overwrite").parquet(f"{topic_dir}/epoch={batch_id}")
+
+    writer = text_line_stream(spark, folder).writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")).start()

@@ -70,7 +70,7 @@ def test_ingest_numbers_lines_per_file(spark, scratch):
         f.write("Il était\r\nune fois\rla\n\nfin\n")
     q = run_ingest(spark, folder, os.path.join(scratch, "topic"), os.path.join(scratch, "cp"))
     q.awaitTermination()
-    got = sorted(tuple(r) for r in spark.read.parquet(os.path.join(scratch, "topic")).collect())
+    got = sorted(tuple(r) for r in spark.read.parquet(os.path.join(scratch, "topic")).drop("epoch").collect())
     assert got == [("livre.txt", 1, None, "Il était"), ("livre.txt", 2, None, "une fois"),
                    ("livre.txt", 3, None, "la"), ("livre.txt", 4, None, ""), ("livre.txt", 5, None, "fin")]
     # A restart reads no file twice.
@@ -78,6 +78,23 @@ def test_ingest_numbers_lines_per_file(spark, scratch):
     assert spark.read.parquet(os.path.join(scratch, "topic")).count() == 5
 
 
+def test_ingest_reads_large_files_in_splits(spark, scratch):
+    folder = os.path.join(scratch, "books")
+    os.makedirs(folder)
+    for name, n in (("a.txt", 3000), ("b.txt", 700)):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.writelines(f"{name} ligne {i}\n" for i in range(1, n + 1))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        run_ingest(spark, folder, os.path.join(scratch, "topic"), os.path.join(scratch, "cp")).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    got = spark.read.parquet(os.path.join(scratch, "topic")).collect()
+    assert len(got) == 3700
+    assert all(r["line"] == f"{os.path.basename(r['source_file'])} ligne {r['file_line']}" for r in got)
+
+
 def test_count_table_merge_is_idempotent(spark, scratch):
     table = os.path.join(scratch, "counts")
     old = spark.createDataFrame([("NOM", "chat"), ("NOM", "chat"), ("ADJ", "noir")], "category string, lemma string")
