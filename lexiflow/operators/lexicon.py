@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiflow.functions.fields import lexicon_fields
@@ -52,10 +52,14 @@ def resolve(lines: DataFrame) -> DataFrame:
             .select("form", "w.lemma", "w.category", "w.line_no"))
 
 
+def is_usable(categories: Sequence[str] = TAGGED_CATEGORIES) -> Column:
+    """Whether an entry tags: non-blank lemma and category, category exactly one of ``categories``."""
+    return is_not_blank("lemma") & is_not_blank("category") & F.col("category").isin(list(categories))
+
+
 def usable(entries: DataFrame, categories: Sequence[str] = TAGGED_CATEGORIES) -> DataFrame:
-    """Entries that tag: non-blank lemma and category, category exactly one of ``categories``."""
-    return entries.where(is_not_blank("lemma") & is_not_blank("category")
-                         & F.col("category").isin(list(categories)))
+    """Entries that tag, by :func:`is_usable`."""
+    return entries.where(is_usable(categories))
 
 
 def taggable_forms(lines: DataFrame, categories: Sequence[str] = TAGGED_CATEGORIES) -> DataFrame:

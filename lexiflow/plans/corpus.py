@@ -110,14 +110,10 @@ def unknown_words(spark: SparkSession, data_dir: str) -> DataFrame:
     Words are counted first, so only distinct words meet the lexicon.
     """
     lex = _lexicon(spark, data_dir)
-    entries = lex.entries.select(F.col("form"), F.lit(True).alias("_has_form"))
-    usable = lex.tagging.select(F.col("form").alias("_uform"), F.lit(True).alias("_usable"))
-    counted = _word_counts(spark, data_dir)
-    joined = (counted.join(lex.side(entries), counted.word == entries.form, "left")
-              .join(lex.side(usable), F.col("word") == F.col("_uform"), "left"))
-    return (joined.where(F.col("_usable").isNull())
-            .select("word", "occurrences",
-                    F.when(F.col("_has_form").isNull(), "no_form").otherwise("unusable").alias("reason")))
+    entries = lex.entries.select(F.col("form").alias("word"), lexicon.is_usable(lex.categories).alias("_usable"))
+    joined = _word_counts(spark, data_dir).join(lex.side(entries), "word", "left")
+    reason = F.when(F.col("_usable").isNull(), "no_form").otherwise("unusable")
+    return joined.where(~F.coalesce("_usable", F.lit(False))).select("word", "occurrences", reason.alias("reason"))
 
 
 UNKNOWN_WORDS_SQL = words_with_lexicon() + """
