@@ -8,16 +8,20 @@ merged. Readers see one row per (category, lemma) with the summed count: an
 existing row is raised, a new one appears, nothing is deleted. ``compact``
 folds all partitions into one when their number grows, and keeps the names of the
 folded inputs as rows without a category, so merging one of them again still
-changes nothing.
+changes nothing. ``correct_counts`` brings the table in line with counts taken anew: it
+adds the differences, and a pair whose count falls to zero is gone for readers.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiflow.operators import frequency
+from lexiflow.session import written
 
 KEYS = ("category", "lemma")
 COMPACTED = "compacted"
@@ -63,7 +67,21 @@ def merged_inputs(spark: SparkSession, table_dir: str) -> list[str]:
 def read_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """The table as one row per (category, lemma)."""
     return (spark.read.parquet(table_dir).where("category is not null").groupBy(*KEYS)
-            .agg(F.sum("occurrences").alias("occurrences")))
+            .agg(F.sum("occurrences").alias("occurrences")).where("occurrences <> 0"))
+
+
+def correct_counts(counts: DataFrame, table_dir: str) -> DataFrame:
+    """Make the table equal to ``counts`` and return what changed:
+    ``category, lemma, old_occurrences, new_occurrences`` (0 where there is no such pair).
+
+    Correcting with the same counts again changes nothing and returns no rows."""
+    old = read_counts(counts.sparkSession, table_dir).withColumnRenamed("occurrences", "old_occurrences")
+    new = counts.select(*KEYS, F.col("occurrences").alias("new_occurrences"))
+    both = old.join(new, list(KEYS), "full").fillna(0, ["old_occurrences", "new_occurrences"])
+    changes = written(both.where("old_occurrences <> new_occurrences"), "count-changes")
+    difference = (F.col("new_occurrences") - F.col("old_occurrences")).alias("occurrences")
+    _write(changes.select(*KEYS, difference), table_dir, f"correction-{uuid.uuid4().hex}")
+    return changes
 
 
 def compact(spark: SparkSession, table_dir: str, out_dir: str) -> None:

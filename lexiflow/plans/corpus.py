@@ -219,12 +219,18 @@ SELECT * FROM ranked WHERE rank <= 20
 def word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split word: occurrences over all lines and the number of line records holding it.
 
-    Counted in two aggregation steps, (word, record) then word, so no task keeps
-    a set of record ids for a frequent word.
+    Each line gives its words and, once more, its different words, so both numbers come from one
+    count by word and no (word, record) pair is shuffled.
     """
-    per_record = frequency.count_by(_words(spark, data_dir, keep=("rec_id",)), ["word", "rec_id"], "_n")
-    return per_record.groupBy("word").agg(F.sum("_n").alias("occurrences"),
-                                          F.count("*").alias("n_records"))
+    from lexiflow.functions.text import word_pieces
+    words = read_table(spark, data_dir, "text_records").select(word_pieces("line").alias("ws"))
+
+    def marked(ws, first: bool):
+        return F.transform(ws, lambda w: F.struct(w.alias("word"), F.lit(first).alias("first")))
+
+    rows = words.select(F.explode(F.concat(marked("ws", False), marked(F.array_distinct("ws"), True))).alias("x")).select("x.*")
+    return rows.where("word <> ''").groupBy("word").agg(F.count_if(~F.col("first")).alias("occurrences"),
+                                                        F.count_if("first").alias("n_records"))
 
 
 WORD_FREQUENCIES_SQL = words_with_lexicon() + """
