@@ -6,7 +6,7 @@ epoch, and each write overwrites its folder, so when a batch is replayed after
 a crash it replaces its earlier output instead of adding to it:
 
 * ``ledger/epoch=E``    counted records, aggregated per (category, lemma, time);
-* ``progress/epoch=E``  the latest record time seen in the batch;
+* ``progress/epoch=E``  the latest record time seen in the batch, per topic partition;
 * ``signals/epoch=E``   END signals received in the batch;
 * ``reported/epoch=E``  signals reported in the batch, with their times (also those with nothing counted);
 * ``reports/epoch=E``   the report rows;
@@ -16,7 +16,7 @@ a crash it replaces its earlier output instead of adding to it:
 
 A signal sent at ``t`` reports the top lemmas over every counted record received
 so far whose time is at or before ``t``. It waits until the records' time has
-passed ``t`` by ``allowed_lateness`` (so late records still count), or until
+passed ``t`` by ``allowed_lateness`` in every partition seen (so late records still count), or until
 :meth:`SignalClassifier.flush` is called at the end of a bounded run. Without an
 allowed lateness (None) all signals wait for that call, so the reports do not
 depend on how the input was cut into batches. Each signal
@@ -24,9 +24,14 @@ is reported exactly once; signals never reset counting.
 
 A report reads the latest compaction (base and carry) plus the ledger of later
 batches, so its work is bounded by the vocabulary plus the records since the
-previous report, not by the whole history. A signal that arrives after the
-stream time has passed it by more than ``allowed_lateness`` is reported with the
-counts as of the last compaction.
+previous report, not by the whole history. Only records up to the last signal
+reported are folded, so a signal that arrives late is still exact unless it was
+sent before one that has been reported; it then gets the counts of that one.
+
+:func:`ordered_input` makes lateness a property of the records instead of their
+arrival: a record counts from the first time at which it was not too late, that is
+when its partition had not yet passed that time by more than ``allowed_lateness``.
+Reports are then the same however partitions interleave and batches are cut.
 """
 
 from __future__ import annotations
@@ -41,6 +46,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lexiflow.operators import frequency, report, signals
+from lexiflow.operators.audit import running_max_before
 from lexiflow.operators.tagging import drop_blank_tags
 
 _LEDGER = T.StructType([
@@ -48,7 +54,8 @@ _LEDGER = T.StructType([
     T.StructField("ts", T.TimestampType()), T.StructField("n", T.LongType()),
     T.StructField("epoch", T.LongType()),
 ])
-_PROGRESS = T.StructType([T.StructField("max_ts", T.TimestampType()), T.StructField("epoch", T.LongType())])
+_PROGRESS = T.StructType([T.StructField("part", T.IntegerType()), T.StructField("max_ts", T.TimestampType()),
+                          T.StructField("epoch", T.LongType())])
 _SIGNALS = T.StructType([T.StructField("sig_id", T.LongType()), T.StructField("sent_at", T.TimestampType()),
                          T.StructField("epoch", T.LongType())])
 _BASE = T.StructType([
@@ -82,6 +89,17 @@ def classifier_input(tagged: DataFrame, control: DataFrame, signal: str = signal
     return data.unionByName(sigs)
 
 
+def ordered_input(tagged: DataFrame, control: DataFrame, signal: str = signals.REPORT_SIGNAL) -> DataFrame:
+    """As :func:`classifier_input`, with each record's place in its topic (``topic_part, rec_offset``).
+
+    Blank tags stay until the classifier has seen how far their time takes a partition. Every partition must
+    arrive in the order of its offsets."""
+    data = tagged.select(F.lit("d").alias("kind"), "category", "lemma", F.col("produced_at").alias("ts"),
+                         F.lit(None).cast("long").alias("sig_id"), F.col("topic_part").alias("part"), F.col("rec_offset").alias("offset"))
+    sigs = signals.end_signals(control, signal).select(F.lit("s").alias("kind"), F.col("sent_at").alias("ts"), "sig_id")
+    return data.unionByName(sigs, allowMissingColumns=True)
+
+
 def _micros(delta: dt.timedelta) -> int:
     return (delta.days * 86400 + delta.seconds) * 1_000_000 + delta.microseconds
 
@@ -91,8 +109,10 @@ class SignalClassifier:
 
     def __init__(self, spark: SparkSession, state_dir: str, k: int = frequency.TOP_K,
                  allowed_lateness: dt.timedelta | None = dt.timedelta(0), print_reports: bool = False,
-                 after_write: Callable[[int], None] | None = None):
+                 after_write: Callable[[int], None] | None = None, hold: bool = False):
+        """``hold`` keeps all reports for :meth:`flush`; without an allowed lateness they always wait for it."""
         self.spark = spark
+        self.hold = hold or allowed_lateness is None
         self.state_dir = state_dir.rstrip("/")
         self.k = k
         self.allowed_lateness = allowed_lateness
@@ -118,17 +138,30 @@ class SignalClassifier:
         batch.persist()
         try:
             data = batch.where(F.col("kind") == "d")
-            self._write(data.groupBy("category", "lemma", "ts").agg(F.count("*").alias("n")), "ledger", epoch)
-            self._write(data.agg(F.max("ts").alias("max_ts")), "progress", epoch)
+            ordered = "part" in batch.columns
+            counted = drop_blank_tags(self._from_when_counted(data, epoch)) if ordered else data
+            self._write(counted.groupBy("category", "lemma", "ts").agg(F.count("*").alias("n")), "ledger", epoch)
+            part = F.col("part") if ordered else F.lit(None).cast("int").alias("part")
+            reached = data.groupBy(part).agg(F.max("ts").alias("max_ts"))
+            # A row without a time marks the epoch, also when it brought no records.
+            self._write(reached.unionByName(self.spark.createDataFrame([(None, None)], "part int, max_ts timestamp")), "progress", epoch)
             self._write(batch.where(F.col("kind") == "s").select("sig_id", F.col("ts").alias("sent_at")),
                         "signals", epoch)
-            if self.allowed_lateness is not None:
+            if not self.hold:
                 self._report(epoch, flush=False)
         finally:
             batch.unpersist()
         if self.after_write:
             self.after_write(batch_id)
 
+    def _from_when_counted(self, data: DataFrame, epoch: int) -> DataFrame:
+        """Records whose time is the first at which they were not too late."""
+        before = (self._read("progress", _PROGRESS, epoch).where("max_ts is not null")
+                  .groupBy("part").agg(F.max("max_ts").alias("before")))
+        reached = F.unix_micros(F.greatest("prior", "before")) - _micros(self.allowed_lateness)
+        placed = running_max_before(data, ["part"], "offset", "ts", "prior").join(before, "part", "left")
+        return placed.withColumn("ts", F.when(F.col("ts").isNotNull(), F.greatest("ts", F.timestamp_micros(reached))))
+
     def flush(self) -> None:
         """Report every signal still waiting, with everything received so far.
 
@@ -146,8 +179,8 @@ class SignalClassifier:
         waiting = received.join(done, "sig_id", "left_anti")
         limit = None
         if not flush:
-            watermark = (self._read("progress", _PROGRESS, upto)
-                         .agg(F.unix_micros(F.max("max_ts"))).first()[0])
+            watermark = (self._read("progress", _PROGRESS, upto).where("max_ts is not null").groupBy("part")
+                         .agg(F.max("max_ts").alias("reached")).agg(F.unix_micros(F.min("reached"))).first()[0])
             if watermark is None:
                 waiting = waiting.where(F.lit(False))
             else:
@@ -172,8 +205,8 @@ class SignalClassifier:
         snaps = signals.snapshot_on_signal(live, ready, self.k, time_col="ts", weight_col="n",
                                            known_span=(lo_us, hi_us, n), base=base)
         self._write(snaps, "reports", epoch)
-        if not flush and limit is not None and (c_upto is None or limit > c_upto):
-            self._compact(epoch, live, base, limit)
+        if not flush and (c_upto is None or hi_us > c_upto):
+            self._compact(epoch, live, base, hi_us)
         if self.print_reports:
             lines = report.render(self.spark.read.parquet(self._path("reports", epoch))
                                   .select("sig_id", "category", "rank", "lemma", "occurrences"), ["sig_id"])

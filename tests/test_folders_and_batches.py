@@ -1,16 +1,19 @@
 """Streams over tables stored as folders, reports however the input is cut, and reruns after compaction."""
 
+import datetime as dt
 import shutil
+import time
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lexiflow.functions.text import split_words
 from lexiflow.operators import count_table
 from lexiflow.plans import signals, words
 from lexiflow.sources.files import read_numbered_lines
-from lexiflow.sources.tables import read_table, read_table_stream
+from lexiflow.sources.tables import TAGGED_RECORDS, read_folder_stream, read_table, read_table_stream
 from lexiflow.streaming import jobs
-from lexiflow.streaming.classifier import classifier_input, run_classifier
+from lexiflow.streaming.classifier import classifier_input, ordered_input, run_classifier
 
 
 def as_folders(spark, source, target, parts=4):
@@ -41,6 +44,24 @@ def test_reports_do_not_depend_on_batches(spark, data_root, scratch):
     assert rows(reports) == rows(signals.snapshot_on_signal(spark, folder)) != []
 
 
+def test_late_records_do_not_depend_on_batches(spark, data_root, scratch):
+    source = f"{data_root}/sf0.01"
+    tagged = read_table(spark, source, "tagged_records", spread=False)
+    # Files that follow each other in every partition's offsets.
+    for at, (low, high) in enumerate([(0, 0.3), (0.3, 0.7), (0.7, 2)]):
+        share = F.percent_rank().over(Window.partitionBy("topic_part").orderBy("rec_offset"))
+        part = tagged.withColumn("share", share).where((F.col("share") >= low) & (F.col("share") < high)).drop("share")
+        part.coalesce(1).write.mode("append").parquet(f"{scratch}/tagged")
+        time.sleep(1)  # the stream takes files by their time
+    hour = dt.timedelta(hours=1)
+    whole = rows(jobs.classify_words_with_lateness(spark, source, print_reports=False))
+    assert whole != rows(signals.snapshot_on_signal(spark, source))
+    for hold in (True, False):
+        events = ordered_input(read_folder_stream(spark, f"{scratch}/tagged", TAGGED_RECORDS, max_files_per_trigger=1),
+                               read_table_stream(spark, source, "control_records"))
+        assert rows(run_classifier(spark, events, f"{scratch}/run-{hold}", allowed_lateness=hour, hold=hold).reports()) == whole
+
+
 def test_files_added_later_are_read_on_restart(spark, data_root, scratch):
     folder = as_folders(spark, f"{data_root}/sf0.001", scratch)
 
