@@ -3,6 +3,10 @@
 A text is first cut at the tokenizer's added tokens, then by its split pattern into
 words with their leading space, numbers, punctuation and white space. Merges never
 cross pieces, so each distinct piece is encoded once and kept.
+
+A space between a word and the next always begins a piece. So most texts are cut at their spaces,
+and what stands between two of them is looked up whole, with its punctuation; only the first
+lookup needs the pattern.
 """
 
 from __future__ import annotations
@@ -10,6 +14,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable
+from functools import cached_property
 
 from tokenizers import Tokenizer
 
@@ -21,6 +26,8 @@ WHITE = r"\t-\r \x85\xa0"
 FRACTIONS = "\xb2\xb3\xb9\xbc-\xbe"
 SPLIT = (rf"'(?:s|t|re|ve|m|ll|d)| ?[^\W\d_{FRACTIONS}]+| ?[\d{FRACTIONS}]+"
          rf"| ?(?:[^\w{WHITE}]|_)+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
+# A space that white space follows may belong to a longer piece.
+RUNS = [" " + c for c in " \t\n\v\f\r\x85\xa0"]
 
 KEPT_PIECES = 600_000
 
@@ -49,6 +56,19 @@ class PieceIds(dict):
         return ids
 
 
+class SpacedIds(PieceIds):
+    """What follows a space, up to the next one -> the ids of both."""
+
+    def __init__(self, encode: Callable[[str], bytes], others: PieceIds) -> None:
+        def of_pieces(rest: str) -> bytes:
+            if rest.isalpha():
+                return encode(" " + rest)
+            first, *more = re.findall(SPLIT, " " + rest)
+            return self[first[1:]] + b"".join(map(others.__getitem__, more)) if more else encode(first)
+
+        super().__init__(of_pieces)
+
+
 class TextEncoder:
     """Encodes whole texts with any encoder of single pieces."""
 
@@ -58,20 +78,29 @@ class TextEncoder:
         self.added = {text: number.to_bytes(4, "little") for text, number in added.items()}
         self.cut = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
         self.split, self.other = re.compile(SPLIT).findall, re.compile(OTHER).search
-        self.library = Tokenizer.from_file(tokenizer_file)
+        self.tokenizer_file = tokenizer_file
         self.ids = PieceIds(encode)
-
-    def pieces(self, text: str) -> list[str]:
-        if text.isascii() or not self.other(text):
-            return self.split(text)
-        return [text[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(text)]
+        self.spaced = SpacedIds(encode, self.ids)
+
+    @cached_property
+    def library(self) -> Tokenizer:
+        return Tokenizer.from_file(self.tokenizer_file)
+
+    def plain(self, text: str) -> bytes:
+        """The ids of a text without added tokens."""
+        if not text.isascii() and self.other(text):
+            pieces, rest = [text[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(text)], []
+        elif any(run in text for run in RUNS):
+            pieces, rest = self.split(text), []
+        else:
+            first, *rest = text.split(" ")
+            pieces = self.split(first)
+        return b"".join(map(self.ids.__getitem__, pieces)) + b"".join(map(self.spaced.__getitem__, rest))
 
     def __call__(self, text: str | None) -> bytes:
         """The ids of a text, as little-endian 32-bit integers (null: none)."""
         if not text:
             return b""
-        lookup = self.ids.__getitem__
         if self.cut is None or not any(token in text for token in self.added):
-            return b"".join(map(lookup, self.pieces(text)))
-        return b"".join(self.added.get(part) or b"".join(map(lookup, self.pieces(part)))
-                        for part in self.cut.split(text) if part)
+            return self.plain(text)
+        return b"".join(self.added.get(part) or self.plain(part) for part in self.cut.split(text) if part)
