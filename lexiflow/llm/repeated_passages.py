@@ -76,7 +76,7 @@ def cut_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "
             width = 1
             while width < choice:  # minima of ever longer runs of phrases
                 step = min(width, choice - width)
-                lowest = np.minimum(lowest[:len(lowest) - step], lowest[step:])
+                lowest = np.minimum(lowest[:max(0, len(lowest) - step)], lowest[step:])
                 width += step
             owner = np.repeat(np.arange(len(first) - 1), np.diff(first))[:size]
             inside = np.arange(size) + window <= first[1:][owner]

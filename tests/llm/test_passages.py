@@ -58,6 +58,12 @@ def test_job_over_the_sample_table(spark, data_root):
     assert found(jobs.documents_without_repeats(spark, f"{data_root}/sf0.01")) == brute(texts, 50)
 
 
+def test_tasks_with_one_short_document(documents):
+    texts = [" ".join(f"w{i}" for i in range(n)) for n in range(1, 61)]
+    alone = documents(texts).repartitionByRange(len(texts), "doc_id")
+    assert found(cut_repeated_passages(alone)) == brute(dict(enumerate(texts)), 50)
+
+
 def test_no_rows(documents):
     assert cut_repeated_passages(documents([])).count() == 0
     assert cut_repeated_passages(documents([None])).count() == 1
