@@ -3,7 +3,8 @@
 Texts become templates: numbers, names and units of measurement turn into typed slots. A window of a
 template is compared by its literal words and by which of its slots repeat which earlier slot, so an
 item asked again with other numbers or names matches only if they are replaced consistently. Windows
-of the benchmark meet those of the documents in a hash join.
+with few literal words say little as templates and are compared word for word. All windows of the
+benchmark meet all those of the documents in a hash join; an item shorter than a window is one as a whole.
 """
 
 from __future__ import annotations
@@ -16,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiflow.llm.batches import text_bytes, text_slices
+from lexiflow.llm.tables import Scratch
 from lexiflow.llm.words import WordHasher, mix
 
 WINDOW = 8
-CHOICE = 5
 LEAST_LITERAL = 5
 LEAST_SHARE = 0.5
 BROADCAST_ROWS = 1_000_000
@@ -44,13 +45,13 @@ class Templates:
         self.hasher = WordHasher(lower=True, gaps=GAPS)
         self.units = np.sort(self.hasher.words(pa.array([" ".join(UNITS)]))[0])
 
-    def windows(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """For every window its hash, whether it has enough literal words and what fills its first slot
-        (0: no slot), and each text's first word."""
+    def windows(self, texts: pa.Array, sizes: Iterable[int]) -> tuple[np.ndarray, list[tuple[int, np.ndarray, np.ndarray, np.ndarray]]]:
+        """The index of each text's first word, and for each size the first words of all windows that lie
+        in one text, their hashes and what fills their first slot (0: no slot)."""
         words, start, _, first = self.hasher.words(texts)
-        data, offsets = text_bytes(texts)
+        data, _ = text_bytes(texts)
         number = DIGIT[data[start]]
-        after_number = np.concatenate([[False], number[:-1]])
+        after_number = np.concatenate([[False], number[:-1]])[:len(words)]
         unit = after_number & (self.units[np.searchsorted(self.units, words) % len(self.units)] == words)
         # A capital marks a name unless a sentence begins: at a text's start, or when a stop came since the last word.
         stops = np.concatenate([[0], np.cumsum(STOP[data])])
@@ -63,60 +64,65 @@ class Templates:
         back = np.zeros(len(words), np.int64)
         same = words[order[1:]] == words[order[:-1]]
         back[order[1:][same]] = (order[1:] - order[:-1])[same]
-        count = max(0, len(words) - WINDOW + 1)
-        hashes, literal = np.zeros(count, np.uint64), np.zeros(count, np.int64)
-        for k in range(WINDOW):
-            own = slice(k, k + count)
-            seen = np.where(back[own] <= k, back[own], 0)
-            symbol = np.where(slot[own] > 0, slot[own] * 16 + seen, words[own].view(np.int64)).view(np.uint64)
-            hashes = mix(hashes + symbol + np.uint64(k + 1))
-            literal += slot[own] == 0
-        start = np.arange(count)
-        following = np.append(at, len(words) + WINDOW)[np.searchsorted(at, start)]
-        fills = np.where(following < start + WINDOW, np.append(words, 0)[np.minimum(following, len(words))], 0)
-        return hashes, literal >= LEAST_LITERAL, fills.view(np.int64), first
+        slots = np.concatenate([[0], np.cumsum(slot > 0)])
+        left = np.repeat(first[1:], np.diff(first)) - np.arange(len(words))
+        found = []
+        for size in sizes:
+            count = max(0, len(words) - size + 1)
+            hashes = np.full(count, size, np.uint64)
+            for k in range(size):
+                own = slice(k, k + count)
+                seen = np.where(back[own] <= k, back[own], 0)
+                symbol = np.where(slot[own] > 0, slot[own] * 16 + seen, words[own].view(np.int64)).view(np.uint64)
+                hashes = mix(hashes + symbol + np.uint64(k + 1))
+            few = size - (slots[size:][:count] - slots[:count]) < LEAST_LITERAL
+            hashes = np.where(few, self.hasher.windows(words, size), hashes).view(np.int64)
+            start = np.flatnonzero(left >= size)
+            fills = np.where(slots[start + size] > slots[start], np.append(words[at], np.uint64(0))[slots[start]], np.uint64(0))
+            found.append((size, start, hashes[start], fills.view(np.int64)))
+        return first, found
 
 
 def find_contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
                       item_id: str = "item_id", item_text: str = "text", least_share: float = LEAST_SHARE) -> DataFrame:
     """Documents and the benchmark items they hold: ``doc_id, item_id, item_words, matched_words``.
 
-    A pair is returned when matching windows reach across ``least_share`` of the item's words or more. Items
-    with fewer than ``WINDOW`` + ``CHOICE`` - 1 words may be missed, shorter ones than ``WINDOW`` are never found.
-    Null and empty texts match nothing; rows that repeat an id count as one document or item."""
+    A pair is returned when matching windows reach across ``least_share`` of the item's words or more. An item
+    with fewer than ``WINDOW`` words must match from end to end, so one of a single word is found wherever that
+    word stands. Null and empty texts match nothing; rows that repeat an id count as one document or item."""
     def of_items(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         templates = Templates()
         for part in text_slices(batches, "text"):
-            hashes, usable, fills, first = templates.windows(part.column(1))
-            counts = np.diff(first)
-            for at, (begin, n) in enumerate(zip(first[:-1].tolist(), counts.tolist())):
-                own = np.flatnonzero(usable[begin:begin + max(0, n - WINDOW + 1)])
-                yield pa.record_batch([pa.array(hashes[begin + own].view(np.int64)), part.column(0).take(pa.array(np.full(len(own), at))),
-                                       pa.array(own), pa.array(np.full(len(own), n)), pa.array(fills[begin + own])],
+            first, found = templates.windows(part.column(1), range(1, WINDOW + 1))
+            owner, lead = np.repeat(np.arange(part.num_rows), np.diff(first)), part.column(2).to_numpy()
+            begin, count = first[:-1] + lead, np.diff(first) - lead
+            for size, start, hashes, fills in found:
+                item = owner[start]
+                own = np.flatnonzero((start >= begin[item]) & (np.minimum(count[item], WINDOW) == size))
+                item = item[own]
+                yield pa.record_batch([pa.array(hashes[own]), part.column(0).take(pa.array(item)), pa.array(start[own] - begin[item]),
+                                       pa.array(count[item]), pa.array(fills[own])],
                                       names=["gram", "item_id", "place", "item_words", "item_fill"])
 
+    items = benchmark.select(F.col(item_id).cast("long").alias("item_id"), F.col(item_text).alias("text")).where("text is not null")
+    # The first word is read both as the start of a sentence and as standing within one, after a word that does not count.
+    items = items.withColumn("lead", F.explode(F.array(F.lit(0), F.lit(1)))).select(
+        "item_id", F.when(F.col("lead") == 1, F.concat(F.lit("a "), "text")).otherwise(F.col("text")).alias("text"), "lead")
+    windows = Scratch(docs.sparkSession).keep(
+        items.mapInArrow(of_items, "gram long, item_id long, place long, item_words long, item_fill long").distinct(), "benchmark-windows")
+    sizes = [r.size for r in windows.select(F.least("item_words", F.lit(WINDOW)).alias("size")).distinct().collect()]
+    if windows.count() <= BROADCAST_ROWS:
+        windows = F.broadcast(windows)
+
     def of_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         templates = Templates()
         for part in text_slices(batches, "text"):
-            hashes, _, fills, first = templates.windows(part.column(1))
-            # Of every CHOICE windows in a row the one that hashes lowest, so that equal passages choose alike.
-            lowest, chosen = hashes[:max(0, len(hashes) - CHOICE + 1)].copy(), np.arange(max(0, len(hashes) - CHOICE + 1))
-            for k in range(1, CHOICE):
-                lower = np.flatnonzero(hashes[k:k + len(lowest)] < lowest)
-                lowest[lower], chosen[lower] = hashes[lower + k], lower + k
-            owner = np.repeat(np.arange(len(first) - 1), np.diff(first))[:len(lowest)]
-            inside = np.arange(len(lowest)) + WINDOW + CHOICE - 1 <= first[1:][owner]
-            new = np.concatenate([[True], (chosen[1:] != chosen[:-1]) | (owner[1:] != owner[:-1]) | ~inside[:-1]])[:len(lowest)]
-            at = np.flatnonzero(inside & new)
-            yield pa.record_batch([pa.array(lowest[at].view(np.int64)), part.column(0).take(pa.array(owner[at])), pa.array(fills[chosen[at]])],
-                                  names=["gram", "doc_id", "fill"])
+            first, found = templates.windows(part.column(1), sizes)
+            owner = np.repeat(np.arange(part.num_rows), np.diff(first))
+            for _, start, hashes, fills in found:
+                yield pa.record_batch([pa.array(hashes), part.column(0).take(pa.array(owner[start])), pa.array(fills)],
+                                      names=["gram", "doc_id", "fill"])
 
-    items = benchmark.select(F.col(item_id).cast("long").alias("item_id"), F.col(item_text).alias("text")).where("text is not null")
-    # The first word is read both as the start of a sentence and as standing within one.
-    items = items.withColumn("text", F.explode(F.array("text", F.concat(F.lit("a "), "text"))))
-    windows = items.mapInArrow(of_items, "gram long, item_id long, place long, item_words long, item_fill long").distinct()
-    if windows.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
-        windows = F.broadcast(windows)
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     same, filled = F.col("fill") == F.col("item_fill"), F.col("item_fill") != 0
 

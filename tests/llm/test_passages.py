@@ -87,3 +87,16 @@ def test_items_asked_again_with_other_values(spark, documents):
     assert sorted((r.doc_id, r.item_id) for r in rows) == [(0, 7), (6, 7), (7, 7)]
     assert find_contaminated(documents([]), benchmark).count() == 0
     assert find_contaminated(documents(texts), benchmark.where("false")).count() == 0
+
+
+def test_short_items_and_items_full_of_values(spark, documents):
+    # Questions made up for this test.
+    items = ["What is the capital of France?", "Name the largest planet that circles our sun.", "How many legs do nine spiders and two ants have?",
+             "Add 12 and 7 and 30 and 4 and 9 and 51 and 8.", "Which river flows through Vienna, Budapest, Belgrade and Novi Sad?"]
+    fill = " ".join(f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(90))
+    texts = [f"{fill[:40 * i + 7]}. {item} {fill[9 * i:]}" for i, item in enumerate(items)]
+    texts += [fill, "What is the capital of Spain?", "What is the currency of Spain?", "Add 13 and 5 and 31 and 6 and 2 and 50 and 3."]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    rows = find_contaminated(documents(texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.matched_words == r.item_words) for r in rows) == [
+        *((i, i, True) for i in range(5)), (6, 0, True)]  # the first item, asked about another country
