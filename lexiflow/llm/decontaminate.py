@@ -5,6 +5,10 @@ template is compared by its literal words and by which of its slots repeat which
 item asked again with other numbers or names matches only if they are replaced consistently. Windows
 with few literal words say little as templates and are compared word for word. All windows of the
 benchmark meet all those of the documents in a hash join; an item shorter than a window is one as a whole.
+
+Matches make up an occurrence of an item if they lie in the document as they do in the item: at one
+distance, or at distances that differ by less than the item's length where words were put in or left out.
+Each occurrence is judged alone, so a document may hold an item several times with different values.
 """
 
 from __future__ import annotations
@@ -45,9 +49,9 @@ class Templates:
         self.hasher = WordHasher(lower=True, gaps=GAPS)
         self.units = np.sort(self.hasher.words(pa.array([" ".join(UNITS)]))[0])
 
-    def windows(self, texts: pa.Array, sizes: Iterable[int]) -> tuple[np.ndarray, list[tuple[int, np.ndarray, np.ndarray, np.ndarray]]]:
+    def windows(self, texts: pa.Array, sizes: Iterable[int]) -> tuple[np.ndarray, list[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]]:
         """The index of each text's first word, and for each size the first words of all windows that lie
-        in one text, their hashes and what fills their first slot (0: no slot)."""
+        in one text, their hashes and what fills their first and last slots (0: no slot)."""
         words, start, _, first = self.hasher.words(texts)
         data, _ = text_bytes(texts)
         number = DIGIT[data[start]]
@@ -78,8 +82,8 @@ class Templates:
             few = size - (slots[size:][:count] - slots[:count]) < LEAST_LITERAL
             hashes = np.where(few, self.hasher.windows(words, size), hashes).view(np.int64)
             start = np.flatnonzero(left >= size)
-            fills = np.where(slots[start + size] > slots[start], np.append(words[at], np.uint64(0))[slots[start]], np.uint64(0))
-            found.append((size, start, hashes[start], fills.view(np.int64)))
+            held, values = slots[start + size] > slots[start], np.append(words[at], np.uint64(0)).view(np.int64)
+            found.append((size, start, hashes[start], held * values[slots[start]], held * values[slots[start + size] - 1]))
         return first, found
 
 
@@ -87,7 +91,8 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_
                       item_id: str = "item_id", item_text: str = "text", least_share: float = LEAST_SHARE) -> DataFrame:
     """Documents and the benchmark items they hold: ``doc_id, item_id, item_words, matched_words``.
 
-    A pair is returned when matching windows reach across ``least_share`` of the item's words or more. An item
+    A pair is returned when the matching windows of one occurrence cover ``least_share`` of the item's words or
+    more; ``matched_words`` is the number covered in the fullest occurrence. An item
     with fewer than ``WINDOW`` words must match from end to end, so one of a single word is found wherever that
     word stands. Null and empty texts match nothing; rows that repeat an id count as one document or item."""
     def of_items(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,20 +101,20 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_
             first, found = templates.windows(part.column(1), range(1, WINDOW + 1))
             owner, lead = np.repeat(np.arange(part.num_rows), np.diff(first)), part.column(2).to_numpy()
             begin, count = first[:-1] + lead, np.diff(first) - lead
-            for size, start, hashes, fills in found:
+            for size, start, hashes, fill, last in found:
                 item = owner[start]
                 own = np.flatnonzero((start >= begin[item]) & (np.minimum(count[item], WINDOW) == size))
                 item = item[own]
                 yield pa.record_batch([pa.array(hashes[own]), part.column(0).take(pa.array(item)), pa.array(start[own] - begin[item]),
-                                       pa.array(count[item]), pa.array(fills[own])],
-                                      names=["gram", "item_id", "place", "item_words", "item_fill"])
+                                       pa.array(count[item]), pa.array(fill[own]), pa.array(last[own])],
+                                      names=["gram", "item_id", "place", "item_words", "item_fill", "item_last"])
 
     items = benchmark.select(F.col(item_id).cast("long").alias("item_id"), F.col(item_text).alias("text")).where("text is not null")
     # The first word is read both as the start of a sentence and as standing within one, after a word that does not count.
     items = items.withColumn("lead", F.explode(F.array(F.lit(0), F.lit(1)))).select(
         "item_id", F.when(F.col("lead") == 1, F.concat(F.lit("a "), "text")).otherwise(F.col("text")).alias("text"), "lead")
     windows = Scratch(docs.sparkSession).keep(
-        items.mapInArrow(of_items, "gram long, item_id long, place long, item_words long, item_fill long").distinct(), "benchmark-windows")
+        items.mapInArrow(of_items, "gram long, item_id long, place long, item_words long, item_fill long, item_last long").distinct(), "benchmark-windows")
     sizes = [r.size for r in windows.select(F.least("item_words", F.lit(WINDOW)).alias("size")).distinct().collect()]
     if windows.count() <= BROADCAST_ROWS:
         windows = F.broadcast(windows)
@@ -119,24 +124,40 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_
         for part in text_slices(batches, "text"):
             first, found = templates.windows(part.column(1), sizes)
             owner = np.repeat(np.arange(part.num_rows), np.diff(first))
-            for _, start, hashes, fills in found:
-                yield pa.record_batch([pa.array(hashes), part.column(0).take(pa.array(owner[start])), pa.array(fills)],
-                                      names=["gram", "doc_id", "fill"])
+            for _, start, hashes, fill, last in found:
+                row = owner[start]
+                yield pa.record_batch([pa.array(hashes), part.column(0).take(pa.array(row)), pa.array(start - first[row]), pa.array(fill), pa.array(last)],
+                                      names=["gram", "doc_id", "doc_place", "fill", "last"])
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    same, filled = F.col("fill") == F.col("item_fill"), F.col("item_fill") != 0
-
-    def reach(when: Column) -> Column:
-        return F.coalesce(F.max(F.when(when, F.col("place"))) - F.min(F.when(when, F.col("place"))) + WINDOW, F.lit(0))
-
-    def kinds(value: Column) -> Column:
-        return F.size(F.collect_set(F.when(filled, value)))
+    length, shift = F.col("item_words"), F.col("doc_place") - F.col("place")
+    # Two rows of bands, one set off by half a band, so that distances up to half a band apart share one.
+    bands = F.array(*(F.struct(F.lit(i).alias("row"), at.cast("long").alias("at"))
+                      for i, at in enumerate((shift, F.floor(shift / length), F.floor(shift / length + 0.5)))))
+    values = F.array(F.struct(F.col("item_fill").alias("before"), F.col("fill").alias("after")),
+                     F.struct(F.col("item_last").alias("before"), F.col("last").alias("after")))
+    matches = (rows.mapInArrow(of_documents, "gram long, doc_id long, doc_place long, fill long, last long").join(windows, "gram")
+               .select("doc_id", "item_id", "item_words", "place", "doc_place", values.alias("values"), F.explode(bands).alias("band")))
+    same = F.forall("values", lambda v: v["before"] == v["after"])
+    found = matches.groupBy("doc_id", "item_id", "item_words", "band").agg(
+        F.collect_set("place").alias("places"), F.collect_set("doc_place").alias("doc_places"),
+        F.collect_set(F.when(same, F.col("place"))).alias("same_places"), F.collect_set(F.when(same, F.col("doc_place"))).alias("same_doc_places"),
+        F.array_distinct(F.flatten(F.collect_set("values"))).alias("values"))
+
+    def covered(places: str) -> Column:
+        """The number of words in windows that begin at ``places``."""
+        size = F.least(length, F.lit(WINDOW))
+        start = F.struct(F.lit(0).cast("long").alias("end"), F.lit(0).cast("long").alias("words"))
+        return F.aggregate(F.array_sort(places), start, lambda state, at: F.struct(
+            (at + size).alias("end"), (state["words"] + F.least(size, at + size - state["end"])).alias("words")), lambda state: state["words"])
 
-    found = (rows.mapInArrow(of_documents, "gram long, doc_id long, fill long").join(windows, "gram").groupBy("doc_id", "item_id").agg(
-        F.min("item_words").alias("item_words"), reach(same).alias("word_for_word"), reach(F.lit(True)).alias("replaced"),
-        kinds(F.col("item_fill")).alias("before"), kinds(F.col("fill")).alias("after"), kinds(F.struct("item_fill", "fill")).alias("pairs")))
     # Each value of the item must have become one value of the document, and no two the same.
-    consistent = (F.col("pairs") == F.col("before")) & (F.col("pairs") == F.col("after"))
-    matched = F.when(consistent, F.col("replaced")).otherwise(F.col("word_for_word"))
-    return (found.select("doc_id", "item_id", "item_words", F.least("item_words", matched).alias("matched_words"))
-            .where(F.col("matched_words") >= least_share * F.col("item_words")))
+    filled = F.filter("values", lambda v: v["before"] != 0)
+    consistent = ((F.size(filled) == F.size(F.array_distinct(F.transform(filled, lambda v: v["before"]))))
+                  & (F.size(filled) == F.size(F.array_distinct(F.transform(filled, lambda v: v["after"])))))
+    matched = F.when(consistent, F.least(covered("places"), covered("doc_places"))).otherwise(
+        F.least(covered("same_places"), covered("same_doc_places")))
+    fullest = (found.select("doc_id", "item_id", F.struct(matched.alias("matched_words"), "item_words").alias("best"))
+               .where(F.col("best.matched_words") >= least_share * F.col("best.item_words"))
+               .groupBy("doc_id", "item_id").agg(F.max("best").alias("best")))
+    return fullest.select("doc_id", "item_id", "best.item_words", "best.matched_words")

@@ -100,3 +100,18 @@ def test_short_items_and_items_full_of_values(spark, documents):
     rows = find_contaminated(documents(texts), benchmark).collect()
     assert sorted((r.doc_id, r.item_id, r.matched_words == r.item_words) for r in rows) == [
         *((i, i, True) for i in range(5)), (6, 0, True)]  # the first item, asked about another country
+
+
+def test_occurrences_of_an_item_are_judged_one_by_one(spark, documents):
+    # A question and texts made up for this test.
+    item = ("Yesterday Anna bought 12 apples for 3 euros each at the old market behind the church and then gave 12 of the "
+            "red apples to Peter before she went home with all of the rest in her basket.")
+    words, other = item.split(), " ".join(f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(200))
+    again = item.replace("12", "40").replace("Anna", "Maria").replace("3 ", "7 ").replace("Peter", "Hugo")
+    longer = item.replace("12", "1,500").replace("behind", "right behind").replace("red", "big red")
+    texts = [f"{' '.join(words[9:18])} {other} {' '.join(words[-9:])}", f"So: {again} And: {again.replace('40', '55').replace('Hugo', 'Paul')}",
+             f"{other} {longer}", f"{item} {other} {again}"]
+    rows = find_contaminated(documents(texts), spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    found = {r.doc_id: r.matched_words for r in rows}
+    # The first two words lie only in windows with few literal words, which other values leave unmatched.
+    assert found == {1: len(words) - 2, 2: found[2], 3: len(words)}
