@@ -3,7 +3,7 @@
 Three kinds stand on their own: a value assigned to a secret's name (``assign``), a cloud
 access key (``access``) and a long hexadecimal string (``hex``). Others are weak: a user
 name, an endpoint or a long mixed-case token is harmless alone. A weak part is reported
-when a part that completes it begins within ``SCOPE`` characters: a secret for a user name
+when at most ``SCOPE`` characters lie between it and a part that completes it: a secret for a user name
 or an endpoint, a user name, access key or endpoint for a token.
 """
 
@@ -18,15 +18,15 @@ SCOPE = 200
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-USER = r"""\b(?i:user(?:_?name)?|login|client_?id|account_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}"""
+USER = r"""\b(?i:user(?:_?name)?|login|client_?id|account_?(?:id|name))["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}"""
 ENDPOINT = r"""\b[a-z][a-z0-9+]{1,15}://[^\s"'<>]{4,}"""
-TOKEN = r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]{0,60}[0-9])(?=[a-z0-9+/]{0,60}[A-Z])(?=[A-Z0-9+/]{0,60}[a-z])[A-Za-z0-9+/]{32,60}={0,2}(?![A-Za-z0-9+/=])"
+TOKEN = r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{32,}+={0,2}(?![A-Za-z0-9+/=])"
 
 
 def _near(weak: Column, others: Column, scope: int) -> Column:
-    """The weak spans for which one of ``others`` begins within ``scope`` characters."""
+    """The weak spans with at most ``scope`` characters between them and one of ``others``."""
     return F.when(F.size(others) > 0, F.filter(weak, lambda w: F.exists(
-        others, lambda o: F.abs(o["start"] - w["start"]) <= scope))).otherwise(F.slice(weak, 1, 0))
+        others, lambda o: (o["start"] - w["end"] <= scope) & (w["start"] - o["end"] <= scope)))).otherwise(F.slice(weak, 1, 0))
 
 
 def find_credentials(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", scope: int = SCOPE) -> DataFrame:
@@ -44,7 +44,8 @@ def find_credentials(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     rows = rows.select("doc_id", "text", *(found(body, p, when).alias(k) for k, (p, when) in patterns.items()))
     rows = rows.select("doc_id", *(spans(body, p, F.col(k)).alias(k) for k, (p, _) in patterns.items()))
     long_enough = F.filter("assign", lambda s: F.length(F.regexp_extract(s["found"], ASSIGN, 2)) >= 6)
-    rows = rows.withColumn("assign", long_enough)
+    mixed = F.filter("token", lambda s: s["found"].rlike("[0-9]") & s["found"].rlike("[A-Z]") & s["found"].rlike("[a-z]"))
+    rows = rows.withColumns({"assign": long_enough, "token": mixed})
     strong = [labelled(F.col(k), k, i) for i, k in enumerate(("assign", "access", "hex"))]
     secrets, names = F.concat("assign", "hex"), F.concat("access", "user", "endpoint")
     weak = [labelled(_near(F.col("user"), secrets, scope), "user", 3),
