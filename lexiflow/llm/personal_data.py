@@ -4,7 +4,8 @@ Four formats are found by pattern: e-mail addresses, IP addresses, card numbers
 phone numbers. Labels such as ``Tel:`` or ``customer no =`` then lead to identifiers of
 unknown format. The known spans seed a graph of labels and the values that follow them. In
 each round a label is trusted when most of the different values after it are known, and the
-other values after a trusted label become known, wherever they stand.
+other values after a trusted label become known, until no label is newly trusted. The values found
+are then reported wherever they stand, after a label or not.
 """
 
 from __future__ import annotations
@@ -24,20 +25,21 @@ IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 # A label of one to three words, its separator, and a value that holds a digit.
-LABELLED = r"""(?<![A-Za-z])[A-Za-z]{2,20}(?:[\x20_.][A-Za-z]{1,20}){0,2}\x20?[:=#]\x20?["']?(?=[A-Za-z+./-]{0,12}[0-9])[A-Za-z0-9+][A-Za-z0-9@_+./-]{1,40}"""
+LABELLED = r"""(?<![A-Za-z])[A-Za-z]{2,20}(?:[\x20_.][A-Za-z]{1,20}){0,2}\x20?[:=#]\x20?["']?(?=[A-Za-z+./-]{0,12}[0-9])[A-Za-z0-9+][A-Za-z0-9@_+./-]++"""
 VALUE = r"""[A-Za-z0-9+][A-Za-z0-9@_+./-]*$"""
+# Any run of a value's characters with a digit near its start.
+TOKEN = r"(?<![A-Za-z0-9+])(?=[A-Za-z+./-]{0,12}[0-9])[A-Za-z0-9+][A-Za-z0-9@_+./-]++"
 LEAST_LENGTH = 5
 KINDS = ("email", "ip", "card", "phone")
-ROUNDS = 3
 LEAST_KNOWN = 3
 LEAST_SHARE = 0.5
 
 
 def _known(rows: DataFrame, body: Column) -> DataFrame:
-    """Spans of the four formats, a column for each, and of labelled values."""
+    """Spans of the four formats, a column for each, of labelled values, and of what may be a value."""
     has = body.contains
     patterns = {"email": (EMAIL, has("@")), "ip": (IP, has(".")), "card": (CARD, None), "phone": (PHONE, has("+")),
-                "labelled": (LABELLED, has(":") | has("=") | has("#"))}
+                "labelled": (LABELLED, has(":") | has("=") | has("#")), "token": (TOKEN, None)}
     rows = rows.select("*", *(found(body, p, when).alias(k) for k, (p, when) in patterns.items()))
     rows = rows.withColumns({k: spans(body, p, F.col(k)) for k, (p, _) in patterns.items()})
 
@@ -50,27 +52,31 @@ def _known(rows: DataFrame, body: Column) -> DataFrame:
         "phone": F.filter("phone", lambda s: F.length(digits(s)).between(9, 15))})
 
 
-def trusted_values(graph: DataFrame, rounds: int = ROUNDS, least_known: int = LEAST_KNOWN,
-                   least_share: float = LEAST_SHARE) -> DataFrame:
+def trusted_values(graph: DataFrame, least_known: int = LEAST_KNOWN, least_share: float = LEAST_SHARE) -> DataFrame:
     """Values that trusted labels lead to: ``value``, from rows of ``label, value, known``.
 
     A label is trusted with ``least_known`` different known values or more that make up
-    ``least_share`` of its different values. Every round is one pass over the graph's edges."""
-    edges = graph.groupBy("label", "value").agg(F.max(F.col("known").cast("int")).alias("known"))
-    for _ in range(rounds):
+    ``least_share`` of its different values. Every round is one pass over the graph's edges; the last
+    is the one that trusts no further label."""
+    scratch, trusted = Scratch(graph.sparkSession), 0
+    edges = scratch.keep(graph.groupBy("label", "value").agg(F.max(F.col("known").cast("int")).alias("known")), "labels")
+    while True:
         labels = (edges.groupBy("label").agg(F.sum("known").alias("known"), F.count("*").alias("n"))
                   .where((F.col("known") >= least_known) & (F.col("known") >= least_share * F.col("n"))).select("label"))
+        count = labels.count()
+        if count == trusted:
+            return edges.where("known = 1").select("value").distinct()
+        trusted = count
         reached = edges.join(labels, "label", "left_semi").select("value").distinct().withColumn("reached", F.lit(1))
-        edges = edges.join(reached, "value", "left").select(
-            "label", "value", F.greatest("known", F.coalesce("reached", F.lit(0))).alias("known"))
-    return edges.where("known = 1").select("value").distinct()
+        edges = scratch.keep(edges.join(reached, "value", "left").select(
+            "label", "value", F.greatest("known", F.coalesce("reached", F.lit(0))).alias("known")), "labels")
 
 
 def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", keep: bool = False) -> DataFrame:
     """Spans of personal data in every whole text: ``doc_id, email, ip, card, phone, discovered``.
 
     Each column holds spans (``start, kind_no, end, kind``, in code points); ``discovered`` are
-    values after labels that overlap no span of the four formats. A null or empty text has none.
+    values that trusted labels lead to, wherever they stand, unless they overlap a span of the four formats. A null or empty text has none.
     One row comes out for each row that goes in, repeated rows included. With ``keep`` the struct
     ``original`` holds all columns of ``docs`` as well.
     """
@@ -81,21 +87,26 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     rows = _known(rows, body)
     formats = F.concat(*KINDS)
 
-    def value(s: Column) -> Column:
+    def value(own: Column, begin: Column) -> list[Column]:
+        own = F.rtrim(own, F.lit("@_+./-"))  # what ends a sentence is no part of the value
+        end = begin + F.length(own)
+        known = F.exists(formats, lambda k: (k["start"] < end) & (k["end"] > begin))
+        return [begin.alias("start"), end.alias("end"), own.alias("value"), known.alias("known")]
+
+    def after_label(s: Column) -> Column:
         own = F.regexp_extract(s["found"], VALUE, 0)
         label = F.lower(F.regexp_replace(s["found"], r"""[\x20"']*""" + VALUE, ""))
-        begin = s["end"] - F.length(own)
-        return F.struct(begin.alias("start"), s["end"].alias("end"), own.alias("value"), label.alias("label"),
-                        F.exists(formats, lambda k: (k["start"] < s["end"]) & (k["end"] > begin)).alias("known"))
+        return F.struct(*value(own, s["end"] - F.length(own)), label.alias("label"))
 
     narrow = rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", *kept, *(labelled(F.col(k), k, i).alias(k) for i, k in enumerate(KINDS)),
-                         F.transform("labelled", value).alias("after_labels"))
+                         F.transform("labelled", after_label).alias("after_labels"),
+                         F.transform("token", lambda s: F.struct(*value(s["found"], s["start"]))).alias("tokens"))
     narrow = Scratch(docs.sparkSession).keep(narrow, "personal-data")
     edges = narrow.select(F.explode("after_labels").alias("x")).select("x.label", "x.value", "x.known")
     values = trusted_values(edges)
-    # Only texts with unknown values after labels look for them among the trusted ones.
-    unknown = F.filter("after_labels", lambda x: ~x["known"] & (F.length(x["value"]) >= LEAST_LENGTH))
-    narrow = narrow.withColumn("unknown", unknown).drop("after_labels")
+    # Only texts with unknown values look for them among the trusted ones.
+    unknown = F.filter("tokens", lambda x: ~x["known"] & (F.length(x["value"]) >= LEAST_LENGTH))
+    narrow = narrow.withColumn("unknown", unknown).drop("after_labels", "tokens")
     plain = narrow.where(F.size("unknown") == 0)
     asked = narrow.where(F.size("unknown") > 0)
     hits = (asked.select("row", F.explode("unknown").alias("x")).select("row", "x.value", "x.start", "x.end")
