@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiflow.llm import (bpe, credentials, decontaminate, language, personal_data, repeated_passages, set_join, token_files,
-                          url_templates, vector_links)
+from lexiflow.llm import (bpe, credentials, decontaminate, language, periodic_runs, personal_data, repeated_passages, resampling,
+                          set_join, token_files, url_templates, vector_links, web_archives)
 from lexiflow.llm.spans import listed
 from lexiflow.session import new_work_dir
 
@@ -99,3 +99,29 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages of 50 words or more that an earlier one holds."""
     return repeated_passages.cut_repeated_passages(read(spark, data_dir, "documents"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark's texts, and the quarter drawn by it."""
+    ranked = resampling.resample(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def summarize_runs(docs: DataFrame) -> DataFrame:
+    """The periodic runs of each document: their number, the longest one, a digest of all of them
+    (``start,length,period`` a line), and a digest of the text with each run reduced to its first period."""
+    found = periodic_runs.collapse_runs(docs)
+    order = F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period")))
+    lines = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"]))
+    return found.withColumn("longest", F.array_max(order)).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), "longest.length",
+        (-F.col("longest.period")).alias("period"), F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as web archives, read them back, and say which payload each record has."""
+    folder = new_work_dir(spark, "web-archives")
+    web_archives.write_archives(read(spark, data_dir, "pages"), folder)
+    return web_archives.read_archives(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
