@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 FRAME_BYTES = 1 << 20
 FILE_BYTES = 1 << 30
+FRAMES_PER_TASK = 64
 SALTS = 32
 # The seekable format of Zstandard: the skippable frame's first bytes, and the last ones of a file.
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
@@ -188,4 +189,6 @@ def read_archives(spark: SparkSession, folder: str, page_ids: DataFrame | None =
     if page_ids is not None:
         index = index.join(page_ids.select("page_id"), "page_id", "left_semi")
     frames = index.groupBy("file", "frame").agg(F.collect_list(F.struct("offset", "length")).alias("places"))
-    return frames.repartitionByRange("file", "frame").sortWithinPartitions("file", "frame").mapInArrow(run, RECORDS)
+    # The index is small beside the archives, so tasks are sized by the frames they unpack.
+    n_tasks = -(-frames.count() // FRAMES_PER_TASK) or 1
+    return frames.repartitionByRange(n_tasks, "file", "frame").sortWithinPartitions("file", "frame").mapInArrow(run, RECORDS)
