@@ -110,7 +110,7 @@ def assign_to_instants(records: DataFrame, instants: DataFrame, time_col: str,
                        bucket_micros: int = DEFAULT_BUCKET_MICROS,
                        max_buckets: int = DEFAULT_MAX_BUCKETS,
                        max_broadcast_instants: int = DEFAULT_MAX_BROADCAST_INSTANTS,
-                       known_span: tuple[int, int, int] | None = None) -> DataFrame:
+                       known_span: tuple[int, int, int] | None = None, previous: str | None = None) -> DataFrame:
     """Add ``instant`` and ``instant_idx`` (1-based, in time order): the earliest of
     ``instants.t`` at or after each record's time. Records after the last instant are dropped.
 
@@ -125,7 +125,8 @@ def assign_to_instants(records: DataFrame, instants: DataFrame, time_col: str,
     (unless the bucket cap binds). The table is
     broadcast only when the instants number at most ``max_broadcast_instants``.
     A caller that knows ``(first, last, count)`` of the instants (microseconds)
-    passes ``known_span`` and saves the pass that measures them.
+    passes ``known_span`` and saves the pass that measures them. ``previous`` names
+    a further column for the instant before the record's (null for the first).
     """
     lo_us, hi_us, n = _span(instants, known_span)
     if not n:
@@ -144,7 +145,8 @@ def assign_to_instants(records: DataFrame, instants: DataFrame, time_col: str,
     rb = F.greatest(_bucket(time_col, width), F.lit(b_lo))
     cond = ((F.col("_rb") == F.col("_bucket")) & (F.col("_lo").isNull() | (ts > F.col("_lo")))
             & (ts <= F.col("instant")))
-    return records.withColumn("_rb", rb).join(intervals, cond).drop("_rb", "_bucket", "_lo")
+    joined = records.withColumn("_rb", rb).join(intervals, cond).drop("_rb", "_bucket")
+    return joined.withColumnRenamed("_lo", previous) if previous else joined.drop("_lo")
 
 
 def interval_counts(counted: DataFrame, signals: DataFrame, time_col: str = "produced_at",

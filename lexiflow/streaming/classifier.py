@@ -1,92 +1,77 @@
 """Running lemma counts with a report on every END control record, as one stream.
 
 Both topics are read as streams and united, then handled per micro-batch in
-``foreachBatch``. Everything a batch writes goes to folders named after its
-epoch, and each write overwrites its folder, so when a batch is replayed after
-a crash it replaces its earlier output instead of adding to it:
-
-* ``ledger/epoch=E``    counted records, aggregated per (category, lemma, time);
-* ``progress/epoch=E``  the latest record time seen in the batch, per topic partition;
-* ``signals/epoch=E``   END signals received in the batch;
-* ``reported/epoch=E``  signals reported in the batch, with their times (also those with nothing counted);
-* ``reports/epoch=E``   the report rows;
-* ``base/epoch=E``, ``carry/epoch=E``, ``compactions/epoch=E``  after a report, the
-  counted records up to the reported time folded into one row per (category,
-  lemma), the later ones carried over, and that time.
+``foreachBatch``. A batch turns the state left by the one before it into a new
+one, in folders named after its epoch:
+
+* ``progress/epoch=E``  how far the records' time has come in each partition, and that of the control topic;
+* ``signals/epoch=E``   the END signals not reported before; ``due`` marks those reported in this epoch;
+* ``counts/epoch=E``    counted records per (category, lemma, time);
+* ``reports/epoch=E``   the report rows.
+
+Each write overwrites its folder and reads only earlier epochs, so a batch replayed
+after a crash replaces its output, and every signal is reported exactly once. State
+older than a finished batch needs is removed by the run that wrote it.
 
 A signal sent at ``t`` reports the top lemmas over every counted record received
 so far whose time is at or before ``t``. It waits until the records' time has
-passed ``t`` by ``allowed_lateness`` in every partition seen (so late records still count), or until
+passed ``t`` by ``allowed_lateness`` in every partition (so late records still count), or until
 :meth:`SignalClassifier.flush` is called at the end of a bounded run. Without an
 allowed lateness (None) all signals wait for that call, so the reports do not
-depend on how the input was cut into batches. Each signal
-is reported exactly once; signals never reset counting.
+depend on how the input was cut into batches. Signals never reset counting.
 
-A report reads the latest compaction (base and carry) plus the ledger of later
-batches, so its work is bounded by the vocabulary plus the records since the
-previous report, not by the whole history. Only records up to the last signal
-reported are folded, so a signal that arrives late is still exact unless it was
-sent before one that has been reported; it then gets the counts of that one.
+The counts do not copy the topic. Once the control topic has been read up to some
+time, no new signal can part the records before it, so those between two waiting
+signals are folded into one row per (category, lemma). What is stored follows the
+vocabulary and the waiting signals, and the records since the last control record.
+The control topic is expected in the order of its time; a signal that arrives behind
+it reports the counts of the next signal waiting then.
 
 :func:`ordered_input` makes lateness a property of the records instead of their
 arrival: a record counts from the first time at which it was not too late, that is
 when its partition had not yet passed that time by more than ``allowed_lateness``.
-Reports are then the same however partitions interleave and batches are cut.
+Reports are then the same however partitions interleave and batches are cut, if the
+classifier is told which ``partitions`` to wait for.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lexiflow.operators import frequency, report, signals
 from lexiflow.operators.audit import running_max_before
 from lexiflow.operators.tagging import drop_blank_tags
 
-_LEDGER = T.StructType([
-    T.StructField("category", T.StringType()), T.StructField("lemma", T.StringType()),
-    T.StructField("ts", T.TimestampType()), T.StructField("n", T.LongType()),
-    T.StructField("epoch", T.LongType()),
-])
-_PROGRESS = T.StructType([T.StructField("part", T.IntegerType()), T.StructField("max_ts", T.TimestampType()),
-                          T.StructField("epoch", T.LongType())])
-_SIGNALS = T.StructType([T.StructField("sig_id", T.LongType()), T.StructField("sent_at", T.TimestampType()),
-                         T.StructField("epoch", T.LongType())])
-_BASE = T.StructType([
-    T.StructField("category", T.StringType()), T.StructField("lemma", T.StringType()),
-    T.StructField("occurrences", T.LongType()), T.StructField("epoch", T.LongType()),
-])
-_COMPACTIONS = T.StructType([T.StructField("upto", T.TimestampType()), T.StructField("epoch", T.LongType())])
-_REPORTED = T.StructType([T.StructField("sig_id", T.LongType()), T.StructField("sent_at", T.TimestampType()),
-                          T.StructField("epoch", T.LongType())])
-_REPORTS = T.StructType([
-    T.StructField("sig_id", T.LongType()), T.StructField("sent_at", T.TimestampType()),
-    T.StructField("category", T.StringType()), T.StructField("rank", T.IntegerType()),
-    T.StructField("lemma", T.StringType()), T.StructField("occurrences", T.LongType()),
-    T.StructField("epoch", T.LongType()),
-])
+_STATE = {
+    "progress": "kind string, part int, reached timestamp",
+    "signals": "sig_id long, sent_at timestamp, due boolean",
+    "counts": "category string, lemma string, ts timestamp, n long",
+    "reports": "sig_id long, sent_at timestamp, category string, rank int, lemma string, occurrences long",
+}
+# Stands for all times before the first signal; topics have no earlier records.
+_START = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def _control_events(control: DataFrame, signal: str) -> DataFrame:
+    """Signals (``s``), and other control records (``c``), which only show how far the topic has been read."""
+    kind = F.when(F.col("is_end"), "s").otherwise("c")
+    return signals.mark_signals(control, signal).select(kind.alias("kind"), F.col("sent_at").alias("ts"), "sig_id")
 
 
 def classifier_input(tagged: DataFrame, control: DataFrame, signal: str = signals.REPORT_SIGNAL,
                      time_col: str = "produced_at") -> DataFrame:
-    """Unite counted tagged records and END signals into one stream of events.
+    """Unite counted tagged records and control records into one stream of events.
 
     ``tagged`` has ``category, lemma`` and a time column; ``control`` has
-    ``sig_id, sent_at, value``. Blank tags and non-END control values are dropped here.
+    ``sig_id, sent_at, value``. Blank tags are dropped here.
     """
-    data = drop_blank_tags(tagged).select(
-        F.lit("d").alias("kind"), "category", "lemma", F.col(time_col).alias("ts"),
-        F.lit(None).cast("long").alias("sig_id"))
-    sigs = signals.end_signals(control, signal).select(
-        F.lit("s").alias("kind"), F.lit(None).cast("string").alias("category"),
-        F.lit(None).cast("string").alias("lemma"), F.col("sent_at").alias("ts"), "sig_id")
-    return data.unionByName(sigs)
+    data = drop_blank_tags(tagged).select(F.lit("d").alias("kind"), "category", "lemma", F.col(time_col).alias("ts"))
+    return data.unionByName(_control_events(control, signal), allowMissingColumns=True)
 
 
 def ordered_input(tagged: DataFrame, control: DataFrame, signal: str = signals.REPORT_SIGNAL) -> DataFrame:
@@ -95,9 +80,8 @@ def ordered_input(tagged: DataFrame, control: DataFrame, signal: str = signals.R
     Blank tags stay until the classifier has seen how far their time takes a partition. Every partition must
     arrive in the order of its offsets."""
     data = tagged.select(F.lit("d").alias("kind"), "category", "lemma", F.col("produced_at").alias("ts"),
-                         F.lit(None).cast("long").alias("sig_id"), F.col("topic_part").alias("part"), F.col("rec_offset").alias("offset"))
-    sigs = signals.end_signals(control, signal).select(F.lit("s").alias("kind"), F.col("sent_at").alias("ts"), "sig_id")
-    return data.unionByName(sigs, allowMissingColumns=True)
+                         F.col("topic_part").alias("part"), F.col("rec_offset").alias("offset"))
+    return data.unionByName(_control_events(control, signal), allowMissingColumns=True)
 
 
 def _micros(delta: dt.timedelta) -> int:
@@ -109,8 +93,11 @@ class SignalClassifier:
 
     def __init__(self, spark: SparkSession, state_dir: str, k: int = frequency.TOP_K,
                  allowed_lateness: dt.timedelta | None = dt.timedelta(0), print_reports: bool = False,
-                 after_write: Callable[[int], None] | None = None, hold: bool = False):
-        """``hold`` keeps all reports for :meth:`flush`; without an allowed lateness they always wait for it."""
+                 after_write: Callable[[int], None] | None = None, hold: bool = False,
+                 partitions: Iterable[int] | None = None):
+        """``hold`` keeps all reports for :meth:`flush`; without an allowed lateness they always wait for it.
+        ``partitions`` are those of the tagged topic that a report waits for; unless given, it waits for
+        those that have delivered records so far."""
         self.spark = spark
         self.hold = hold or allowed_lateness is None
         self.state_dir = state_dir.rstrip("/")
@@ -118,134 +105,138 @@ class SignalClassifier:
         self.allowed_lateness = allowed_lateness
         self.print_reports = print_reports
         self.after_write = after_write
+        self.partitions = set(partitions or ())
+        self._written: set[tuple[str, int]] = set()
 
     def _path(self, name: str, epoch: int | None = None) -> str:
         base = f"{self.state_dir}/{name}"
         return base if epoch is None else f"{base}/epoch={epoch}"
 
-    def _read(self, name: str, schema: T.StructType, below: int) -> DataFrame:
-        try:
-            df = self.spark.read.schema(schema).parquet(self._path(name))
-        except AnalysisException:
-            df = self.spark.createDataFrame([], schema)
-        return df.where(F.col("epoch") < below)
-
-    def _write(self, df: DataFrame, name: str, epoch: int) -> None:
-        df.drop("epoch").write.mode("overwrite").parquet(self._path(name, epoch))
+    def _folder(self, path: str):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _latest(self, name: str, below: int = 1 << 62) -> int | None:
+        """The last epoch before ``below`` whose folder was written to the end."""
+        files, path = self._folder(f"{self._path(name)}/epoch=*/_SUCCESS")
+        epochs = [int(f.getPath().getParent().getName()[6:]) for f in files.globStatus(path) or ()]
+        return max((e for e in epochs if e < below), default=None)
+
+    def _state(self, name: str, epoch: int | None) -> DataFrame:
+        if epoch is None:
+            return self.spark.createDataFrame([], _STATE[name])
+        return self.spark.read.schema(_STATE[name]).parquet(self._path(name, epoch))
+
+    def _write(self, df: DataFrame, name: str, epoch: int) -> DataFrame:
+        df.write.mode("overwrite").parquet(self._path(name, epoch))
+        self._written.add((name, epoch))
+        return self._state(name, epoch)
+
+    def _forget(self, name: str, below: int) -> None:
+        """Remove state that this run wrote and that no batch can ask for again."""
+        for old in [w for w in self._written if w[0] == name and w[1] < below]:
+            files, path = self._folder(self._path(*old))
+            files.delete(path, True)
+            self._written.remove(old)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         epoch = 2 * batch_id
         batch.persist()
         try:
-            data = batch.where(F.col("kind") == "d")
-            ordered = "part" in batch.columns
-            counted = drop_blank_tags(self._from_when_counted(data, epoch)) if ordered else data
-            self._write(counted.groupBy("category", "lemma", "ts").agg(F.count("*").alias("n")), "ledger", epoch)
-            part = F.col("part") if ordered else F.lit(None).cast("int").alias("part")
-            reached = data.groupBy(part).agg(F.max("ts").alias("max_ts"))
-            # A row without a time marks the epoch, also when it brought no records.
-            self._write(reached.unionByName(self.spark.createDataFrame([(None, None)], "part int, max_ts timestamp")), "progress", epoch)
-            self._write(batch.where(F.col("kind") == "s").select("sig_id", F.col("ts").alias("sent_at")),
-                        "signals", epoch)
-            if not self.hold:
-                self._report(epoch, flush=False)
+            self._take_up(batch if "part" in batch.columns else batch.withColumn("part", F.lit(None).cast("int")), epoch)
         finally:
             batch.unpersist()
         if self.after_write:
             self.after_write(batch_id)
 
-    def _from_when_counted(self, data: DataFrame, epoch: int) -> DataFrame:
+    def _take_up(self, batch: DataFrame, epoch: int) -> None:
+        last = {name: self._latest(name, epoch) for name in ("progress", "signals", "counts")}
+        before = self._state("progress", last["progress"])
+        data = batch.where(F.col("kind") == "d")
+        if "offset" in batch.columns:
+            data = drop_blank_tags(self._from_when_counted(data, before.where(F.col("kind") == "d")))
+        reached = (batch.select(F.when(F.col("kind") == "d", "d").otherwise("s").alias("kind"), "part", F.col("ts").alias("reached"))
+                   .unionByName(before).groupBy("kind", "part").agg(F.max("reached").alias("reached")))
+        progress = self._write(reached.coalesce(1), "progress", epoch).select("kind", "part", F.unix_micros("reached")).collect()
+        due = self._due_until({part: time for kind, part, time in progress if kind == "d" and time is not None})
+        new = batch.where(F.col("kind") == "s").select("sig_id", F.col("ts").alias("sent_at"))
+        waiting = self._state("signals", last["signals"]).where("not due").select("sig_id", "sent_at").unionByName(new)
+        is_due = F.lit(False) if due is None else F.unix_micros("sent_at") <= due
+        held = self._write(waiting.withColumn("due", F.coalesce(is_due, F.lit(False))).coalesce(1), "signals", epoch)
+        known = max((time for kind, _, time in progress if kind == "s" and time is not None), default=None)
+        counts = self._state("counts", last["counts"]).unionByName(
+            data.select("category", "lemma", "ts", F.lit(1).cast("long").alias("n")))
+        folded = counts if known is None else self._fold(counts, held, known)
+        self._write(folded.groupBy("category", "lemma", "ts").agg(F.sum("n").alias("n")), "counts", epoch)
+        for name, kept in last.items():
+            self._forget(name, kept or 0)
+        if due is not None:
+            self._report(epoch, epoch)
+
+    def _from_when_counted(self, data: DataFrame, before: DataFrame) -> DataFrame:
         """Records whose time is the first at which they were not too late."""
-        before = (self._read("progress", _PROGRESS, epoch).where("max_ts is not null")
-                  .groupBy("part").agg(F.max("max_ts").alias("before")))
-        reached = F.unix_micros(F.greatest("prior", "before")) - _micros(self.allowed_lateness)
-        placed = running_max_before(data, ["part"], "offset", "ts", "prior").join(before, "part", "left")
+        reached = F.unix_micros(F.greatest("prior", "reached")) - _micros(self.allowed_lateness)
+        placed = running_max_before(data, ["part"], "offset", "ts", "prior").join(before.drop("kind"), "part", "left")
         return placed.withColumn("ts", F.when(F.col("ts").isNotNull(), F.greatest("ts", F.timestamp_micros(reached))))
 
+    def _due_until(self, reached: dict[int | None, int]) -> int | None:
+        """The time up to which signals are due now: all partitions have passed it by the allowed lateness."""
+        if self.hold or not reached or self.partitions - reached.keys():
+            return None
+        return min(reached.values()) - _micros(self.allowed_lateness)
+
+    def _fold(self, counts: DataFrame, held: DataFrame, known: int) -> DataFrame:
+        """Move all records between two neighbouring signals to the first moment after the earlier one.
+
+        No signal up to ``known`` is still to come, so no report can tell them apart."""
+        upto = F.timestamp_micros(F.lit(known))
+        instants = (held.select(F.col("sent_at").alias("t")).where(F.col("t") < upto)
+                    .unionByName(self.spark.range(1).select(upto.alias("t"))).distinct())
+        placed = signals.assign_to_instants(counts.where(F.col("ts") <= upto), instants, "ts", previous="earlier")
+        first = F.coalesce(F.timestamp_micros(F.unix_micros("earlier") + 1), F.lit(_START))
+        return (placed.select("category", "lemma", first.alias("ts"), "n")
+                .unionByName(counts.where(F.col("ts") > upto)))
+
     def flush(self) -> None:
         """Report every signal still waiting, with everything received so far.
 
         Meant for the end of a bounded run; reports land under the epoch right
         after the last batch, which a later batch of the same checkpoint treats as earlier.
         """
-        epochs = self._read("progress", _PROGRESS, 1 << 62).agg(F.max("epoch")).first()[0]
-        if epochs is not None:
-            self._report(int(epochs) + 1, flush=True)
-
-    def _report(self, epoch: int, flush: bool) -> None:
-        upto = epoch + 1
-        received = self._read("signals", _SIGNALS, upto).select("sig_id", "sent_at")
-        done = self._read("reported", _REPORTED, epoch).select("sig_id")
-        waiting = received.join(done, "sig_id", "left_anti")
-        limit = None
-        if not flush:
-            watermark = (self._read("progress", _PROGRESS, upto).where("max_ts is not null").groupBy("part")
-                         .agg(F.max("max_ts").alias("reached")).agg(F.unix_micros(F.min("reached"))).first()[0])
-            if watermark is None:
-                waiting = waiting.where(F.lit(False))
-            else:
-                limit = watermark - _micros(self.allowed_lateness)
-                waiting = waiting.where(F.unix_micros("sent_at") <= F.lit(limit))
-        # The signals to report are fixed by writing them first; a replay of this
-        # epoch recomputes and overwrites them, since it reads only earlier epochs.
-        self._write(waiting.select("sig_id", "sent_at"), "reported", epoch)
-        ready = self._read_at("reported", _REPORTED, epoch)
-        lo_us, hi_us, n = ready.agg(F.unix_micros(F.min("sent_at")), F.unix_micros(F.max("sent_at")),
-                                    F.count_distinct("sent_at")).first()
-        if not n:
+        last = self._latest("counts")
+        if last is not None and self._latest("signals") == last:
+            waiting = self._state("signals", last).where("not due")
+            self._write(waiting.withColumn("due", F.lit(True)), "signals", last + 1)
+            self._report(last + 1, last)
+
+    def _report(self, epoch: int, counted: int) -> None:
+        """Write the reports of the signals due in ``epoch`` from the counts of the epoch ``counted``."""
+        ready = self._state("signals", epoch).where("due").select("sig_id", "sent_at")
+        span = ready.agg(F.unix_micros(F.min("sent_at")), F.unix_micros(F.max("sent_at")), F.count_distinct("sent_at")).first()
+        if not span[2]:
             return
-        c_epoch, c_upto = self._last_compaction(epoch)
-        ledger = self._read("ledger", _LEDGER, upto)
-        if c_epoch is None:
-            live, base = ledger, None
-        else:
-            later = ledger.where(F.col("epoch") > c_epoch).drop("epoch")
-            live = self._read_at("carry", _LEDGER, c_epoch).unionByName(later)
-            base = self._read_at("base", _BASE, c_epoch)
-        snaps = signals.snapshot_on_signal(live, ready, self.k, time_col="ts", weight_col="n",
-                                           known_span=(lo_us, hi_us, n), base=base)
-        self._write(snaps, "reports", epoch)
-        if not flush and (c_upto is None or hi_us > c_upto):
-            self._compact(epoch, live, base, hi_us)
+        reports = self._write(signals.snapshot_on_signal(
+            self._state("counts", counted), ready, self.k, time_col="ts", weight_col="n", known_span=tuple(span)), "reports", epoch)
         if self.print_reports:
-            lines = report.render(self.spark.read.parquet(self._path("reports", epoch))
-                                  .select("sig_id", "category", "rank", "lemma", "occurrences"), ["sig_id"])
+            lines = report.render(reports.select("sig_id", "category", "rank", "lemma", "occurrences"), ["sig_id"])
             for row in lines.orderBy("sig_id", "line_no").toLocalIterator():
                 print(row["text"])
 
-    def _read_at(self, name: str, schema: T.StructType, epoch: int) -> DataFrame:
-        return self._read(name, schema, epoch + 1).where(F.col("epoch") == epoch).drop("epoch")
-
-    def _last_compaction(self, before: int):
-        row = (self._read("compactions", _COMPACTIONS, before)
-               .select("epoch", F.unix_micros("upto").alias("upto")).orderBy(F.desc("epoch")).limit(1).collect())
-        return (row[0]["epoch"], row[0]["upto"]) if row else (None, None)
-
-    def _compact(self, epoch: int, live: DataFrame, base: DataFrame | None, upto: int) -> None:
-        """Fold live records up to ``upto`` (epoch microseconds) into the base counts; carry the rest."""
-        cut = F.timestamp_micros(F.lit(upto))
-        folded = live.where(F.col("ts") <= cut).groupBy("category", "lemma").agg(F.sum("n").alias("occurrences"))
-        if base is not None:
-            folded = (folded.unionByName(base).groupBy("category", "lemma")
-                      .agg(F.sum("occurrences").alias("occurrences")))
-        self._write(folded, "base", epoch)
-        self._write(live.where(F.col("ts") > cut).select("category", "lemma", "ts", "n"), "carry", epoch)
-        self._write(self.spark.range(1).select(cut.alias("upto")), "compactions", epoch)
-
     def reports(self) -> DataFrame:
         """All reports written so far: ``sig_id, sent_at, category, rank, lemma, occurrences``."""
-        return (self._read("reports", _REPORTS, 1 << 62)
-                .select("sig_id", "sent_at", "category", "rank", "lemma", "occurrences"))
+        if self._latest("reports") is None:
+            return self._state("reports", None)
+        return self.spark.read.schema(_STATE["reports"]).parquet(self._path("reports")).drop("epoch")
 
 
 def start_classifier(spark: SparkSession, events: DataFrame, work_dir: str, every: str = "10 seconds",
                      allowed_lateness: dt.timedelta = dt.timedelta(minutes=10), print_reports: bool = True,
-                     **options) -> StreamingQuery:
+                     partitions: Iterable[int] | None = None, **options) -> StreamingQuery:
     """Start a classifier that runs until stopped, takes up new records ``every`` so often, and prints
-    each signal's report once records are ``allowed_lateness`` past it. Starting it again on the same
-    folder resumes where it stopped."""
+    each signal's report once records are ``allowed_lateness`` past it in all ``partitions`` of the tagged
+    topic. Starting it again on the same folder resumes where it stopped."""
     handler = SignalClassifier(spark, f"{work_dir}/state", allowed_lateness=allowed_lateness,
-                               print_reports=print_reports, **options)
+                               print_reports=print_reports, partitions=partitions, **options)
     return (events.writeStream.foreachBatch(handler).option("checkpointLocation", f"{work_dir}/checkpoint")
             .trigger(processingTime=every).start())
 

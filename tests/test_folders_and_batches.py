@@ -62,6 +62,34 @@ def test_late_records_do_not_depend_on_batches(spark, data_root, scratch):
         assert rows(run_classifier(spark, events, f"{scratch}/run-{hold}", allowed_lateness=hour, hold=hold).reports()) == whole
 
 
+def test_a_running_classifier_waits_for_every_partition(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.001"
+    tagged = read_table(spark, folder, "tagged_records", spread=False).withColumn("topic_part", (F.col("rec_id") % 2).cast("int"))
+    for part in (0, 1):  # a made-up partition arrives after the other
+        tagged.where(F.col("topic_part") == part).coalesce(1).write.mode("append").parquet(f"{scratch}/tagged")
+        time.sleep(1)
+    found = []
+    for files, options in ((1, {"partitions": [0, 1]}), (None, {"hold": True})):
+        events = ordered_input(read_folder_stream(spark, f"{scratch}/tagged", TAGGED_RECORDS, max_files_per_trigger=files),
+                               read_table_stream(spark, folder, "control_records"))
+        found.append(rows(run_classifier(spark, events, f"{scratch}/run-{files}", allowed_lateness=dt.timedelta(hours=1), **options).reports()))
+    assert found[0] == found[1] != []
+
+
+def test_stored_counts_follow_the_vocabulary(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.01"
+    tagged = read_table(spark, folder, "tagged_records")
+    for copy in range(3):  # the same words again, at other times
+        later = F.timestamp_micros(F.unix_micros("produced_at") + 1000 * copy + F.col("rec_id") % 997)
+        tagged.withColumn("produced_at", later).write.mode("append").parquet(f"{scratch}/tagged")
+    sizes = []
+    for topic in (read_table_stream(spark, folder, "tagged_records"), read_folder_stream(spark, f"{scratch}/tagged", TAGGED_RECORDS)):
+        events = classifier_input(topic, read_table_stream(spark, folder, "control_records"))
+        handler = run_classifier(spark, events, f"{scratch}/run-{len(sizes)}", allowed_lateness=None)
+        sizes.append(handler._state("counts", handler._latest("counts")).count())
+    assert sizes[1] < 1.2 * sizes[0]
+
+
 def test_files_added_later_are_read_on_restart(spark, data_root, scratch):
     folder = as_folders(spark, f"{data_root}/sf0.001", scratch)
 
