@@ -64,7 +64,7 @@ def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[Column] | None
 
 
 def rank_spread(df: DataFrame, by: Sequence[str], order: Sequence[Column] | None = None,
-                rank_col: str = "rank") -> DataFrame:
+                rank_col: str = "rank", rank_type: str = "int") -> DataFrame:
     """Number every row 1, 2, ... within its ``by`` group, with no group held by one task.
 
     A window partitioned by the group would rank each group in a single task,
@@ -90,7 +90,7 @@ def rank_spread(df: DataFrame, by: Sequence[str], order: Sequence[Column] | None
                .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
                .withColumnRenamed("_task", "_t").drop("_n"))
     cond = [positioned["_task"] == summary["_t"]] + [positioned[c].eqNullSafe(summary[g]) for c, g in zip(by, groups)]
-    rank = (F.col("_pos") - F.col("_first") + F.col("_before") + 1).cast("int")
+    rank = (F.col("_pos") - F.col("_first") + F.col("_before") + 1).cast(rank_type)
     return (positioned.join(summary, cond).withColumn(rank_col, rank)
             .drop("_task", "_pos", "_t", "_first", "_before", *groups))
 

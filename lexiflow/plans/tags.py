@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiflow.functions.timebuckets import utc_day, utc_hour_start
-from lexiflow.operators import frequency, report, sketches, tagging
+from lexiflow.operators import bursts, frequency, report, sketches, tagging
 from lexiflow.plans.sql_parts import LEXICON_CTE, counted_tags_cte
 from lexiflow.sources.tables import read_table
 
@@ -227,3 +227,8 @@ FROM expected e FULL OUTER JOIN actual a
   ON e.category IS NOT DISTINCT FROM a.category AND e.lemma IS NOT DISTINCT FROM a.lemma
 WHERE coalesce(e.expected, 0) <> coalesce(a.actual, 0)
 """
+
+
+def lemma_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of whole hours, short or long, in which a lemma is unusually frequent."""
+    return bursts.lemma_bursts(_tagged(spark, data_dir))
