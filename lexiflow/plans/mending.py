@@ -1,10 +1,10 @@
-"""Jobs that mend words of the text lines which the lexicon lacks."""
+"""Jobs that mend words: those that the lexicon lacks, and those that lost their accents."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexiflow.operators import lexicon, mending
+from lexiflow.operators import accents, lexicon, mending
 from lexiflow.plans import corpus
 from lexiflow.plans.sql_parts import word_list, words_with_lexicon
 from lexiflow.session import written
@@ -41,3 +41,8 @@ SELECT n.word, CAST(row_number() OVER (PARTITION BY n.word ORDER BY coalesce(c.o
        suggestion, CAST(distance AS INTEGER) AS distance, n.occurrences, coalesce(c.occurrences, 0) AS suggestion_occurrences
 FROM nearest n LEFT JOIN counts c ON c.word = suggestion
 """
+
+
+def restore_accents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record of the words topic with the form it was written in, chosen by its neighbours where several fit."""
+    return accents.restore_accents(*(read_table(spark, data_dir, t) for t in ("word_records", "text_records", "lexicon_lines")))
