@@ -46,6 +46,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lexiflow.operators import frequency, report, signals
 from lexiflow.operators.audit import running_max_before
 from lexiflow.operators.tagging import drop_blank_tags
+from lexiflow.streaming.state import EpochTables
 
 _STATE = {
     "progress": "kind string, part int, reached timestamp",
@@ -57,7 +58,7 @@ _STATE = {
 _START = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
-def _control_events(control: DataFrame, signal: str) -> DataFrame:
+def control_events(control: DataFrame, signal: str = signals.REPORT_SIGNAL) -> DataFrame:
     """Signals (``s``), and other control records (``c``), which only show how far the topic has been read."""
     kind = F.when(F.col("is_end"), "s").otherwise("c")
     return signals.mark_signals(control, signal).select(kind.alias("kind"), F.col("sent_at").alias("ts"), "sig_id")
@@ -71,7 +72,7 @@ def classifier_input(tagged: DataFrame, control: DataFrame, signal: str = signal
     ``sig_id, sent_at, value``. Blank tags are dropped here.
     """
     data = drop_blank_tags(tagged).select(F.lit("d").alias("kind"), "category", "lemma", F.col(time_col).alias("ts"))
-    return data.unionByName(_control_events(control, signal), allowMissingColumns=True)
+    return data.unionByName(control_events(control, signal), allowMissingColumns=True)
 
 
 def ordered_input(tagged: DataFrame, control: DataFrame, signal: str = signals.REPORT_SIGNAL) -> DataFrame:
@@ -81,7 +82,7 @@ def ordered_input(tagged: DataFrame, control: DataFrame, signal: str = signals.R
     arrive in the order of its offsets."""
     data = tagged.select(F.lit("d").alias("kind"), "category", "lemma", F.col("produced_at").alias("ts"),
                          F.col("topic_part").alias("part"), F.col("rec_offset").alias("offset"))
-    return data.unionByName(_control_events(control, signal), allowMissingColumns=True)
+    return data.unionByName(control_events(control, signal), allowMissingColumns=True)
 
 
 def _micros(delta: dt.timedelta) -> int:
@@ -100,44 +101,12 @@ class SignalClassifier:
         those that have delivered records so far."""
         self.spark = spark
         self.hold = hold or allowed_lateness is None
-        self.state_dir = state_dir.rstrip("/")
         self.k = k
         self.allowed_lateness = allowed_lateness
         self.print_reports = print_reports
         self.after_write = after_write
         self.partitions = set(partitions or ())
-        self._written: set[tuple[str, int]] = set()
-
-    def _path(self, name: str, epoch: int | None = None) -> str:
-        base = f"{self.state_dir}/{name}"
-        return base if epoch is None else f"{base}/epoch={epoch}"
-
-    def _folder(self, path: str):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
-
-    def _latest(self, name: str, below: int = 1 << 62) -> int | None:
-        """The last epoch before ``below`` whose folder was written to the end."""
-        files, path = self._folder(f"{self._path(name)}/epoch=*/_SUCCESS")
-        epochs = [int(f.getPath().getParent().getName()[6:]) for f in files.globStatus(path) or ()]
-        return max((e for e in epochs if e < below), default=None)
-
-    def _state(self, name: str, epoch: int | None) -> DataFrame:
-        if epoch is None:
-            return self.spark.createDataFrame([], _STATE[name])
-        return self.spark.read.schema(_STATE[name]).parquet(self._path(name, epoch))
-
-    def _write(self, df: DataFrame, name: str, epoch: int) -> DataFrame:
-        df.write.mode("overwrite").parquet(self._path(name, epoch))
-        self._written.add((name, epoch))
-        return self._state(name, epoch)
-
-    def _forget(self, name: str, below: int) -> None:
-        """Remove state that this run wrote and that no batch can ask for again."""
-        for old in [w for w in self._written if w[0] == name and w[1] < below]:
-            files, path = self._folder(self._path(*old))
-            files.delete(path, True)
-            self._written.remove(old)
+        self.tables = EpochTables(spark, state_dir, _STATE)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         epoch = 2 * batch_id
@@ -150,26 +119,26 @@ class SignalClassifier:
             self.after_write(batch_id)
 
     def _take_up(self, batch: DataFrame, epoch: int) -> None:
-        last = {name: self._latest(name, epoch) for name in ("progress", "signals", "counts")}
-        before = self._state("progress", last["progress"])
+        last = {name: self.tables.latest(name, epoch) for name in ("progress", "signals", "counts")}
+        before = self.tables.read("progress", last["progress"])
         data = batch.where(F.col("kind") == "d")
         if "offset" in batch.columns:
             data = drop_blank_tags(self._from_when_counted(data, before.where(F.col("kind") == "d")))
         reached = (batch.select(F.when(F.col("kind") == "d", "d").otherwise("s").alias("kind"), "part", F.col("ts").alias("reached"))
                    .unionByName(before).groupBy("kind", "part").agg(F.max("reached").alias("reached")))
-        progress = self._write(reached.coalesce(1), "progress", epoch).select("kind", "part", F.unix_micros("reached")).collect()
+        progress = self.tables.write(reached.coalesce(1), "progress", epoch).select("kind", "part", F.unix_micros("reached")).collect()
         due = self._due_until({part: time for kind, part, time in progress if kind == "d" and time is not None})
         new = batch.where(F.col("kind") == "s").select("sig_id", F.col("ts").alias("sent_at"))
-        waiting = self._state("signals", last["signals"]).where("not due").select("sig_id", "sent_at").unionByName(new)
+        waiting = self.tables.read("signals", last["signals"]).where("not due").select("sig_id", "sent_at").unionByName(new)
         is_due = F.lit(False) if due is None else F.unix_micros("sent_at") <= due
-        held = self._write(waiting.withColumn("due", F.coalesce(is_due, F.lit(False))).coalesce(1), "signals", epoch)
+        held = self.tables.write(waiting.withColumn("due", F.coalesce(is_due, F.lit(False))).coalesce(1), "signals", epoch)
         known = max((time for kind, _, time in progress if kind == "s" and time is not None), default=None)
-        counts = self._state("counts", last["counts"]).unionByName(
+        counts = self.tables.read("counts", last["counts"]).unionByName(
             data.select("category", "lemma", "ts", F.lit(1).cast("long").alias("n")))
         folded = counts if known is None else self._fold(counts, held, known)
-        self._write(folded.groupBy("category", "lemma", "ts").agg(F.sum("n").alias("n")), "counts", epoch)
+        self.tables.write(folded.groupBy("category", "lemma", "ts").agg(F.sum("n").alias("n")), "counts", epoch)
         for name, kept in last.items():
-            self._forget(name, kept or 0)
+            self.tables.forget(name, kept or 0)
         if due is not None:
             self._report(epoch, epoch)
 
@@ -203,20 +172,20 @@ class SignalClassifier:
         Meant for the end of a bounded run; reports land under the epoch right
         after the last batch, which a later batch of the same checkpoint treats as earlier.
         """
-        last = self._latest("counts")
-        if last is not None and self._latest("signals") == last:
-            waiting = self._state("signals", last).where("not due")
-            self._write(waiting.withColumn("due", F.lit(True)), "signals", last + 1)
+        last = self.tables.latest("counts")
+        if last is not None and self.tables.latest("signals") == last:
+            waiting = self.tables.read("signals", last).where("not due")
+            self.tables.write(waiting.withColumn("due", F.lit(True)), "signals", last + 1)
             self._report(last + 1, last)
 
     def _report(self, epoch: int, counted: int) -> None:
         """Write the reports of the signals due in ``epoch`` from the counts of the epoch ``counted``."""
-        ready = self._state("signals", epoch).where("due").select("sig_id", "sent_at")
+        ready = self.tables.read("signals", epoch).where("due").select("sig_id", "sent_at")
         span = ready.agg(F.unix_micros(F.min("sent_at")), F.unix_micros(F.max("sent_at")), F.count_distinct("sent_at")).first()
         if not span[2]:
             return
-        reports = self._write(signals.snapshot_on_signal(
-            self._state("counts", counted), ready, self.k, time_col="ts", weight_col="n", known_span=tuple(span)), "reports", epoch)
+        reports = self.tables.write(signals.snapshot_on_signal(
+            self.tables.read("counts", counted), ready, self.k, time_col="ts", weight_col="n", known_span=tuple(span)), "reports", epoch)
         if self.print_reports:
             lines = report.render(reports.select("sig_id", "category", "rank", "lemma", "occurrences"), ["sig_id"])
             for row in lines.orderBy("sig_id", "line_no").toLocalIterator():
@@ -224,9 +193,7 @@ class SignalClassifier:
 
     def reports(self) -> DataFrame:
         """All reports written so far: ``sig_id, sent_at, category, rank, lemma, occurrences``."""
-        if self._latest("reports") is None:
-            return self._state("reports", None)
-        return self.spark.read.schema(_STATE["reports"]).parquet(self._path("reports")).drop("epoch")
+        return self.tables.read_all("reports")
 
 
 def start_classifier(spark: SparkSession, events: DataFrame, work_dir: str, every: str = "10 seconds",

@@ -86,7 +86,7 @@ def test_stored_counts_follow_the_vocabulary(spark, data_root, scratch):
     for topic in (read_table_stream(spark, folder, "tagged_records"), read_folder_stream(spark, f"{scratch}/tagged", TAGGED_RECORDS)):
         events = classifier_input(topic, read_table_stream(spark, folder, "control_records"))
         handler = run_classifier(spark, events, f"{scratch}/run-{len(sizes)}", allowed_lateness=None)
-        sizes.append(handler._state("counts", handler._latest("counts")).count())
+        sizes.append(handler.tables.read("counts", handler.tables.latest("counts")).count())
     assert sizes[1] < 1.2 * sizes[0]
 
 

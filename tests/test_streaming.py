@@ -164,7 +164,7 @@ def test_many_batches_with_compaction_match_batch_reports(spark, scratch):
     # Every batch folds the records before its last signal, and old counts are removed.
     stored = spark.read.parquet(os.path.join(scratch, "classifier", "state", "counts"))
     assert stored.select("epoch").distinct().count() <= 2
-    assert stored.where(F.col("epoch") == handler._latest("counts")).count() < len(all_tagged) / 2
+    assert stored.where(F.col("epoch") == handler.tables.latest("counts")).count() < len(all_tagged) / 2
     tagged = spark.createDataFrame(all_tagged, TAGGED_RECORDS)
     control = spark.createDataFrame(all_control, CONTROL_RECORDS)
     expected = signal_ops.snapshot_on_signal(tagged, signal_ops.end_signals(control), 5)
