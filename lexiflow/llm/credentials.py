@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexiflow.llm.spans import found, labelled, spans
+from lexiflow.llm.spans import covered, found, given, labelled, spans, touches
 
 SCOPE = 200
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -23,10 +23,12 @@ ENDPOINT = r"""\b[a-z][a-z0-9+]{1,15}://[^\s"'<>]{4,}"""
 TOKEN = r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{32,}+={0,2}(?![A-Za-z0-9+/=])"
 
 
-def _near(weak: Column, others: Column, scope: int) -> Column:
+def _near(weak: str, others: list[str], scope: int) -> Column:
     """The weak spans with at most ``scope`` characters between them and one of ``others``."""
-    return F.when(F.size(others) > 0, F.filter(weak, lambda w: F.exists(
-        others, lambda o: (o["start"] - w["end"] <= scope) & (w["start"] - o["end"] <= scope)))).otherwise(F.slice(weak, 1, 0))
+    def linked(lines: Column) -> Column:
+        return F.filter(weak, lambda w: touches([lines[k] for k in others], w["start"] - scope - 1, w["end"] + scope + 1))
+
+    return F.when(F.size(weak) > 0, given(F.struct(*(covered(F.col(k)).alias(k) for k in others)), linked)).otherwise(F.col(weak))
 
 
 def find_credentials(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", scope: int = SCOPE) -> DataFrame:
@@ -47,8 +49,6 @@ def find_credentials(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     mixed = F.filter("token", lambda s: s["found"].rlike("[0-9]") & s["found"].rlike("[A-Z]") & s["found"].rlike("[a-z]"))
     rows = rows.withColumns({"assign": long_enough, "token": mixed})
     strong = [labelled(F.col(k), k, i) for i, k in enumerate(("assign", "access", "hex"))]
-    secrets, names = F.concat("assign", "hex"), F.concat("access", "user", "endpoint")
-    weak = [labelled(_near(F.col("user"), secrets, scope), "user", 3),
-            labelled(_near(F.col("endpoint"), secrets, scope), "endpoint", 4),
-            labelled(_near(F.col("token"), names, scope), "token", 5)]
+    secrets, names = ["assign", "hex"], ["access", "user", "endpoint"]
+    weak = [labelled(_near(k, others, scope), k, i) for k, others, i in (("user", secrets, 3), ("endpoint", secrets, 4), ("token", names, 5))]
     return rows.select("doc_id", F.array_sort(F.concat(*strong)).alias("strong"), F.array_sort(F.concat(*weak)).alias("linked"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexiflow.llm.spans import found, labelled, spans
+from lexiflow.llm.spans import covered, found, given, labelled, spans, touches
 from lexiflow.llm.tables import Scratch
 
 LOCAL = "A-Za-z0-9._%+-"
@@ -85,32 +85,34 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
                        *([F.struct(*docs.columns).alias("original")] if keep else []))
     rows = _known(rows, body)
-    formats = F.concat(*KINDS)
 
-    def value(own: Column, begin: Column) -> list[Column]:
+    def value(own: Column, begin: Column, formats: Column) -> list[Column]:
         own = F.rtrim(own, F.lit("@_+./-"))  # what ends a sentence is no part of the value
         end = begin + F.length(own)
-        known = F.exists(formats, lambda k: (k["start"] < end) & (k["end"] > begin))
+        known = touches([formats[k] for k in KINDS], begin, end)
         return [begin.alias("start"), end.alias("end"), own.alias("value"), known.alias("known")]
 
-    def after_label(s: Column) -> Column:
+    def after_label(s: Column, formats: Column) -> Column:
         own = F.regexp_extract(s["found"], VALUE, 0)
         label = F.lower(F.regexp_replace(s["found"], r"""[\x20"']*""" + VALUE, ""))
-        return F.struct(*value(own, s["end"] - F.length(own)), label.alias("label"))
+        return F.struct(*value(own, s["end"] - F.length(own), formats), label.alias("label"))
+
+    def values(formats: Column) -> Column:
+        return F.struct(F.transform("labelled", lambda s: after_label(s, formats)).alias("after_labels"),
+                        F.transform("token", lambda s: F.struct(*value(s["found"], s["start"], formats))).alias("tokens"))
 
     narrow = rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", *kept, *(labelled(F.col(k), k, i).alias(k) for i, k in enumerate(KINDS)),
-                         F.transform("labelled", after_label).alias("after_labels"),
-                         F.transform("token", lambda s: F.struct(*value(s["found"], s["start"]))).alias("tokens"))
+                         given(F.struct(*(covered(F.col(k)).alias(k) for k in KINDS)), values).alias("v")).select("*", "v.*").drop("v")
     narrow = Scratch(docs.sparkSession).keep(narrow, "personal-data")
     edges = narrow.select(F.explode("after_labels").alias("x")).select("x.label", "x.value", "x.known")
-    values = trusted_values(edges)
+    trusted = trusted_values(edges)
     # Only texts with unknown values look for them among the trusted ones.
     unknown = F.filter("tokens", lambda x: ~x["known"] & (F.length(x["value"]) >= LEAST_LENGTH))
     narrow = narrow.withColumn("unknown", unknown).drop("after_labels", "tokens")
     plain = narrow.where(F.size("unknown") == 0)
     asked = narrow.where(F.size("unknown") > 0)
     hits = (asked.select("row", F.explode("unknown").alias("x")).select("row", "x.value", "x.start", "x.end")
-            .join(values, "value").groupBy("row")
+            .join(trusted, "value").groupBy("row")
             .agg(F.array_sort(F.collect_list(F.struct("start", F.lit(len(KINDS)).alias("kind_no"), "end",
                                                       F.lit("discovered").alias("kind")))).alias("discovered")))
     none = F.slice(F.col("email"), 1, 0)
