@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import sys
+from collections.abc import Callable, Iterable, Iterator
+from types import ModuleType
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +14,16 @@ import pyarrow.compute as pc
 SLICE_BYTES = 2 << 20
 
 
+def kept_by_worker(name: str, make: Callable[[], Any]) -> Any:
+    """What ``make`` gives at its first call in a Python worker, for the worker's later tasks too.
+
+    Task code is unpacked anew for every task; modules stay."""
+    kept = sys.modules.setdefault("lexiflow_kept_by_worker", ModuleType("lexiflow_kept_by_worker"))
+    if not hasattr(kept, name):
+        setattr(kept, name, make())
+    return getattr(kept, name)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], text: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of a slice hold about ``max_bytes`` at most
     (always at least one row, so a longer text stays whole)."""
