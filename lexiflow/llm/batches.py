@@ -14,14 +14,14 @@ import pyarrow.compute as pc
 SLICE_BYTES = 2 << 20
 
 
-def kept_by_worker(name: str, make: Callable[[], Any]) -> Any:
-    """What ``make`` gives at its first call in a Python worker, for the worker's later tasks too.
+def kept_by_worker(name: str, job: str, make: Callable[[], Any]) -> Any:
+    """What ``make`` gives at its first call for a job in a Python worker, for the job's later tasks there too.
 
-    Task code is unpacked anew for every task; modules stay."""
+    Task code is unpacked anew for every task; modules stay. The next job takes the place of the last one."""
     kept = sys.modules.setdefault("lexiflow_kept_by_worker", ModuleType("lexiflow_kept_by_worker"))
-    if not hasattr(kept, name):
-        setattr(kept, name, make())
-    return getattr(kept, name)
+    if getattr(kept, name, (None,))[0] != job:
+        setattr(kept, name, (job, make()))
+    return getattr(kept, name)[1]
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], text: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
