@@ -12,7 +12,7 @@ import duckdb
 TABLES = ("text_records", "word_records", "tagged_records", "control_records", "lexicon_lines")
 
 PLAN_MODULES = ("plans.corpus", "plans.tags", "plans.words", "plans.lexicon_jobs", "plans.signals",
-                "plans.topics", "plans.usage", "plans.mending", "streaming.jobs")
+                "plans.topics", "plans.usage", "plans.mending", "plans.reading", "streaming.jobs")
 
 
 def job_pairs() -> list[tuple[str, object, str]]:
