@@ -22,7 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         mask = F.lit((MASK * (2 * len(rounds) + 1)) & (1 << 62) - 1)
         both = edges.union(edges.select("b", "a"))
         near = F.least(F.col("a").bitwiseXOR(mask), F.min(F.col("b").bitwiseXOR(mask)))
-        nearest = both.groupBy("a").agg(near.alias("first")).withColumnRenamed("a", "b")
+        # Written first, so that the join reads plain shuffles and a vertex with many edges can be split.
+        nearest = scratch.keep(both.groupBy("a").agg(near.alias("first")).withColumnRenamed("a", "b"), "nearest")
         far = F.min("first").bitwiseXOR(mask)
         chosen = scratch.keep(both.join(nearest, "b").groupBy("a").agg(far.alias("to")), "components")
         rounds.append(chosen)
@@ -30,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
                      .join(chosen.select(F.col("a").alias("b"), F.col("to").alias("y")), "b")
                      .where("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
         following = scratch.keep(following, "edges")
-        scratch.drop(edges)
+        scratch.drop(edges, nearest)
         edges = following
     if not rounds:
         return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
