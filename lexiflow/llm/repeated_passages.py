@@ -147,8 +147,9 @@ def cut_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "
                                   names=["gram", "source", "passage"])
 
     wanted = needed.groupBy("source").agg(F.collect_set("gram").alias("grams"))
-    passages = (texts.select(F.col("doc_id").alias("source"), "text").join(wanted, "source").select("source", "text", "grams")
-                .mapInArrow(fetch, "gram long, source long, passage binary").dropDuplicates(["gram", "source"]))
+    found = (texts.select(F.col("doc_id").alias("source"), "text").join(wanted, "source").select("source", "text", "grams")
+             .mapInArrow(fetch, "gram long, source long, passage binary").dropDuplicates(["gram", "source"]))
+    passages = scratch.keep(found, "passages")  # for the same reason as the sources
     earlier = (needed.join(passages, ["gram", "source"]).groupBy("doc_id")
                .agg(F.collect_set(F.struct("source", "passage")).alias("passages")))
 
