@@ -1,8 +1,9 @@
 """Personal data in texts: known formats, and identifiers found by their context.
 
 Four formats are found by pattern: e-mail addresses, IP addresses, card numbers (Luhn) and
-phone numbers. Labels such as ``Tel:`` or ``customer no =`` then lead to identifiers of
-unknown format. The known spans seed a graph of labels and the values that follow them. In
+phone numbers. The words before them then lead to identifiers of unknown format, be they
+labels such as ``Tel:`` and ``customer no =`` or phrases such as ``reach me at``. The known spans
+seed a graph of labels and the values that follow them. In
 each round a label is trusted when most of the different values after it are known, and the
 other values after a trusted label become known, until no label is newly trusted. The values found
 are then reported wherever they stand, after a label or not.
@@ -24,8 +25,10 @@ EMAIL = rf"(?:\G|(?<![{LOCAL}]))[{LOCAL}]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-# A label of one to three words, its separator, and a value that holds a digit.
-LABELLED = r"""(?<![A-Za-z])[A-Za-z]{2,20}(?:[\x20_.][A-Za-z]{1,20}){0,2}\x20?[:=#]\x20?["']?(?=[A-Za-z+./-]{0,12}[0-9])[A-Za-z0-9+][A-Za-z0-9@_+./-]++"""
+# What stands before a value that holds a digit: one to three words and a separator, or two to three words alone.
+LABEL = r"""[A-Za-z]{2,20}+(?:[\x20_.][A-Za-z]{1,20}+){0,2}\x20?[:=#]\x20?["']?"""
+PHRASE = r"""[A-Za-z]{1,20}+(?:\x20[A-Za-z]{1,20}+){1,2}\x20["'(<]?"""
+LABELLED = rf"""(?<![A-Za-z])(?:{LABEL}|{PHRASE})(?=[A-Za-z+./-]{{0,12}}[0-9])[A-Za-z0-9+][A-Za-z0-9@_+./-]++"""
 VALUE = r"""[A-Za-z0-9+][A-Za-z0-9@_+./-]*$"""
 # Any run of a value's characters with a digit near its start.
 TOKEN = r"(?<![A-Za-z0-9+])(?=[A-Za-z+./-]{0,12}[0-9])[A-Za-z0-9+][A-Za-z0-9@_+./-]++"
@@ -39,7 +42,7 @@ def _known(rows: DataFrame, body: Column) -> DataFrame:
     """Spans of the four formats, a column for each, of labelled values, and of what may be a value."""
     has = body.contains
     patterns = {"email": (EMAIL, has("@")), "ip": (IP, has(".")), "card": (CARD, None), "phone": (PHONE, has("+")),
-                "labelled": (LABELLED, has(":") | has("=") | has("#")), "token": (TOKEN, None)}
+                "labelled": (LABELLED, None), "token": (TOKEN, None)}
     rows = rows.select("*", *(found(body, p, when).alias(k) for k, (p, when) in patterns.items()))
     rows = rows.withColumns({k: spans(body, p, F.col(k)) for k, (p, _) in patterns.items()})
 
