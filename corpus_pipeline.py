@@ -13,6 +13,8 @@ from lexiflow.llm import bpe, decontaminate, language, personal_data, set_join
 from lexiflow.llm.jobs import read, tokenizer_file
 from lexiflow.llm.tables import Scratch
 
+LEAST_ITEM_WORDS = 5
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose text is in a language; ``lang`` becomes the one identified."""
@@ -28,8 +30,10 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no item of ``benchmark``."""
-    found = decontaminate.find_contaminated(docs, read(spark, data_dir, "benchmark")).select("doc_id").distinct()
+    """Documents that hold no item of ``benchmark`` of ``LEAST_ITEM_WORDS`` words or more; shorter ones also stand in
+    texts that have nothing to do with the benchmark."""
+    found = decontaminate.find_contaminated(docs, read(spark, data_dir, "benchmark"))
+    found = found.where(F.col("item_words") >= LEAST_ITEM_WORDS).select("doc_id").distinct()
     return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
 
 
