@@ -29,3 +29,9 @@ def test_whole_run(spark, data_root):
     assert kept and not kept & leaks
     known = personal_data.find_personal_data(corpus_pipeline.run(spark, folder).select("doc_id", "text"))
     assert not [r for r in known.collect() if r.email or r.ip or r.phone]
+
+
+def test_short_benchmark_items_cost_no_documents(spark, documents, scratch):
+    spark.createDataFrame([(1, "river"), (2, "how many legs do nine spiders have")], "item_id long, text string").write.parquet(f"{scratch}/short/benchmark.parquet")
+    docs = documents(["the river is wide", "he asked how many legs do nine spiders have then"])
+    assert [r.doc_id for r in corpus_pipeline.drop_benchmark_items(spark, docs, f"{scratch}/short").collect()] == [0]
