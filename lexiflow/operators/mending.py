@@ -70,7 +70,7 @@ def split_joined(counts: DataFrame, known: DataFrame, broadcastable: bool) -> Da
     Every part of a word as long as some known word is looked up by a join; the places found, at most the
     word's length times that of the longest known word, decide the cut."""
     def side(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if broadcastable else df
+        return F.broadcast(df) if broadcastable else df.hint("merge")  # else the parts might be broadcast
 
     longest = known.agg(F.max(F.length("word"))).first()[0] or 0
     unknown = counts.join(side(known), "word", "left_anti")
@@ -118,7 +118,8 @@ def correct_spelling(counts: DataFrame, known: DataFrame) -> DataFrame:
     deleted = own.where(size.between(3, LONGEST_DELETED + 2)).select("suggestion", "suggestion_occurrences", F.explode(F.when(size >= 6, two).otherwise(one)).alias("key"))
     thirds = own.where(size > LONGEST_DELETED - 2).select("suggestion", "suggestion_occurrences", F.explode(
         F.array(*(_third(F.col("word"), size, i) for i in range(3)))).alias("key"))
-    pairs = left.join(deleted.unionAll(thirds), "key").drop("key").distinct()
+    # Each word has many keys, which estimates from the size of the word tables miss: neither side is for broadcasting.
+    pairs = left.join(deleted.unionAll(thirds).hint("merge"), "key").drop("key").distinct()
     near = pairs.withColumn("distance", F.levenshtein("word", "suggestion", 2)).where((F.col("distance") > 0) & (F.col("distance") <= most))
     of_word = Window.partitionBy("word")
     nearest = near.withColumn("least", F.min("distance").over(of_word)).where("distance = least")

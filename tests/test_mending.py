@@ -90,6 +90,16 @@ def test_corrections_equal_a_plain_search(spark, monkeypatch, longest):
     assert sorted(tuple(r) for r in found.collect()) == sorted(expected) and any(len(e[0]) > 40 for e in expected)
 
 
+def test_keys_of_small_word_tables_are_not_broadcast(spark):
+    counts = spark.createDataFrame([("maisom", 1), ("maison", 2)], COUNTS)
+    known = spark.createDataFrame([("maison",)], "word string")
+    found = mending.correct_spelling(counts, known)
+    assert [(r.word, r.suggestion) for r in found.collect()] == [("maisom", "maison")]
+    for df, key in ((found, "key"), (mending.split_joined(counts, known, False), "part")):
+        plan = df._jdf.queryExecution().sparkPlan().toString()
+        assert f"SortMergeJoin [{key}#" in plan and f"BroadcastHashJoin [{key}#" not in plan
+
+
 def test_joined_words_of_the_sample_table(spark, data_root):
     folder = f"{data_root}/sf0.001"
     known = {r.word for r in mending.known_words(read_table(spark, folder, "lexicon_lines")).collect()}
