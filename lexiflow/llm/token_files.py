@@ -30,7 +30,6 @@ IDS_PER_SHARD = 1 << 20
 PAIR_BITS = 18
 ROUNDS = 10
 LEAST_PAIRS = 16
-COUNT_EVERY = 4
 LEAST_GAIN = 30
 RANGE_GROUPS = 16
 SHARDS = ("part int, shard int, n_ids long, doc_ids array<long>, doc_symbols array<int>, doc_lengths array<long>, "
@@ -41,10 +40,10 @@ def compress(ids: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray, np.n
     """Re-Pair over one shard: the remaining symbols, the rules as rows of two symbols,
     how many ids each rule stands for, and the symbol of the first rule.
 
-    A round counts every fourth pair in a table of hashed slots, one pair to a slot; a pair that
-    loses its slot waits for a later round. The most frequent pairs get rules, half of the
-    free symbols at most, so that symbols of a 16-bit vocabulary stay 16 bits wide. Where chosen pairs overlap, every other one
-    of a run is replaced. No pair holds ``end_id``.
+    A round counts every pair of the sequence. The most frequent pairs get rules, half of the
+    free symbols at most, so that symbols of a 16-bit vocabulary stay 16 bits wide. They are found
+    again through a table of hashed slots; of two that share a slot, the rarer waits for a later round.
+    Where chosen pairs overlap, every other one of a run is replaced. No pair holds ``end_id``.
     """
     first_rule = int(ids.max(initial=0)) + 1
     # Two symbols side by side are one number, of 32 bits for a 16-bit vocabulary.
@@ -54,19 +53,20 @@ def compress(ids: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray, np.n
     symbols, rules, lengths = ids.astype(kind), np.zeros((0, 2), np.uint32), np.zeros(0, np.uint32)
     for _ in range(ROUNDS):
         pairs = symbols[:-1].astype(whole) << half | symbols[1:]
-        slots = ((pairs * spread) >> shift).astype(np.intp)
-        some, some_slots = pairs[::COUNT_EVERY], slots[::COUNT_EVERY]
-        table = np.zeros(1 << PAIR_BITS, whole)
-        table[some_slots] = some
-        counts = np.bincount(some_slots[table[some_slots] == some], minlength=1 << PAIR_BITS)
-        counts[(table >> half == end_id) | (table.astype(kind) == end_id)] = 0
+        kinds, counts = np.unique(pairs, return_counts=True)
+        counts[(kinds >> half == end_id) | (kinds.astype(kind) == end_id)] = 0
         room = limit - first_rule - len(rules)
-        frequent = np.flatnonzero(counts >= LEAST_PAIRS // COUNT_EVERY) if room > 0 else np.zeros(0, np.int64)
-        chosen = frequent[np.argsort(-counts[frequent], kind="stable")[:max(1, room // 2)]]
-        if not len(chosen):
+        frequent = np.flatnonzero(counts >= LEAST_PAIRS) if room > 0 else np.zeros(0, np.int64)
+        best = kinds[frequent[np.argsort(-counts[frequent], kind="stable")[:max(1, room // 2)]]]
+        if not len(best):
             break
+        table = np.zeros(1 << PAIR_BITS, whole)
+        own = ((best * spread) >> shift).astype(np.intp)
+        table[own[::-1]] = best[::-1]
+        chosen = own[table[own] == best]
         number = np.zeros(1 << PAIR_BITS, kind)
         number[chosen] = first_rule + len(rules) + np.arange(len(chosen))
+        slots = ((pairs * spread) >> shift).astype(np.intp)
         new = number[slots]
         at = np.flatnonzero(new)
         at = at[table[slots[at]] == pairs[at]]

@@ -91,3 +91,12 @@ def test_jobs_over_the_sample_tables(spark, data_root, tokenizer_file):
         assert counts[doc_id].ids_crc32 == zlib.crc32(ids.tobytes())
         assert trips[doc_id].n_tokens == len(ids) - 1
         start += len(ids)
+
+
+def test_pairs_count_wherever_they_stand():
+    for before in range(4):
+        ids = np.arange(100, 1700, dtype=np.uint32)
+        ids[before::4][:399], ids[before + 1::4][:399] = 7, 8
+        symbols, rules, lengths, first_rule = token_files.compress(ids, 2)
+        assert rules.tolist() == [[7, 8]] and lengths.tolist() == [2] and len(symbols) == 1600 - 399
+        assert (token_files.expand(symbols, rules, lengths, first_rule) == ids).all()
