@@ -131,7 +131,8 @@ class SignalClassifier:
         new = batch.where(F.col("kind") == "s").select("sig_id", F.col("ts").alias("sent_at"))
         waiting = self.tables.read("signals", last["signals"]).where("not due").select("sig_id", "sent_at").unionByName(new)
         is_due = F.lit(False) if due is None else F.unix_micros("sent_at") <= due
-        held = self.tables.write(waiting.withColumn("due", F.coalesce(is_due, F.lit(False))).coalesce(1), "signals", epoch)
+        # The shuffle gathers the few signals; coalescing would have one task read all records of the batch for them.
+        held = self.tables.write(waiting.withColumn("due", F.coalesce(is_due, F.lit(False))).hint("rebalance"), "signals", epoch)
         known = max((time for kind, _, time in progress if kind == "s" and time is not None), default=None)
         counts = self.tables.read("counts", last["counts"]).unionByName(
             data.select("category", "lemma", "ts", F.lit(1).cast("long").alias("n")))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from lexiflow.operators import frequency, lexicon
 from lexiflow.sources.tables import CONTROL_RECORDS, TAGGED_RECORDS, TEXT_RECORDS, read_folder_stream
 from lexiflow.streaming import counting, stages
-from lexiflow.streaming.classifier import classifier_input, run_classifier
+from lexiflow.streaming.classifier import SignalClassifier, classifier_input, run_classifier
+from lexiflow.streaming.state import EpochTables
 from tests.test_lexicon_rules import SMALL_LEXICON
 
 T0 = dt.datetime(2026, 3, 2)
@@ -170,3 +171,21 @@ def test_many_batches_with_compaction_match_batch_reports(spark, scratch):
     expected = signal_ops.snapshot_on_signal(tagged, signal_ops.end_signals(control), 5)
     got = handler.reports().where(F.col("rank") <= 5)
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
+
+
+def test_no_task_reads_a_whole_batch_for_its_signals(spark, scratch, monkeypatch):
+    plans, write = {}, EpochTables.write
+
+    def watched(self, df, name, epoch):
+        plans.setdefault(name, df._jdf.queryExecution().sparkPlan().toString())
+        return write(self, df, name, epoch)
+
+    monkeypatch.setattr(EpochTables, "write", watched)
+    tagged = spark.range(100).select(F.lit("NOM").alias("category"), F.lit("chat").alias("lemma"), F.timestamp_seconds("id").alias("produced_at"))
+    control = spark.createDataFrame([(1, "END", 49), (2, "END", 200), (3, "other", 300)], "sig_id long, value string, at long")
+    events = classifier_input(tagged.repartition(4), control.withColumn("sent_at", F.timestamp_seconds("at")))
+    handler = SignalClassifier(spark, f"{scratch}/state", hold=True)
+    handler(events, 0)
+    handler.flush()
+    assert sorted((r.sig_id, r.occurrences) for r in handler.reports().collect()) == [(1, 50), (2, 100)]
+    assert "InMemoryTableScan" in plans["signals"] and "Coalesce" not in plans["signals"]
