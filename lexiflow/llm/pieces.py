@@ -13,9 +13,12 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 
@@ -86,21 +89,59 @@ class TextEncoder:
     def library(self) -> Tokenizer:
         return Tokenizer.from_file(self.tokenizer_file)
 
+    def has_added(self, text: str) -> bool:
+        return any(token in text for token in self.added)
+
+    def cuts_at_spaces(self, text: str) -> bool:
+        """Whether every space in a text begins a piece, and ``SPLIT`` knows all its characters."""
+        return not (text.endswith(" ") or any(run in text for run in RUNS) or not text.isascii() and self.other(text))
+
     def plain(self, text: str) -> bytes:
         """The ids of a text without added tokens."""
-        if not text.isascii() and self.other(text):
-            pieces, rest = [text[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(text)], []
-        elif any(run in text for run in RUNS):
-            pieces, rest = self.split(text), []
-        else:
+        if self.cuts_at_spaces(text):
             first, *rest = text.split(" ")
             pieces = self.split(first)
+        elif not text.isascii() and self.other(text):
+            pieces, rest = [text[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(text)], []
+        else:
+            pieces, rest = self.split(text), []
         return b"".join(map(self.ids.__getitem__, pieces)) + b"".join(map(self.spaced.__getitem__, rest))
 
     def __call__(self, text: str | None) -> bytes:
         """The ids of a text, as little-endian 32-bit integers (null: none)."""
         if not text:
             return b""
-        if self.cut is None or not any(token in text for token in self.added):
+        if self.cut is None or not self.has_added(text):
             return self.plain(text)
         return b"".join(self.added.get(part) or self.plain(part) for part in self.cut.split(text) if part)
+
+    def encode_all(self, texts: Iterable[str | None]) -> list[bytes]:
+        """The ids of each text, as one by one. What stands between two spaces is cut and looked up once for
+        all texts, however often it occurs in them; Arrow finds what differs and copies the ids."""
+        begins, rests = [], []
+        for text in texts:
+            rest = None
+            if text and not self.has_added(text) and self.cuts_at_spaces(text):
+                text, space, rest = text.partition(" ")
+                rest = rest if space else None
+            begins.append(self(text))
+            rests.append(rest)
+        spaced = pc.split_pattern(pa.array(rests, pa.large_string()), " ")
+        words = spaced.flatten().dictionary_encode()
+        if not len(words):
+            return begins
+        pieces = pa.array(self.split(" " + " ".join(_values(words.dictionary))), pa.large_string()).dictionary_encode()
+        ids = pa.array(map(self.ids.__getitem__, _values(pieces.dictionary)), pa.large_binary()).take(pieces.indices)
+        starts = np.flatnonzero(pc.starts_with(pieces.dictionary, " ").take(pieces.indices))
+        ids = _joined(ids, np.append(starts, len(ids))).take(words.indices)
+        return [begin + rest for begin, rest in zip(begins, _joined(ids, spaced.offsets.to_numpy()).to_pylist())]
+
+
+def _values(strings: pa.Array) -> list[str]:
+    return strings.to_numpy(zero_copy_only=False).tolist()
+
+
+def _joined(values: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """Neighbouring binary values joined to one, from each bound to the next."""
+    _, offsets, data = values.buffers()
+    return pa.Array.from_buffers(values.type, len(bounds) - 1, [None, pa.py_buffer(np.frombuffer(offsets, np.int64)[bounds]), data])

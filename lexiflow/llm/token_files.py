@@ -27,6 +27,8 @@ from lexiflow.llm.batches import kept_by_worker, text_slices
 from lexiflow.llm.pieces import TextEncoder, byte_alphabet
 
 IDS_PER_SHARD = 1 << 20
+# Texts encoded together; the more they are, the fewer of their words are looked up again.
+ENCODED_BYTES = 16 << 20
 PAIR_BITS = 18
 ROUNDS = 10
 LEAST_PAIRS = 16
@@ -129,9 +131,13 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
 
     def new_encoder() -> TextEncoder:
         model, letters = Tokenizer.from_file(tokenizer_file).model, {b: c for c, b in byte_alphabet().items()}
+        space = letters[ord(" ")]
 
         def piece_ids(piece: str) -> bytes:
-            return array("I", [x.id for x in model.tokenize(piece.encode().decode("latin-1").translate(letters))]).tobytes()
+            # Printable ASCII stands for itself, apart from the space.
+            plain = piece.isascii() and piece.isprintable()
+            piece = piece.replace(" ", space) if plain else piece.encode().decode("latin-1").translate(letters)
+            return array("I", [x.id for x in model.tokenize(piece)]).tobytes()
 
         return TextEncoder(tokenizer_file, piece_ids)
 
@@ -139,12 +145,11 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
         encode = kept_by_worker("token_files", job, new_encoder)
         end, part = end_id.to_bytes(4, "little"), TaskContext.get().partitionId()
         shard, size, doc_ids, texts = 0, 0, [], []
-        for rows in text_slices(batches, "text"):
-            for number, value in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist()):
-                ids = encode(value) + end
+        for rows in text_slices(batches, "text", ENCODED_BYTES):
+            for number, ids in zip(rows.column(0).to_pylist(), encode.encode_all(rows.column(1).to_pylist())):
                 doc_ids.append(number)
-                texts.append(ids)
-                size += len(ids) // 4
+                texts.append(ids + end)
+                size += len(ids) // 4 + 1
                 if size >= IDS_PER_SHARD:
                     yield _shard(part, shard, doc_ids, texts, end_id)
                     shard, size, doc_ids, texts = shard + 1, 0, [], []

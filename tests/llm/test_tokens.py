@@ -100,3 +100,21 @@ def test_pairs_count_wherever_they_stand():
         symbols, rules, lengths, first_rule = token_files.compress(ids, 2)
         assert rules.tolist() == [[7, 8]] and lengths.tolist() == [2] and len(symbols) == 1600 - 399
         assert (token_files.expand(symbols, rules, lengths, first_rule) == ids).all()
+
+
+def test_texts_encoded_together_look_each_word_up_once(tokenizer_file):
+    library, looked_up = Tokenizer.from_file(tokenizer_file), []
+
+    def encode(piece):
+        looked_up.append(piece)
+        return np.array(library.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+
+    # Made up for the test: white space at ends and in runs, accents, other scripts and an added token.
+    texts = ["ab\n ", "ab \n", " ", "  ", "\n", " a", "a ", "", None, "x\n c", "l'été, à  Paris", "日本 a b", "a <|endoftext|> b", "don't 's", *mixed_texts(50)]
+    expected = [np.array(library.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert TextEncoder(tokenizer_file, encode).encode_all(texts) == expected
+    looked_up.clear()
+    long_word = "a" * 100
+    TextEncoder(tokenizer_file, encode).encode_all([f"so {long_word} and {long_word},"] * 3)
+    assert looked_up.count(" " + long_word) == 1
+    assert TextEncoder(tokenizer_file, encode).encode_all([]) == []
