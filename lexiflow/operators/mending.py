spelling_corrections: compare long words by fewer strings

Symptom: the query shuffled 578 MB for 0.04 GB of input, nearly all of it words repeated once for every way to leave out letters.
Evidence: two join inputs took 489 MB; the number of strings grew with the square of a word's length, up to 40 letters, and nested array functions that built them took most of the CPU time.
Fix: words over 12 letters are compared by their first and last six letters, which near words still share but for two; strings are built from letter positions by plain expressions. The edit distance still decides on whole words.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1646 -> 862 s, shuffle 6.42 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 56 -> 29 s, peak JVM execution memory of a task 306 -> 308 MB; at 6 GB of input CPU 6505 -> 3564 s, shuffle 30.16 -> 15.37 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 2.29 GB, longest task 248 -> 106 s, peak JVM execution memory of a task 608 -> 305 MB; with hot keys, at 1 GB of input CPU 1452 -> 852 s, shuffle 6.42 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 47 -> 31 s, peak JVM execution memory of a task 306 -> 308 MB.

@@ -20,8 +20,9 @@ from lexiflow.session import written
 # Words that lose their last letter before a vowel, as they stand before the apostrophe.
 ELIDED = ("c", "d", "j", "l", "m", "n", "s", "t", "qu")
 LEAST_PIECE = 2
-# Letters of the longest word whose neighbours are found by deleting letters; longer ones share a third.
-LONGEST_DELETED = 40
+# Letters of a word that are left out in turn to find its neighbours, nine at least; of a longer word, those at its ends.
+# Fewer letters give fewer strings to compare, but more words that share one without being near.
+LONGEST_DELETED = 12
 
 
 def known_words(lexicon_lines: DataFrame) -> DataFrame:
@@ -84,42 +85,42 @@ def split_joined(counts: DataFrame, known: DataFrame, broadcastable: bool) -> Da
     return grouped.mapInArrow(_cut, "word string, occurrences long, pieces array<string>")
 
 
-def _without_one(words: Column) -> Column:
-    """Each string of an array, and each with one letter left out."""
-    shorter = F.transform(words, lambda w: F.transform(F.sequence(F.lit(1), F.length(w)), lambda i: F.concat(
-        F.substring(w, F.lit(1), i - 1), F.substring(w, i + 1, F.length(w)))))
-    return F.array_distinct(F.concat(words, F.flatten(shorter)))
+def with_letters_left_out(words: DataFrame, name: str) -> DataFrame:
+    """``words`` with ``key``: the strings left of the word ``name`` when up to one letter is left out, or up to two
+    from eight letters on, in a row each.
 
+    Two words as near as :func:`correct_spelling` asks share a key. That also holds for what their two ends make
+    together, so long words lose their middle first; of these, exactly two letters are left out."""
+    size, half = F.length(name), LONGEST_DELETED // 2
+    ends = F.concat(F.substring(name, 1, LONGEST_DELETED - half), F.substring(name, -half, half))
+    short = words.withColumn("_w", F.when(size > LONGEST_DELETED, ends).otherwise(F.col(name)))
+    w, i, j = F.col("_w"), F.col("_i"), F.col("_j")  # the letters at _i and _j are left out; 0 stands for none
+    lowest, highest = F.when(size < LONGEST_DELETED, 0).otherwise(1), F.when(size < 8, 0).otherwise(F.length(w) - 1)
+    places = (short.withColumn("_i", F.explode(F.sequence(lowest, highest)))
+              .withColumn("_j", F.explode(F.sequence(F.when(i > 0, i + 1).otherwise(0), F.length(w)))))
 
-def _third(word: Column, length: Column, number: int, shift: Column | int = 0) -> Column:
-    """A third of a word of ``length`` letters, as it would stand in ``word`` if moved by ``shift``."""
-    size = F.floor(length / 3).cast("int")
-    begin = size * number + 1 + shift
-    part = F.substring(word, begin, size if number < 2 else length - 2 * size)
-    return F.when(begin > 0, F.concat(F.lit(f"{number} "), length.cast("string"), F.lit(" "), part))
+    def repeated(at: Column) -> Column:
+        return (at > 0) & (F.substring(w, at, F.lit(1)) == F.substring(w, at + 1, F.lit(1)))
+
+    # Whichever of several equal letters in a row is left out, the string is the same: only the last ones are.
+    rest = F.concat(F.substring(w, F.lit(1), i - 1), F.substring(w, i + 1, j - i - 1), F.substring(w, j + 1, F.length(w)))
+    return places.where(~repeated(j) & (~repeated(i) | (j == i + 1))).withColumn("key", rest).drop("_w", "_i", "_j")
 
 
 def correct_spelling(counts: DataFrame, known: DataFrame) -> DataFrame:
     """``word, rank, suggestion, distance, occurrences, suggestion_occurrences``: for each word of ``counts`` that
     is not in ``known``, the known words fewest letters away.
 
-    Words of four to seven letters may be one insertion, deletion or replacement away, longer ones two. Two
-    words that near become equal when as many letters are left out of each, so they meet in a join on
-    what is left. That would give a very long word too many forms; of its thirds, two edits leave one as it is."""
+    Words of four to seven letters may be one insertion, deletion or replacement away, longer ones two. Words
+    that near meet in a join on what is left of them when as many letters are left out."""
     known = written(known.join(counts, "word", "left").select(
         F.col("word").alias("suggestion"), F.coalesce("occurrences", F.lit(0)).alias("suggestion_occurrences")), "known-words")
     size, most = F.length("word"), F.when(F.length("word") < 8, 1).otherwise(2)
     unknown = counts.where(size >= 4).join(known.select(F.col("suggestion").alias("word")), "word", "left_anti")
-    one, two = _without_one(F.array("word")), _without_one(_without_one(F.array("word")))
-    moved = F.array(*(_third(F.col("word"), size + more, i, shift) for more in range(-2, 3) for i in range(3) for shift in range(-2, 3)))
-    left = unknown.select("word", "occurrences", F.explode(
-        F.when(size > LONGEST_DELETED, F.array_distinct(moved)).when(size >= 8, two).otherwise(one)).alias("key")).where("key is not null")
-    own = known.withColumn("word", F.col("suggestion"))
-    deleted = own.where(size.between(3, LONGEST_DELETED + 2)).select("suggestion", "suggestion_occurrences", F.explode(F.when(size >= 6, two).otherwise(one)).alias("key"))
-    thirds = own.where(size > LONGEST_DELETED - 2).select("suggestion", "suggestion_occurrences", F.explode(
-        F.array(*(_third(F.col("word"), size, i) for i in range(3)))).alias("key"))
+    left = with_letters_left_out(unknown.select("word", "occurrences"), "word")
+    right = with_letters_left_out(known.where(F.length("suggestion") >= 3), "suggestion")
     # Each word has many keys, which estimates from the size of the word tables miss: neither side is for broadcasting.
-    pairs = left.join(deleted.unionAll(thirds).hint("merge"), "key").drop("key").distinct()
+    pairs = left.join(right.hint("merge"), "key").drop("key").distinct()
     near = pairs.withColumn("distance", F.levenshtein("word", "suggestion", 2)).where((F.col("distance") > 0) & (F.col("distance") <= most))
     of_word = Window.partitionBy("word")
     nearest = near.withColumn("least", F.min("distance").over(of_word)).where("distance = least")

@@ -62,7 +62,7 @@ def distance(a, b):
     return row[-1]
 
 
-@pytest.mark.parametrize("longest", [40, 9])
+@pytest.mark.parametrize("longest", [40, 12, 9])
 def test_corrections_equal_a_plain_search(spark, monkeypatch, longest):
     monkeypatch.setattr(mending, "LONGEST_DELETED", longest)
     chosen = random.Random(6)
@@ -90,6 +90,23 @@ def test_corrections_equal_a_plain_search(spark, monkeypatch, longest):
     assert sorted(tuple(r) for r in found.collect()) == sorted(expected) and any(len(e[0]) > 40 for e in expected)
 
 
+def test_long_words_are_compared_by_few_strings(spark):
+    words = spark.createDataFrame([("abcdefghijklmnopqrstuvwxyz" * n,) for n in (1, 2, 10)] + [("chat",), ("ballon",), (None,)], "word string")
+    keys = {}
+    for r in mending.with_letters_left_out(words, "word").collect():
+        keys.setdefault(r.word, []).append(r.key)
+    assert sorted(keys["chat"]) == ["cat", "cha", "chat", "cht", "hat"] and len(keys["ballon"]) == 6 and None not in keys
+    assert len(keys) == 5 and all(len(found) == len(set(found)) == 66 for w, found in keys.items() if len(w) > 12)
+
+
+def test_odd_words_get_no_correction(spark):
+    counts = spark.createDataFrame([(None, 3), ("", 1), ("mai", 1), ("maisom", 1), ("maisom", 1), ("anticonstitutionelement", 2)], COUNTS)
+    known = spark.createDataFrame([(None,), ("",), ("ma",), ("maison",), ("anticonstitutionnellement",)], "word string")
+    found = mending.correct_spelling(counts, known).collect()
+    assert sorted(tuple(r) for r in found) == [("anticonstitutionelement", 1, "anticonstitutionnellement", 2, 2, 0), ("maisom", 1, "maison", 1, 1, 0)]
+    assert mending.correct_spelling(counts.where("false"), known).isEmpty() and mending.correct_spelling(counts, known.where("false")).isEmpty()
+
+
 def test_keys_of_small_word_tables_are_not_broadcast(spark):
     counts = spark.createDataFrame([("maisom", 1), ("maison", 2)], COUNTS)
     known = spark.createDataFrame([("maison",)], "word string")
