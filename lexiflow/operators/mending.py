split_joined_words: read the places of known words as columns

Symptom: the query took 1856 CPU seconds a GB over 0.04 GB of input, 888 of them in Python.
Evidence: about three quarters of the Python time of the cuts went to making a dictionary for each place where a known word stands, some 28 a word; finding the cut itself took less.
Fix: starts and lengths are read as two columns of numbers, and the search for the fewest pieces uses plain lists. Joins and results are as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1087 -> 697 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 60 -> 29 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 4240 -> 2743 s, shuffle 0.26 -> 0.26 GB, spill 2.02 -> 2.02 GB, read 2.07 -> 2.07 GB, longest task 219 -> 104 s, peak JVM execution memory of a task 143 -> 143 MB; with hot keys, at 1 GB of input CPU 1070 -> 674 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 58 -> 26 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from lexiflow.session import written
 
 # Words that lose their last letter before a vowel, as they stand before the apostrophe.
 ELIDED = ("c", "d", "j", "l", "m", "n", "s", "t", "qu")
+ELIDED_LENGTHS = sorted({len(e) for e in ELIDED})
 LEAST_PIECE = 2
 # Letters of a word that are left out in turn to find its neighbours, nine at least; of a longer word, those at its ends.
 # Fewer letters give fewer strings to compare, but more words that share one without being near.
@@ -31,25 +33,24 @@ def known_words(lexicon_lines: DataFrame) -> DataFrame:
     return words.where(F.size("ws") == 1).select(F.col("ws")[0].alias("word")).distinct()
 
 
-def cut_word(word: str, known: set[tuple[int, int]]) -> list[str] | None:
+def cut_word(word: str, known: Iterable[tuple[int, int]]) -> list[str] | None:
     """The fewest pieces that make up ``word``, the later ones as long as possible; None if it cannot be cut.
 
     ``known`` holds start and length of the known words in it. An elided word needs another piece after it."""
-    by_end: dict[int, list[int]] = {}
+    size = len(word)
+    lengths: list[list[int]] = [[] for _ in range(size + 1)]
     for start, length in known:
-        by_end.setdefault(start + length, []).append(length)
-    fewest, last = {0: 0}, {}
-    for end in range(1, len(word) + 1):
-        lengths = by_end.get(end, [])
-        if end < len(word):
-            lengths = lengths + [len(e) for e in ELIDED if word.endswith(e, 0, end)]
-        ways = [(fewest[end - n] + 1, -n) for n in lengths if end - n in fewest]
-        if ways:
-            fewest[end], minus = min(ways)
-            last[end] = -minus
-    if len(word) not in last:
+        lengths[start + length].append(length)
+    fewest, last = [0] + [size + 1] * size, [0] * (size + 1)
+    for end in range(1, size + 1):
+        if end < size:
+            lengths[end] += [n for n in ELIDED_LENGTHS if n <= end and word[end - n:end] in ELIDED]
+        for n in sorted(lengths[end], reverse=True):
+            if fewest[end - n] + 1 < fewest[end]:
+                fewest[end], last[end] = fewest[end - n] + 1, n
+    if fewest[size] > size:
         return None
-    pieces, end = [], len(word)
+    pieces, end = [], size
     while end:
         pieces.append(word[end - last[end]:end])
         end -= last[end]
@@ -58,10 +59,12 @@ def cut_word(word: str, known: set[tuple[int, int]]) -> list[str] | None:
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [(r["word"], r["occurrences"], cut_word(r["word"], {(k["start"], k["length"]) for k in r["known"]})) for r in batch.to_pylist()]
-        columns = list(zip(*[r for r in rows if r[2]])) or [[], [], []]
-        types = [pa.string(), pa.int64(), pa.list_(pa.string())]
-        yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=["word", "occurrences", "pieces"])
+        known = batch.column("known")  # read as two columns of numbers: a dictionary for each place costs more than the cuts
+        places = list(zip(*(pc.struct_field(known.values, name).to_numpy().tolist() for name in ("start", "length"))))
+        bounds = known.offsets.to_numpy().tolist()
+        pieces = [cut_word(w, places[a:b]) for w, a, b in zip(batch.column("word").to_pylist(), bounds, bounds[1:])]
+        cut = batch.select(["word", "occurrences"]).append_column("pieces", pa.array(pieces, pa.list_(pa.string())))
+        yield cut.filter(cut.column("pieces").is_valid())
 
 
 def split_joined(counts: DataFrame, known: DataFrame, broadcastable: bool) -> DataFrame:

@@ -1,8 +1,10 @@
 """Joined words and spelling corrections on small lexicons, against plain searches."""
 
 import random
+import tracemalloc
 from itertools import product
 
+import pyarrow as pa
 import pytest
 
 from lexiflow.operators import mending
@@ -48,6 +50,25 @@ def test_very_long_and_no_words(spark):
     assert mending.split_joined(counts, known.where("false"), True).count() == 0
 
 
+def test_places_of_words_are_read_without_an_object_each():
+    word, places = "ab" * 100, [{"start": s, "length": 2} for s in range(0, 200, 2)] * 5
+    batch = pa.record_batch({"word": [word] * 401, "occurrences": range(401), "known": [[]] + [places] * 400}).slice(1)
+    tracemalloc.start()
+    cut = [b.to_pydict() for b in mending._cut([batch])]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert cut == [{"word": [word] * 400, "occurrences": list(range(1, 401)), "pieces": [["ab"] * 100] * 400}]
+    assert peak < 150 * 400 * len(places)
+
+
+@pytest.mark.parametrize("broadcastable", [True, False])
+def test_odd_and_repeated_words_are_cut_once_for_each_count(spark, broadcastable):
+    counts = spark.createDataFrame([(None, 1), ("", 1), ("dchat", 2), ("dchat", 2), ("dchat", 3), ("chatd", None), ("chatchat", None)], COUNTS)
+    known = spark.createDataFrame([("chat",), ("chat",), (None,), ("",)], "word string")
+    found = [tuple(r) for r in mending.split_joined(counts, known, broadcastable).collect()]
+    assert sorted(found, key=str) == [("chatchat", None, ["chat", "chat"]), ("dchat", 2, ["d", "chat"]), ("dchat", 3, ["d", "chat"])]
+
+
 def test_forms_that_make_a_word_known(spark):
     lines = spark.createDataFrame(list(enumerate(["même,même,ADJ", "d'où,x,y", "porte-fort,x,NOM", "ÉÉ,x,NOM", "court,x", "mme,z,NOM"])), "line_no long, line string")
     assert sorted(r.word for r in mending.known_words(lines).collect()) == ["do", "mme"]
