@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from lexiflow.functions.text import split_words
-from lexiflow.operators import count_table, usage
+from lexiflow.operators import count_table, lexicon, usage
 from lexiflow.plans import usage as plan_usage
 from lexiflow.sources.tables import read_table
 
@@ -60,3 +60,30 @@ def test_pairs_add_up_to_tagged_words_less_their_lines(spark, data_root):
     words = corpus.tag_lines(spark, data_dir).agg(F.count("*"), F.count_distinct("rec_id")).first()
     pairs = plan_usage.lemma_collocations(spark, data_dir).agg(F.sum("occurrences")).first()[0]
     assert pairs == words[0] - words[1]
+
+
+def test_pairs_are_not_shuffled_for_totals_unless_the_lexicon_is_large(spark, data_root, monkeypatch):
+    data_dir = os.path.join(data_root, "sf0.001")
+    rows = {}
+    for limit, joins in ((lexicon.DEFAULT_BROADCAST_LIMIT_BYTES, "BroadcastHashJoin"), (0, "SortMergeJoin")):
+        monkeypatch.setattr(lexicon, "DEFAULT_BROADCAST_LIMIT_BYTES", limit)
+        threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        try:
+            pairs = plan_usage.lemma_collocations(spark, data_dir)
+            assert pairs._jdf.queryExecution().sparkPlan().toString().count(joins) == 2
+            rows[joins] = sorted(tuple(r) for r in pairs.collect())
+        finally:
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert rows["BroadcastHashJoin"] == rows["SortMergeJoin"] != []
+
+
+def test_pairs_of_odd_and_repeated_records(spark):
+    words = [(1, 1, "NOM", "chat"), (1, 3, "VER", "dormir"), (1, 1, "NOM", "chat"), (2, 1, "NOM", "chat"), (3, 1, None, None),
+             (3, 2, "NOM", "chat"), (3, 3, "NOM", None), (None, 1, "ADJ", "noir"), (None, 2, "NOM", "chat")]
+    tagged = spark.createDataFrame(words, "rec_id long, word_pos int, category string, lemma string")
+    for broadcastable in (True, False):
+        found = usage.collocations(tagged, broadcastable=broadcastable)
+        assert sorted(tuple(r) for r in found.collect()) == [
+            ("ADJ", "noir", "NOM", "chat", 1, 2 / 4), ("NOM", "chat", "NOM", "chat", 1, 2 / 5), ("NOM", "chat", "VER", "dormir", 1, 2 / 3)]
+        assert usage.collocations(tagged.where("false"), broadcastable=broadcastable).isEmpty()
